@@ -24,8 +24,14 @@ from ledgerlake.schema import (
     UNKNOWN_MONTH_LABEL,
 )
 
-_CLASS_MAP = F.create_map(*[F.lit(x) for x in chain.from_iterable(CLASS_LABELS.items())])
-_MONTH_MAP = F.create_map(*[F.lit(x) for x in chain.from_iterable(MONTH_LABELS.items())])
+
+
+def _class_map() -> Column:
+    return F.create_map(*[F.lit(x) for x in chain.from_iterable(CLASS_LABELS.items())])
+
+
+def _month_map() -> Column:
+    return F.create_map(*[F.lit(x) for x in chain.from_iterable(MONTH_LABELS.items())])
 
 
 def account_text(compte: Column | str) -> Column:
@@ -44,7 +50,7 @@ def account_columns(compte: Column | str = "CompteNum") -> dict[str, Column]:
     root = racine(compte)
     return {
         "Racine": root,
-        "ClasseLib": F.coalesce(_CLASS_MAP[root], F.lit(UNKNOWN_CLASS_LABEL)),
+        "ClasseLib": F.coalesce(_class_map()[root], F.lit(UNKNOWN_CLASS_LABEL)),
         "Sous_Racine": F.when(F.char_length(a) >= 2, F.substring(a, 1, 2)).otherwise(F.lit("??")),
         "Racine_3": F.when(F.char_length(a) >= 3, F.substring(a, 1, 3)).otherwise(F.lit("???")),
     }
@@ -55,7 +61,7 @@ def calendar_columns(date: Column | str = "EcritureDate") -> dict[str, Column]:
     return {
         "Annee": F.year(d),
         "Trimestre": F.concat(F.lit("T"), F.quarter(d).cast("string")),
-        "Mois": F.coalesce(_MONTH_MAP[F.month(d)], F.lit(UNKNOWN_MONTH_LABEL)),
+        "Mois": F.coalesce(_month_map()[F.month(d)], F.lit(UNKNOWN_MONTH_LABEL)),
     }
 
 

@@ -107,7 +107,7 @@ def posted_pnl(posted: DataFrame) -> DataFrame:
 def raw_amount(c: Column | str) -> Column:
     """Amount as statutory text: two decimals, decimal comma, no grouping."""
     x = F.col(c) if isinstance(c, str) else c
-    return F.replace(F.format_string("%.2f", x.cast("decimal(18,2)")), F.lit("."), F.lit(","))
+    return F.replace(x.cast("decimal(18,2)").cast("string"), F.lit("."), F.lit(","))
 
 
 def raw_text_fields(posted: DataFrame) -> DataFrame:

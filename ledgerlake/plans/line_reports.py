@@ -234,3 +234,37 @@ def top_accounts_by_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F", "annotations"}]
+
+
+# Ordered output parts, audit sampling and scoring --------------------------------------
+
+def row_tranches(spark: SparkSession, folder: str) -> DataFrame:
+    """Consecutive tranches of 900,000 distinct lines in (delivery_id, line_no) order."""
+    from ledgerlake.operators.ordinal import tranches
+    d = distinct_lines(_lines(spark, folder), [])
+    return tranches(d, ["delivery_id", "line_no"])
+
+
+def sheet_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Bounded output parts of the stacked ledger: one, one per period, or slices of large periods."""
+    from ledgerlake.operators.ordinal import sheet_names
+    d = distinct_lines(_lines(spark, folder), [])
+    log = deliveries(spark, folder).select("delivery_id", "batch_id", "position")
+    j = d.join(_labels(spark, folder).select("delivery_id", "Exercice"), "delivery_id", "left").join(log, "delivery_id", "left")
+    named = sheet_names(j, "Exercice", ["batch_id", "position", "delivery_id", "line_no"])
+    return named.select("delivery_id", "line_no", "Exercice", "sheet_name")
+
+
+def audit_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Reproducible monetary-unit sample of lines per company and period."""
+    from ledgerlake.operators.audit import monetary_unit_sample
+    return monetary_unit_sample(_lines(spark, folder), _labels(spark, folder))
+
+
+def unusual_entry_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Journal entries scored against their company's and sector's history."""
+    from ledgerlake.operators.audit import score_entries
+    return score_entries(_lines(spark, folder), _labels(spark, folder), _sectors(spark, folder))
+
+
+__all__ = __all__ + ["row_tranches", "sheet_assignment", "audit_sample", "unusual_entry_scoring"]
