@@ -62,21 +62,22 @@ def utc_now() -> Column:
     return F.expr("date_format(to_utc_timestamp(current_timestamp(), current_timezone()), \"yyyy-MM-dd'T'HH:mm:ss'+00:00'\")")
 
 
-def diagnostic_reports(files: DataFrame, steps: Column | None = None) -> DataFrame:
-    """One report per recognised file: provenance, format, column conformance and control totals."""
-    digests = files.select(
-        "delivery_id", "path",
-        file_name("path").alias("fichier_source"),
-        F.round(F.col("length").cast("decimal(20,0)") / F.lit(1048576), 2).cast("decimal(12,2)").alias("fichier_taille_mo"),
-        F.sha2(F.col("content"), 256).alias("fichier_sha256"),
-    )
-    det = fl.file_manifest(files.select("delivery_id", "path", "content"), keep=["delivery_id"])
-    meta = det.where(F.col("status") == "ok").join(digests, "delivery_id")
-    scanned = fl.scan_lines(files)
-    typed = typed_file_lines(scanned).select(
-        "delivery_id", trim_ws("JournalCode").alias("j"), "EcritureDate", "Debit", "Credit"
-    )
-    per_j = typed.groupBy("delivery_id", "j").agg(
+def file_manifest_with_digests(files: DataFrame) -> DataFrame:
+    """Checkpointed manifest: detection results plus path, length and SHA-256 of every file.
+
+    Content is read once here for detection and digest together.
+    """
+    f = files.select("delivery_id", "path", "length", F.sha2(F.col("content"), 256).alias("sha256"), "content")
+    return fl.file_manifest(f, keep=["delivery_id", "path", "length", "sha256"])
+
+
+def reports_from(manifest: DataFrame, typed: DataFrame, steps: Column | None = None) -> DataFrame:
+    """Diagnostic reports of the files in ``manifest`` from their typed lines.
+
+    ``typed`` holds delivery_id, JournalCode, EcritureDate, Debit and Credit of
+    each body line (typed, a column absent from the header being null).
+    """
+    per_j = typed.groupBy("delivery_id", trim_ws("JournalCode").alias("j")).agg(
         F.count(F.lit(1)).alias("n"), F.min("EcritureDate").alias("dmin"), F.max("EcritureDate").alias("dmax"),
         F.sum("Debit").alias("d"), F.sum("Credit").alias("c"),
     )
@@ -85,18 +86,20 @@ def diagnostic_reports(files: DataFrame, steps: Column | None = None) -> DataFra
         (F.count("j") + F.max(F.col("j").isNull().cast("int"))).alias("nb_journaux"),
         F.sum("d").alias("d"), F.sum("c").alias("c"),
     )
-    j = meta.join(tot, "delivery_id", "left")
+    j = manifest.join(tot, "delivery_id", "left")
 
     def has(n: str) -> Column:
         return F.array_contains(F.col("header_columns"), n)
 
     log = steps if steps is not None else F.array(*[F.lit(s) for s in ["lecture_fec"] + ENRICH_STEPS])
+    d = F.coalesce(F.col("d"), F.lit(0))
+    c = F.coalesce(F.col("c"), F.lit(0))
     return j.select(
         "delivery_id",
-        "fichier_source",
+        file_name("path").alias("fichier_source"),
         F.col("path").alias("fichier_chemin"),
-        "fichier_taille_mo",
-        "fichier_sha256",
+        F.round(F.col("length").cast("decimal(20,0)") / F.lit(1048576), 2).cast("decimal(12,2)").alias("fichier_taille_mo"),
+        F.col("sha256").alias("fichier_sha256"),
         F.col("encoding").alias("encodage_detecte"),
         fl.separator_name("separator").alias("separateur_detecte"),
         F.coalesce(F.col("nb_lignes"), F.lit(0)).cast("bigint").alias("nb_lignes"),
@@ -106,9 +109,16 @@ def diagnostic_reports(files: DataFrame, steps: Column | None = None) -> DataFra
         F.when(has("EcritureDate"), F.col("periode_min")).alias("periode_min"),
         F.when(has("EcritureDate"), F.col("periode_max")).alias("periode_max"),
         F.when(has("JournalCode"), F.col("nb_journaux")).cast("bigint").alias("nb_journaux"),
-        F.when(has("Debit"), money(F.coalesce(F.col("d"), F.lit(0)))).alias("total_debit"),
-        F.when(has("Credit"), money(F.coalesce(F.col("c"), F.lit(0)))).alias("total_credit"),
-        F.when(has("Debit") & has("Credit"), money(F.coalesce(F.col("d"), F.lit(0)) - F.coalesce(F.col("c"), F.lit(0)))).alias("ecart_equilibre"),
+        F.when(has("Debit"), money(d)).alias("total_debit"),
+        F.when(has("Credit"), money(c)).alias("total_credit"),
+        F.when(has("Debit") & has("Credit"), money(d - c)).alias("ecart_equilibre"),
         utc_now().alias("horodatage_traitement"),
         step_log(log).alias("transformations_appliquees"),
     )
+
+
+def diagnostic_reports(files: DataFrame, steps: Column | None = None) -> DataFrame:
+    """One report per recognised file: provenance, format, column conformance and control totals."""
+    ok = file_manifest_with_digests(files).where(F.col("status") == "ok")
+    typed = typed_file_lines(fl.scan_with_manifest(files, ok))
+    return reports_from(ok, typed, steps)

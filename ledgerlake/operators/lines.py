@@ -3,9 +3,10 @@
 Raw lines hold the 18 norm columns as text next to their identity
 (``delivery_id``, ``line_no``).  A line feed may deliver the same row more than
 once; copies share their identity and every value, so ``distinct_lines`` keeps
-one of each by grouping on the identity plus the columns a job needs (a hash
-aggregate inside code generation, one shuffle on the line identity, which
-spreads evenly even when one delivery is very large).
+one of each with a distinct over the identity plus the columns a job needs:
+copies collapse in the map-side partial aggregation, and the shuffle is
+hash-partitioned on whole rows, which spreads evenly even when one delivery is
+very large.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ def distinct_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFr
     per line.
     """
     wanted = [c for c in (columns if columns is not None else lines.columns) if c not in LINE_KEY]
+    # A plain distinct keeps Spark's map-side partial aggregation: copies of a
+    # line collapse before the shuffle, so even a line delivered millions of
+    # times never lands as millions of rows in one task.
     return lines.select(*LINE_KEY, *wanted).distinct()
 
 

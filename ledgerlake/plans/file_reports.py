@@ -15,11 +15,11 @@ from ledgerlake.operators import ingest
 from ledgerlake.operators.controls import volume_label
 from ledgerlake.schema import NORM_COLUMNS
 from ledgerlake.sources import files as fl
-from ledgerlake.sources.tables import deliveries, read_table
+from ledgerlake.sources.tables import deliveries, delivered_files
 
 
 def _files(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
-    return read_table(spark, folder, "fec_files", columns)
+    return delivered_files(spark, folder, columns)
 
 
 def detect_file_format(spark: SparkSession, folder: str) -> DataFrame:

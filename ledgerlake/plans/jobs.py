@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions.names import file_name, file_stem
-from ledgerlake.operators import controls, ingest, labels
+from ledgerlake.operators import ingest, labels
 from ledgerlake.operators.controls import money
 from ledgerlake.operators.enrich import enrich
 from ledgerlake.operators.lines import typed_lines
 from ledgerlake.plans.workspace import run_folder
 from ledgerlake.schema import ENRICH_STEPS
 from ledgerlake.sources import files as fl
-from ledgerlake.sources.tables import company_registry, deliveries, fec_lines, read_table
+from ledgerlake.sources.tables import company_registry, deliveries, delivered_files, fec_lines
 
 ENRICHED_COLUMNS = [
     "delivery_id", "line_no", "Entite", "Exercice", "Racine", "ClasseLib", "Sous_Racine", "Racine_3", "Annee",
@@ -68,8 +68,9 @@ def delivered_file_plan(files: DataFrame, delivery_log: DataFrame, use_batch_lab
     ``files`` needs delivery_id, path, length, content.  With batch labels, a
     file is accepted when it is recognised, has the four critical columns and
     its batch's labels resolve; otherwise only the first two conditions apply.
+    The manifest (detection and digests) is computed once and checkpointed.
     """
-    manifest = fl.file_manifest(files.select("delivery_id", "path", "content"), keep=["delivery_id", "path"])
+    manifest = ingest.file_manifest_with_digests(files)
     loadable = ingest.loadable_files(manifest)
     rejected = fl.rejected_files(manifest)
     if use_batch_labels:
@@ -94,13 +95,11 @@ def enriched_file_lines(files: DataFrame, accepted: DataFrame, with_labels: bool
     return ingest.labelled_enrichment(typed, lab)
 
 
-def provenance(accepted: DataFrame, files: DataFrame, line_counts: DataFrame, delivery_log: DataFrame) -> DataFrame:
+def provenance(accepted: DataFrame, line_counts: DataFrame, delivery_log: DataFrame) -> DataFrame:
     """Per batch with two or more loaded files: each file's name, label, digest and rows, and the stacking mode."""
-    d = accepted.select("delivery_id", "batch_id", "label_mode", "label").join(
+    d = accepted.select("delivery_id", "path", "sha256", "batch_id", "label_mode", "label").join(
         delivery_log.select("delivery_id", "position"), "delivery_id", "left"
-    ).join(files.select("delivery_id", "path", F.sha2(F.col("content"), 256).alias("sha256")), "delivery_id").join(
-        line_counts, "delivery_id", "left"
-    )
+    ).join(line_counts, "delivery_id", "left")
     entry = F.struct(
         F.col("position"), F.col("delivery_id"),
         F.struct(file_name("path").alias("nom"), F.col("label").alias("libelle"), F.col("sha256").alias("sha256"),
@@ -133,28 +132,33 @@ def explicit_labels(delivery_log: DataFrame) -> DataFrame:
     return delivery_log.select("delivery_id", (~is_blank("label")).alias("explicit"))
 
 
+def _report_inputs(written: DataFrame) -> DataFrame:
+    return written.select("delivery_id", "JournalCode", "EcritureDate", "Debit", "Credit")
+
+
 def run_delivered_files_job(files: DataFrame, delivery_log: DataFrame, out: str) -> dict[str, str]:
     """Ingest delivered files into one enriched, labelled table partitioned by label, with quarantine and reports."""
+    spark = files.sparkSession
     manifest, accepted, quarantine = delivered_file_plan(files, delivery_log)
     lines = enriched_file_lines(files, accepted, with_labels=True)
     lines = lines.join(accepted.select("delivery_id", "label"), "delivery_id")
     paths = {"lines": _write_parquet(lines, os.path.join(out, "lines"), ["label"])}
     paths["quarantine"] = _write_parquet(quarantine, os.path.join(out, "quarantine"))
-    written = files.sparkSession.read.parquet(paths["lines"])
+    written = spark.read.parquet(paths["lines"])
     counts = written.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("lines"))
-    paths["provenance"] = _write_json(provenance(accepted, files, counts, delivery_log), os.path.join(out, "provenance"))
+    paths["provenance"] = _write_json(provenance(accepted, counts, delivery_log), os.path.join(out, "provenance"))
     with_explicit = accepted.join(explicit_labels(delivery_log), "delivery_id", "left")
     steps = transformation_steps(with_explicit.select("delivery_id", "batch_id", "label_mode",
                                                       F.when(F.col("explicit"), F.col("label")).alias("label")))
     paths["transformations"] = _write_json(steps, os.path.join(out, "transformations"))
-    reports = ingest.diagnostic_reports(files).join(accepted.select("delivery_id"), "delivery_id", "left_semi")
+    reports = ingest.reports_from(accepted.drop("batch_id", "label_mode", "label"), _report_inputs(written))
     paths["reports"] = _write_json(reports, os.path.join(out, "reports"))
     return paths
 
 
 def ingest_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """Batch ingestion of delivered files; returns the written enriched lines."""
-    files = read_table(spark, folder, "fec_files", ["delivery_id", "path", "length", "content"])
+    files = delivered_files(spark, folder, ["delivery_id", "path", "length", "content"])
     out = run_folder(spark, "ingest_delivered_files")
     paths = run_delivered_files_job(files, deliveries(spark, folder), out)
     schema = _lines_schema(spark, paths["lines"])
@@ -170,18 +174,20 @@ def _lines_schema(spark: SparkSession, path: str) -> T.StructType:
 
 def run_each_file_job(files: DataFrame, delivery_log: DataFrame, out: str) -> dict[str, str]:
     """Single-file runs: every loadable file on its own, no labels, one output per file named by its stem."""
+    spark = files.sparkSession
     manifest, accepted, quarantine = delivered_file_plan(files, delivery_log, use_batch_labels=False)
     lines = enriched_file_lines(files, accepted, with_labels=False)
     named = lines.join(accepted.select("delivery_id", file_stem("path").alias("output_name")), "delivery_id")
     paths = {"lines": _write_parquet(named, os.path.join(out, "lines"), ["output_name"])}
     paths["quarantine"] = _write_parquet(quarantine, os.path.join(out, "quarantine"))
-    reports = ingest.diagnostic_reports(files).join(accepted.select("delivery_id"), "delivery_id", "left_semi")
+    written = spark.read.parquet(paths["lines"])
+    reports = ingest.reports_from(accepted.drop("batch_id", "label_mode", "label"), _report_inputs(written))
     paths["reports"] = _write_json(reports, os.path.join(out, "reports"))
     return paths
 
 
 def ingest_each_file(spark: SparkSession, folder: str) -> DataFrame:
-    files = read_table(spark, folder, "fec_files", ["delivery_id", "path", "length", "content"])
+    files = delivered_files(spark, folder, ["delivery_id", "path", "length", "content"])
     out = run_folder(spark, "ingest_each_file")
     paths = run_each_file_job(files, deliveries(spark, folder), out)
     return read_back(spark, paths["lines"], _lines_schema(spark, paths["lines"]), ENRICHED_COLUMNS)
@@ -197,10 +203,10 @@ def run_company_period_job(files: DataFrame, delivery_log: DataFrame, registry:
     lines = enrich(j, entite=F.col("Entite"), exercice=F.col("Exercice"))
     paths = {"lines": _write_parquet(lines, os.path.join(out, "lines"))}
     paths["quarantine"] = _write_parquet(quarantine, os.path.join(out, "quarantine"))
-    digests = files.select("delivery_id", file_name("path").alias("nom"), F.sha2(F.col("content"), 256).alias("sha256"))
     written = files.sparkSession.read.parquet(paths["lines"])
     counts = written.groupBy("delivery_id").agg(F.count(F.lit(1)).cast("bigint").alias("lignes"))
-    sources = accepted.select("delivery_id").join(digests, "delivery_id").join(cp, "delivery_id", "left").join(counts, "delivery_id", "left")
+    sources = accepted.select("delivery_id", file_name("path").alias("nom"), "sha256").join(
+        cp, "delivery_id", "left").join(counts, "delivery_id", "left")
     report = sources.agg(
         F.array_sort(F.collect_list(F.struct("delivery_id", "nom", "Entite", "Exercice", "sha256",
                                              F.coalesce("lignes", F.lit(0)).alias("lignes")))).alias("fichiers_sources_cumules"),
@@ -212,7 +218,7 @@ def run_company_period_job(files: DataFrame, delivery_log: DataFrame, registry:
 
 def company_period_results(spark: SparkSession, folder: str) -> DataFrame:
     """Profit and loss per company and period over all loadable delivered files."""
-    files = read_table(spark, folder, "fec_files", ["delivery_id", "path", "length", "content"])
+    files = delivered_files(spark, folder, ["delivery_id", "path", "length", "content"])
     out = run_folder(spark, "company_period_results")
     paths = run_company_period_job(files, deliveries(spark, folder), company_registry(spark, folder), out)
     lines = spark.read.parquet(paths["lines"]).where(F.col("Racine").isin("6", "7"))
@@ -226,15 +232,15 @@ def company_period_results(spark: SparkSession, folder: str) -> DataFrame:
 
 def provenance_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Per multi-file batch: the stacked files with label, digest and rows, and the stacking mode."""
-    files = read_table(spark, folder, "fec_files", ["delivery_id", "path", "length", "content"])
+    files = delivered_files(spark, folder, ["delivery_id", "path", "length", "content"])
     log = deliveries(spark, folder)
     _, accepted, _ = delivered_file_plan(files, log)
     counts = fl.scan_with_manifest(files, accepted).groupBy("delivery_id").agg(F.count(F.lit(1)).alias("lines"))
-    return provenance(accepted, files, counts, log)
+    return provenance(accepted, counts, log)
 
 
 def transformation_log(spark: SparkSession, folder: str) -> DataFrame:
-    files = read_table(spark, folder, "fec_files", ["delivery_id", "path", "content"])
+    files = delivered_files(spark, folder, ["delivery_id", "path", "length", "content"])
     log = deliveries(spark, folder)
     _, accepted, _ = delivered_file_plan(files, log)
     with_explicit = accepted.join(explicit_labels(log), "delivery_id", "left")
@@ -265,10 +271,28 @@ def run_split_lines_job(raw_lines: DataFrame, delivery_log: DataFrame, out: str)
     enriched, bad = labelled_split_lines(raw_lines, delivery_log)
     paths = {"lines": _write_parquet(enriched.select("*", label_column().alias("label")), os.path.join(out, "lines"), ["label"])}
     paths["quarantine"] = _write_parquet(bad, os.path.join(out, "quarantine"))
-    paths["control_totals"] = _write_parquet(controls.control_totals_by_delivery(raw_lines), os.path.join(out, "control_totals"))
+    written = raw_lines.sparkSession.read.parquet(paths["lines"])
+    paths["control_totals"] = _write_parquet(written_control_totals(written), os.path.join(out, "control_totals"))
     return paths
 
 
+def written_control_totals(lines: DataFrame) -> DataFrame:
+    """Control totals per delivery over a written (typed, distinct) lines table."""
+    per_j = lines.groupBy("delivery_id", "JournalCode").agg(
+        F.count(F.lit(1)).alias("n"), F.min("EcritureDate").alias("dmin"), F.max("EcritureDate").alias("dmax"),
+        F.sum("Debit").alias("d"), F.sum("Credit").alias("c"),
+    )
+    t = per_j.groupBy("delivery_id").agg(
+        F.sum("n").cast("bigint").alias("lines"), F.min("dmin").alias("periode_min"), F.max("dmax").alias("periode_max"),
+        (F.count("JournalCode") + F.max(F.col("JournalCode").isNull().cast("int"))).cast("bigint").alias("nb_journaux"),
+        F.sum("d").alias("d"), F.sum("c").alias("c"),
+    )
+    gap = money(F.col("d") - F.col("c"))
+    return t.select("delivery_id", "lines", "periode_min", "periode_max", "nb_journaux",
+                    money(F.col("d")).alias("total_debit"), money(F.col("c")).alias("total_credit"),
+                    gap.alias("ecart_equilibre"), (gap == 0).alias("balanced"))
+
+
 def ingest_split_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Type, enrich and label split lines; written partitioned by label and read back."""
     out = run_folder(spark, "ingest_split_lines")

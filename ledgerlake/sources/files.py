@@ -292,13 +292,15 @@ def split_fields(line: Column, separator: Column) -> Column:
         s = F.concat(F.lit(sep), line)
         quoted = F.regexp_extract_all(s, F.lit(pattern), 1)
         plain = F.regexp_extract_all(s, F.lit(pattern), 2)
-        return F.zip_with(
+        with_quotes = F.zip_with(
             quoted, plain,
             lambda q, u: F.when(
                 q.isNotNull() & (q != ""),
                 F.replace(F.substring(q, 2, F.length(q) - 2), F.lit('""'), F.lit('"')),
             ).otherwise(u),
         )
+        # Most lines hold no quote at all: a plain split is then exact and much cheaper.
+        return F.when(F.instr(line, '"') == 0, F.split(line, r, -1)).otherwise(with_quotes)
     return (
         F.when(separator == "\t", for_sep("\t"))
         .when(separator == "|", for_sep("|"))
@@ -311,7 +313,8 @@ def scan_detected(detected: DataFrame) -> DataFrame:
 
     One row per non-empty line after the header of each file whose status is
     'ok': delivery_id, path, line_no, encoding, separator, header_columns and
-    fields (raw text, quotes resolved, empty fields null).
+    fields (raw text, quotes resolved; an empty field is '' here and null once
+    read through ``field_of``).
     """
     # Lines are generated only for recognised files; the status test sits inside
     # the generator rather than in a filter, so the optimizer cannot copy the
@@ -324,8 +327,7 @@ def scan_detected(detected: DataFrame) -> DataFrame:
     fields = split_fields(F.col("line"), F.col("separator"))
     return exploded.select(
         "delivery_id", "path", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        "encoding", "separator", "header_columns",
-        F.transform(fields, lambda x: F.nullif(x, F.lit(""))).alias("fields"),
+        "encoding", "separator", "header_columns", fields.alias("fields"),
     )
 
 
@@ -343,7 +345,7 @@ def scan_with_manifest(files: DataFrame, manifest: DataFrame) -> DataFrame:
 def field_of(name: str) -> Column:
     """Value of norm column ``name``: the field at the position of that header name, null if absent."""
     idx = F.array_position(F.col("header_columns"), F.lit(name)).cast("int")
-    return F.when(idx > 0, F.try_element_at(F.col("fields"), idx)).alias(name)
+    return F.when(idx > 0, F.nullif(F.try_element_at(F.col("fields"), idx), F.lit(""))).alias(name)
 
 
 def norm_rows(scanned: DataFrame) -> DataFrame:
@@ -356,7 +358,7 @@ def extra_columns(scanned: DataFrame) -> Column:
     h = F.col("header_columns")
     entries = F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(h), F.lit(1))),
-        lambda i: F.struct(F.element_at(h, i).alias("key"), F.try_element_at(F.col("fields"), i).alias("value"),
+        lambda i: F.struct(F.element_at(h, i).alias("key"), F.nullif(F.try_element_at(F.col("fields"), i), F.lit("")).alias("value"),
                            i.alias("i")),
     )
     kept = F.filter(

@@ -37,3 +37,22 @@ def fec_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def company_registry(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "company_registry")
+
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """Spread delivered files over the cluster's cores when the input has fewer splits than cores.
+
+    A file is one row, so a table stored as a few large Parquet row groups
+    would put many files in one task.  On a large table the input already has
+    many splits and this returns it unchanged; on a small one a single shuffle
+    by delivery_id lets every core detect and scan files.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartition(cores, "delivery_id")
+
+
+def delivered_files(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    """The delivered files table projected to ``columns`` and spread over the cores."""
+    return spread_files(read_table(spark, folder, "fec_files", columns))
