@@ -7,12 +7,15 @@ returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.names import file_name
 from ledgerlake.operators import ingest
 from ledgerlake.operators.controls import volume_label
+from ledgerlake.plans.workspace import run_folder
 from ledgerlake.schema import NORM_COLUMNS
 from ledgerlake.sources import files as fl
 from ledgerlake.sources.tables import deliveries, delivered_files
@@ -80,9 +83,25 @@ def identical_files(spark: SparkSession, folder: str) -> DataFrame:
     return fl.identical_files(_files(spark, folder, ["delivery_id", "path", "content"]))
 
 
+def write_reports(reports: DataFrame, out: str) -> dict[str, str]:
+    """Write reports as JSON (non-ASCII text kept as is) and as a flat ';'-separated table, lists as text."""
+    json_path, flat_path = os.path.join(out, "json"), os.path.join(out, "flat")
+    reports.write.mode("overwrite").option("ignoreNullFields", False).json(json_path)
+    (report_rows(reports).write.mode("overwrite").option("sep", ";").option("header", True)
+     .option("escape", '"').csv(flat_path))
+    return {"json": json_path, "flat": flat_path}
+
+
+def _written_reports(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    reports = ingest.diagnostic_reports(_files(spark, folder, ["delivery_id", "path", "length", "content"]))
+    paths = write_reports(reports, run_folder(spark, job))
+    schema = reports.schema
+    return spark.read.schema(schema).json(paths["json"])
+
+
 def diagnostic_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """One diagnostic report per recognised file (the report the single-file job writes)."""
-    return ingest.diagnostic_reports(_files(spark, folder, ["delivery_id", "path", "length", "content"]))
+    """One diagnostic report per recognised file, written as JSON and as a flat table, read back."""
+    return _written_reports(spark, folder, "diagnostic_reports")
 
 
 def report_rows(reports: DataFrame) -> DataFrame:
@@ -97,11 +116,12 @@ def report_rows(reports: DataFrame) -> DataFrame:
 
 
 def report_table(spark: SparkSession, folder: str) -> DataFrame:
-    return report_rows(diagnostic_reports(spark, folder))
+    """Reports flattened for export (also written as a flat file and as JSON)."""
+    return report_rows(_written_reports(spark, folder, "report_table"))
 
 
 __all__ = [
     "detect_file_format", "encoding_validity", "file_header_check", "rejected_files", "formats_seen",
     "scan_file_lines", "stack_mixed_headers", "ragged_lines", "file_digests", "identical_files",
-    "diagnostic_reports", "report_table", "report_rows", "file_name",
+    "diagnostic_reports", "report_table", "report_rows", "write_reports", "file_name",
 ]

@@ -297,3 +297,152 @@ SELECT delivery_id, min(line_no) AS first_line, count(*) AS copies, list_sort(li
 FROM d GROUP BY delivery_id, JournalCode, JournalLib, EcritureNum, EcritureDate, CompteNum, CompteLib, CompAuxNum,
   CompAuxLib, PieceRef, PieceDate, EcritureLib, Debit, Credit, EcritureLet, DateLet, ValidDate, Montantdevise, Idevise
 HAVING count(*) >= 2"""
+
+
+# Typed and enriched lines ------------------------------------------------------------------------
+
+_TEXT = ["JournalCode", "JournalLib", "EcritureNum", "CompteNum", "CompteLib", "CompAuxNum", "CompAuxLib",
+         "PieceRef", "EcritureLib", "EcritureLet", "Idevise"]
+_NORM = ["JournalCode", "JournalLib", "EcritureNum", "EcritureDate", "CompteNum", "CompteLib", "CompAuxNum",
+         "CompAuxLib", "PieceRef", "PieceDate", "EcritureLib", "Debit", "Credit", "EcritureLet", "DateLet",
+         "ValidDate", "Montantdevise", "Idevise"]
+
+
+def _typed(c: str) -> str:
+    if c in _TEXT:
+        return f"{_t(c)} AS {c}"
+    if c in ("Debit", "Credit", "Montantdevise"):
+        return f"{_amt(c)} AS {c}"
+    return f"{_dt(c)} AS {c}"
+
+
+TYPED_LINES = f"""WITH {_LINES}
+SELECT delivery_id, line_no, path, {", ".join(_typed(c) for c in _NORM)} FROM distinct_lines"""
+
+_CLASSES = ("CASE substr(coalesce(CompteNum, ''), 1, 1) WHEN '1' THEN '1 - Capitaux' WHEN '2' THEN '2 - Immobilisations' "
+            "WHEN '3' THEN '3 - Stocks et en-cours' WHEN '4' THEN '4 - Tiers' WHEN '5' THEN '5 - Financiers' "
+            "WHEN '6' THEN '6 - Charges' WHEN '7' THEN '7 - Produits' WHEN '8' THEN '8 - Spéciaux' ELSE '? - Inconnu' END")
+
+
+def _enriched(typed: str, entite: str, exercice: str) -> str:
+    a = "coalesce(CompteNum, '')"
+    return f"""SELECT delivery_id, line_no, {entite} AS Entite, {exercice} AS Exercice,
+  CASE WHEN substr({a}, 1, 1) IN ('1','2','3','4','5','6','7','8') THEN substr({a}, 1, 1) ELSE '?' END AS Racine,
+  {_CLASSES} AS ClasseLib,
+  CASE WHEN length({a}) >= 2 THEN substr({a}, 1, 2) ELSE '??' END AS Sous_Racine,
+  CASE WHEN length({a}) >= 3 THEN substr({a}, 1, 3) ELSE '???' END AS Racine_3,
+  year(EcritureDate)::INTEGER AS Annee, 'T' || quarter(EcritureDate) AS Trimestre,
+  {_MOIS.replace('month(d)', 'month(EcritureDate)')} AS Mois,
+  JournalCode, JournalLib, EcritureNum, EcritureDate, CompteNum, CompteLib, CompAuxNum, CompAuxLib, PieceRef,
+  PieceDate, EcritureLib, Debit, Credit, round(Debit - Credit, 2)::DECIMAL(18,2) AS Solde,
+  round(Credit - Debit, 2)::DECIMAL(18,2) AS Montant,
+  CASE WHEN Debit > Credit THEN 'D' WHEN Credit > Debit THEN 'C' ELSE '=' END AS Sens,
+  EcritureLet, DateLet, ValidDate, Montantdevise, Idevise
+FROM {typed}"""
+
+
+ENRICH_LEDGER = f"""WITH {_LINES}, typed AS (SELECT delivery_id, line_no, {", ".join(_typed(c) for c in _NORM)} FROM distinct_lines)
+{_enriched("typed", "NULL::VARCHAR", "NULL::VARCHAR")}"""
+
+_SPLIT_LINES = f"""{_LINES}, r AS ({RESOLVE_BATCH_LABELS}),
+typed AS (SELECT l.delivery_id, l.line_no, r.label_mode, r.label, {", ".join(_typed(c) for c in _NORM)}
+          FROM distinct_lines l JOIN r ON r.delivery_id = l.delivery_id AND r.resolved)"""
+
+INGEST_SPLIT_LINES = f"""WITH {_SPLIT_LINES}
+{_enriched("typed", "CASE WHEN label_mode = 'entite' THEN label END", "CASE WHEN label_mode = 'exercice' THEN label END")}"""
+
+WRITE_ENRICHED_PARQUET = INGEST_SPLIT_LINES
+
+WAREHOUSE_LATEST_DELIVERY_MERGE = f"""WITH {_SPLIT_LINES},
+cand AS (SELECT delivery_id, path, uploaded_at FROM deliveries WHERE delivery_id IN (SELECT delivery_id FROM fec_lines)),
+win AS (SELECT path, max_by(delivery_id, (uploaded_at, delivery_id)) AS delivery_id FROM cand GROUP BY path),
+e AS ({_enriched("typed", "CASE WHEN label_mode = 'entite' THEN label END", "CASE WHEN label_mode = 'exercice' THEN label END")})
+SELECT * FROM e WHERE delivery_id IN (SELECT delivery_id FROM win)"""
+
+STREAM_CONTROL_TOTALS = f"""SELECT delivery_id, lines, total_debit, total_credit, ecart_equilibre FROM ({CONTROL_TOTALS_BY_DELIVERY})"""
+
+TOP_ACCOUNTS_BY_LINES = f"""WITH c AS (SELECT {_t('CompteNum')} AS CompteNum, count(*) AS lines FROM fec_lines
+                 WHERE CompteNum IS NOT NULL GROUP BY 1)
+SELECT (row_number() OVER (ORDER BY lines DESC, CompteNum ASC))::INTEGER AS rank, CompteNum, lines
+FROM c ORDER BY lines DESC, CompteNum ASC LIMIT 10"""
+
+ROW_TRANCHES = """WITH d AS (SELECT DISTINCT delivery_id, line_no FROM fec_lines)
+SELECT delivery_id, line_no,
+       'Tranche_' || (floor((row_number() OVER (ORDER BY delivery_id, line_no) - 1) / 900000) + 1)::BIGINT AS tranche
+FROM d"""
+
+SHEET_ASSIGNMENT = f"""WITH {_LABELS},
+d AS (SELECT DISTINCT delivery_id, line_no FROM fec_lines),
+x AS (SELECT d.delivery_id, d.line_no, cp.Exercice, coalesce(cp.Exercice, 'null') AS v, dl.batch_id, dl.position
+      FROM d LEFT JOIN cp_labels cp USING (delivery_id) LEFT JOIN deliveries dl USING (delivery_id)),
+y AS (SELECT *, count(*) OVER () AS total, count(*) OVER (PARTITION BY v) AS pn,
+             row_number() OVER (PARTITION BY v ORDER BY batch_id NULLS FIRST, position NULLS FIRST, delivery_id, line_no) AS k
+      FROM x)
+SELECT delivery_id, line_no, Exercice,
+       left(CASE WHEN total <= 1000000 THEN 'FEC_enrichi' WHEN pn <= 1000000 THEN 'Exercice_' || v
+                 ELSE 'Exercice_' || v || '_' || (floor((k - 1) / 900000) + 1)::BIGINT END, 31) AS sheet_name
+FROM y"""
+
+COMPANY_RATIO_OUTLIERS = f"""WITH {_LINES}, {_LABELS},
+w AS (SELECT delivery_id, substr(coalesce({_t('CompteNum')}, ''), 1, 1) AS r, coalesce({_t('CompteNum')}, '') AS acc,
+             {_amt('Debit')} AS d, {_amt('Credit')} AS c FROM distinct_lines),
+s AS (SELECT co.siren, cp.Exercice, co.activite_principale,
+             sum(CASE WHEN r IN ('6', '7') AND (starts_with(acc, '641') OR starts_with(acc, '645')) THEN d - c ELSE 0 END) AS payroll,
+             sum(CASE WHEN r = '7' THEN c - d ELSE 0 END) AS income
+      FROM w LEFT JOIN cp_labels cp USING (delivery_id) LEFT JOIN company co USING (delivery_id)
+      WHERE co.activite_principale IS NOT NULL AND cp.Exercice IS NOT NULL
+      GROUP BY co.siren, cp.Exercice, co.activite_principale HAVING sum(CASE WHEN r = '7' THEN c - d ELSE 0 END) > 0),
+q AS (SELECT siren, Exercice, activite_principale, payroll::DOUBLE / income::DOUBLE AS payroll_ratio FROM s)
+SELECT siren, Exercice, activite_principale, payroll_ratio,
+       CASE WHEN stddev_pop(payroll_ratio) OVER g <> 0
+            THEN (payroll_ratio - avg(payroll_ratio) OVER g) / stddev_pop(payroll_ratio) OVER g END AS z_score
+FROM q WINDOW g AS (PARTITION BY activite_principale, Exercice)"""
+
+FILE_DIGESTS = """SELECT delivery_id, path, regexp_extract(path, '[^/]*$') AS file_name,
+       round(length::DECIMAL(20,0) / 1048576, 2)::DECIMAL(12,2) AS size_mb, sha256(content) AS sha256
+FROM fec_files"""
+
+IDENTICAL_FILES = """WITH d AS (SELECT delivery_id, path, sha256(content) AS sha256 FROM fec_files)
+SELECT sha256, count(*) AS copies, list(delivery_id ORDER BY delivery_id) AS delivery_ids,
+       list(path ORDER BY delivery_id) AS paths
+FROM d GROUP BY sha256 HAVING count(*) >= 2"""
+
+_POSTED = """o AS (SELECT o_orderkey AS k, o_custkey, o_totalprice::DECIMAL(18,2) AS net, o_orderdate::DATE AS d
+      FROM orders WHERE o_totalprice IS NOT NULL AND o_custkey IS NOT NULL),
+reg AS (SELECT c.c_custkey, r.r_name FROM customer c LEFT JOIN nation n ON n.n_nationkey = c.c_nationkey
+        LEFT JOIN region r ON r.r_regionkey = n.n_regionkey),
+p AS (SELECT o.*, reg.r_name AS Entite, round(net * 0.20, 2)::DECIMAL(18,2) AS vat,
+             '411' || lpad((o_custkey % 199 + 1)::VARCHAR, 6, '0') AS cli,
+             '401' || lpad((o_custkey % 149 + 1)::VARCHAR, 6, '0') AS sup
+      FROM o LEFT JOIN reg ON reg.c_custkey = o.o_custkey),
+lines AS (
+  SELECT k, 1 AS line, 'VTE' AS j, cli AS acc, net + vat AS dr, 0 AS cr, Entite, d FROM p WHERE k % 100 < 40
+  UNION ALL SELECT k, 2, 'VTE', '707000', 0, net, Entite, d FROM p WHERE k % 100 < 40
+  UNION ALL SELECT k, 3, 'VTE', '445710', 0, vat, Entite, d FROM p WHERE k % 100 < 40
+  UNION ALL SELECT k, 1, 'ACH', '607000', net, 0, Entite, d FROM p WHERE k % 100 >= 40 AND k % 100 < 75
+  UNION ALL SELECT k, 2, 'ACH', '445660', vat, 0, Entite, d FROM p WHERE k % 100 >= 40 AND k % 100 < 75
+  UNION ALL SELECT k, 3, 'ACH', sup, 0, net + vat, Entite, d FROM p WHERE k % 100 >= 40 AND k % 100 < 75
+  UNION ALL SELECT k, 1, 'BNQ', CASE WHEN k % 2 = 0 THEN '512100' ELSE sup END, net, 0, Entite, d FROM p WHERE k % 100 >= 75
+  UNION ALL SELECT k, 2, 'BNQ', CASE WHEN k % 2 = 0 THEN cli ELSE '512100' END, 0, net, Entite, d FROM p WHERE k % 100 >= 75),
+posted AS (SELECT k::VARCHAR AS EcritureNum, line::INTEGER AS line, Entite, year(d)::VARCHAR AS Exercice, j AS JournalCode,
+                  d AS EcritureDate, acc AS CompteNum, dr::DECIMAL(18,2) AS Debit, cr::DECIMAL(18,2) AS Credit FROM lines)"""
+
+POST_ORDERS_TO_LEDGER = f"WITH {_POSTED} SELECT * FROM posted"
+
+PNL_POSTED_ORDERS = f"""WITH {_POSTED}
+SELECT Entite, Exercice,
+       sum(CASE WHEN CompteNum LIKE '7%' THEN Credit - Debit ELSE 0 END)::DECIMAL(18,2) AS Produits,
+       sum(CASE WHEN CompteNum LIKE '6%' THEN Debit - Credit ELSE 0 END)::DECIMAL(18,2) AS Charges,
+       (sum(CASE WHEN CompteNum LIKE '7%' THEN Credit - Debit ELSE 0 END)
+        - sum(CASE WHEN CompteNum LIKE '6%' THEN Debit - Credit ELSE 0 END))::DECIMAL(18,2) AS Resultat
+FROM posted WHERE CompteNum LIKE '6%' OR CompteNum LIKE '7%' GROUP BY Entite, Exercice"""
+
+POSTING_BALANCE_CHECK = f"""WITH {_POSTED}
+SELECT Entite, Exercice, count(DISTINCT EcritureNum) AS entries, count(*) AS lines,
+       sum(Debit)::DECIMAL(18,2) AS total_debit, sum(Credit)::DECIMAL(18,2) AS total_credit,
+       (sum(Debit) - sum(Credit))::DECIMAL(18,2) AS ecart_equilibre
+FROM posted GROUP BY Entite, Exercice"""
+
+POSTED_LEDGER_ROUNDTRIP = f"""WITH {_POSTED}
+SELECT EcritureNum, line, JournalCode, EcritureDate, CompteNum, Debit::DECIMAL(20,6) AS Debit, Credit::DECIMAL(20,6) AS Credit
+FROM posted"""
