@@ -87,7 +87,8 @@ def write_reports(reports: DataFrame, out: str) -> dict[str, str]:
     """Write reports as JSON (non-ASCII text kept as is) and as a flat ';'-separated table, lists as text."""
     json_path, flat_path = os.path.join(out, "json"), os.path.join(out, "flat")
     reports.write.mode("overwrite").option("ignoreNullFields", False).json(json_path)
-    (report_rows(reports).write.mode("overwrite").option("sep", ";").option("header", True)
+    written = reports.sparkSession.read.schema(reports.schema).json(json_path)
+    (report_rows(written).write.mode("overwrite").option("sep", ";").option("header", True)
      .option("escape", '"').csv(flat_path))
     return {"json": json_path, "flat": flat_path}
 

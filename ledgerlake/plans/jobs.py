@@ -256,7 +256,8 @@ def labelled_split_lines(raw_lines: DataFrame, delivery_log: DataFrame) -> tuple
     typed = typed_lines(raw_lines, keep_path=False)
     ok = resolved.where(F.col("resolved")).select("delivery_id", "label_mode", "label")
     enriched = ingest.labelled_enrichment(typed, ok)
-    bad = typed.join(ok.select("delivery_id"), "delivery_id", "left_anti").select(
+    keys = raw_lines.select("delivery_id", "line_no").distinct()
+    bad = keys.join(ok.select("delivery_id"), "delivery_id", "left_anti").select(
         "delivery_id", "line_no", F.lit("unresolved_batch_labels").alias("reason")
     )
     return enriched, bad

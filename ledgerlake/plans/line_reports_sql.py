@@ -446,3 +446,21 @@ FROM posted GROUP BY Entite, Exercice"""
 POSTED_LEDGER_ROUNDTRIP = f"""WITH {_POSTED}
 SELECT EcritureNum, line, JournalCode, EcritureDate, CompteNum, Debit::DECIMAL(20,6) AS Debit, Credit::DECIMAL(20,6) AS Credit
 FROM posted"""
+
+
+def _euro(x: str) -> str:
+    a = f"abs({x})"
+    sign = f"CASE WHEN {x} >= 0 THEN '+' ELSE '−' END"
+    body = (f"CASE WHEN {a} >= 1000000 THEN printf('%.2f', round({a} / 1000000, 2)) || ' M€' "
+            f"WHEN {a} >= 1000 THEN replace(format('{{:,.0f}}', round_even({a}, 0)::DOUBLE), ',', ' ') || ' €' "
+            f"ELSE printf('%.2f', {a}) || ' €' END")
+    return f"({sign} || {body})"
+
+
+PNL_CARDS = f"""WITH p AS ({PNL_BY_COMPANY_PERIOD})
+SELECT Entite, Exercice,
+       CASE WHEN nullif(Entite, '') IS NULL AND nullif(Exercice, '') IS NULL THEN 'Global'
+            ELSE concat_ws(' — ', nullif(Entite, ''), 'Exercice ' || nullif(Exercice, '')) END AS heading,
+       {_euro('Produits')} AS produits_text, {_euro('Charges')} AS charges_text, {_euro('Resultat')} AS resultat_text,
+       Resultat >= 0 AS profit
+FROM p"""
