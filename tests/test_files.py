@@ -161,3 +161,68 @@ def test_scan_maps_columns_by_header_name(spark):
         assert getattr(row, n) == (values[header.index(n)] if n in header else None)
     extra = s.select(fl.extra_columns(s).alias("extra")).first().extra
     assert extra == {"Extra1": values[header.index("Extra1")], "Extra2": values[header.index("Extra2")]}
+
+
+def _split_line(line, sep):
+    fields, pos, n = [], 0, len(line)
+    while True:
+        if pos < n and line[pos] == '"':
+            j, buf, closed = pos + 1, [], False
+            while j < n:
+                if line[j] == '"':
+                    if j + 1 < n and line[j + 1] == '"':
+                        buf.append('"')
+                        j += 2
+                        continue
+                    closed = j + 1 == n or line[j + 1] == sep
+                    break
+                buf.append(line[j])
+                j += 1
+            if closed:
+                fields.append("".join(buf))
+                pos = j + 2
+                if j + 1 >= n:
+                    break
+                continue
+        k = line.find(sep, pos)
+        if k < 0:
+            fields.append(line[pos:])
+            break
+        fields.append(line[pos:k])
+        pos = k + 1
+    return fields
+
+
+def python_scan(b):
+    import re
+    enc, sep, status = python_detect(b)
+    if status != "ok":
+        return {}
+    lines = re.split(r"\r\n|\r|\n", _decode(b, enc))
+    header = [_clean(c) for c in lines[0].strip().split(sep)]
+    out = {}
+    for no, line in enumerate(lines[1:], start=2):
+        if not line:
+            continue
+        f = _split_line(line, sep)
+        row = []
+        for c in NORM:
+            v = f[header.index(c)] if c in header and header.index(c) < len(f) else None
+            row.append(v if v != "" else None)
+        out[no] = tuple(row)
+    return out
+
+
+def test_scan_of_delivered_tables_matches_python(spark, small):
+    import duckdb
+    from ledgerlake.plans import file_reports
+
+    got = {(r.delivery_id, r.line_no): tuple(r[2:]) for r in file_reports.scan_file_lines(spark, small).collect()}
+    want = {}
+    for d, c in duckdb.sql(f"SELECT delivery_id, content FROM '{small}/fec_files.parquet'").fetchall():
+        for no, row in python_scan(bytes(c)).items():
+            want[(d, no)] = row
+    assert got == want
+    detected = {r.delivery_id: (r.encoding, r.separator, r.status) for r in file_reports.detect_file_format(spark, small).collect()}
+    contents = duckdb.sql(f"SELECT delivery_id, content FROM '{small}/fec_files.parquet'").fetchall()
+    assert detected == {d: python_detect(bytes(c)) for d, c in contents}
