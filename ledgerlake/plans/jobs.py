@@ -322,13 +322,15 @@ def write_enriched_csv(spark: SparkSession, folder: str) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> str:
     """Semicolon-separated text with a header; fields holding ';', quotes or line breaks are quoted, quotes doubled."""
     (df.write.mode("overwrite").option("sep", ";").option("header", True).option("quote", '"').option("escape", '"')
-     .option("encoding", "UTF-8").option("emptyValue", "").option("nullValue", "").csv(path))
+     .option("encoding", "UTF-8").option("emptyValue", "").option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 
 def read_csv_text(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return (spark.read.schema(schema).option("sep", ";").option("header", True).option("quote", '"')
-            .option("escape", '"').option("multiLine", True).csv(path))
+            .option("escape", '"').option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 # Warehouse of latest deliveries ---------------------------------------------------------------------------

@@ -47,3 +47,30 @@ def test_entry_scores_cover_every_entry(spark, small):
     entries = controls.journal_summary(fec_lines(spark, small)).agg(F.sum("entries")).first()[0]
     with_null = scored.where(F.col("EcritureNum").isNull()).select("delivery_id", "JournalCode").distinct().count()
     assert scored.count() == entries + with_null
+
+
+def test_amount_quantiles_lie_within_the_allowed_ranks(spark, small):
+    import math
+
+    import duckdb
+
+    from ledgerlake.plans import line_reports_sql as s
+
+    con = duckdb.connect()
+    for t in ["fec_lines", "deliveries", "company_registry"]:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{small}/{t}.parquet')")
+    sql = f"""WITH {s._LINES}, {s._LABELS},
+    w AS (SELECT delivery_id, substr(coalesce({s._t('CompteNum')}, ''), 1, 1) AS r,
+                 {s._amt('Debit')} - {s._amt('Credit')} AS a FROM distinct_lines)
+    SELECT co.activite_principale, cp.Exercice, list(a ORDER BY a) FROM w JOIN cp_labels cp USING (delivery_id)
+    JOIN company co USING (delivery_id) WHERE r = '6' AND co.activite_principale IS NOT NULL GROUP BY 1, 2"""
+    exact = {(a, e): v for a, e, v in con.execute(sql).fetchall()}
+    got = {(r.activite_principale, r.Exercice): r for r in line_reports.amount_quantiles_by_sector(spark, small).collect()}
+    assert set(got) == set(exact)
+    for key, values in exact.items():
+        n = len(values)
+        assert got[key].lines == n
+        for q, v in ((0.5, got[key].p50), (0.9, got[key].p90)):
+            lo = min(max(math.floor((q - 0.01) * n), 1), n)
+            hi = min(max(math.ceil((q + 0.01) * n), 1), n)
+            assert round(values[lo - 1], 2) <= v <= round(values[hi - 1], 2)
