@@ -21,12 +21,13 @@ from ledgerlake.sources import files as fl
 
 def typed_file_lines(scanned: DataFrame) -> DataFrame:
     """delivery_id, line_no and the 18 norm columns typed; a column absent from the header stays null."""
-    h = F.col("header_columns")
-    cols = [
-        F.when(F.array_contains(h, n), typed_column(n, fl.field_of(n))).otherwise(null_typed_column(n)).alias(n)
-        for n in NORM_COLUMNS
-    ]
-    return scanned.select("delivery_id", "line_no", *cols)
+    present = {n: F.col(f"_present_{n}") for n in NORM_COLUMNS}
+    raw = scanned.select(
+        "delivery_id", "line_no", *[fl.field_of(n) for n in NORM_COLUMNS],
+        *[(F.col(f"_at_{n}") > 0).alias(f"_present_{n}") for n in NORM_COLUMNS],
+    )
+    cols = [F.when(present[n], typed_column(n)).otherwise(null_typed_column(n)).alias(n) for n in NORM_COLUMNS]
+    return raw.select("delivery_id", "line_no", *cols)
 
 
 def loadable_files(detected: DataFrame) -> DataFrame:

@@ -320,14 +320,18 @@ def scan_detected(detected: DataFrame) -> DataFrame:
     # the generator rather than in a filter, so the optimizer cannot copy the
     # detection expressions into a pushed-down predicate.
     text = F.when(F.col("status") == "ok", F.split(decoded_text("content", "encoding"), "\r\n|\r|\n", -1))
+    # Position of every norm column in the file's header, found once per file.
+    positions = [F.array_position(F.col("header_columns"), F.lit(n)).cast("int").alias(_position_column(n))
+                 for n in NORM_COLUMNS]
     exploded = detected.select(
-        "delivery_id", "path", "encoding", "separator", "header_columns",
+        "delivery_id", "path", "encoding", "separator", "header_columns", *positions,
         F.posexplode(text).alias("pos", "line"),
     ).where((F.col("pos") >= 1) & (F.col("line") != ""))
     fields = split_fields(F.col("line"), F.col("separator"))
     return exploded.select(
         "delivery_id", "path", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        "encoding", "separator", "header_columns", fields.alias("fields"),
+        "encoding", "separator", "header_columns", *[_position_column(n) for n in NORM_COLUMNS],
+        fields.alias("fields"),
     )
 
 
@@ -342,9 +346,13 @@ def scan_with_manifest(files: DataFrame, manifest: DataFrame) -> DataFrame:
     return scan_detected(files.select("delivery_id", "path", "content").join(m, "delivery_id"))
 
 
+def _position_column(name: str) -> str:
+    return f"_at_{name}"
+
+
 def field_of(name: str) -> Column:
-    """Value of norm column ``name``: the field at the position of that header name, null if absent."""
-    idx = F.array_position(F.col("header_columns"), F.lit(name)).cast("int")
+    """Value of norm column ``name``: the field at the position of that header name, null if absent or empty."""
+    idx = F.col(_position_column(name))
     return F.when(idx > 0, F.nullif(F.try_element_at(F.col("fields"), idx), F.lit(""))).alias(name)
 
 
