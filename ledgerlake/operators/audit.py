@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import parse_amount, parse_date, trim_ws
+from ledgerlake.operators.joins import join_small
 from ledgerlake.operators.lines import distinct_lines
 
 
@@ -41,7 +42,7 @@ def monetary_unit_sample(lines: DataFrame, labels: DataFrame, sample_size: int =
     groups = per_delivery.join(lab, "delivery_id", "left").groupBy("Entite", "Exercice").agg(F.sum("t").alias("total"))
     interval = groups.select("Entite", "Exercice", (F.col("total") / F.lit(sample_size)).alias("interval"))
     per_line = lab.join(interval, ["Entite", "Exercice"], "left")
-    j = d.join(per_line, "delivery_id", "left")
+    j = join_small(d, per_line, "delivery_id", "left")
     prob = F.when(F.col("interval") > 0, F.least(F.lit(1.0), F.abs("amount").cast("double") / F.col("interval").cast("double"))).otherwise(F.lit(0.0))
     picked = j.select("*", prob.alias("selection_probability"), _uniform(seed, "delivery_id", "line_no").alias("u"))
     return picked.where((F.col("selection_probability") > 0) & (F.col("u") < F.col("selection_probability"))).select(
@@ -63,7 +64,7 @@ def score_entries(lines: DataFrame, labels: DataFrame, sectors: DataFrame) -> Da
         F.max(parse_date("ValidDate")).alias("valid_date"),
     )
     tags = labels.select("delivery_id", "Exercice").join(sectors.select("delivery_id", "siren", "activite_principale"), "delivery_id", "left")
-    e = e.join(tags, "delivery_id", "left")
+    e = join_small(e, tags, "delivery_id", "left")
     size = F.log10(F.greatest(F.col("debit"), F.col("credit")).cast("double") + 1.0)
     e = e.select("*", size.alias("log_amount"))
     company = e.groupBy("siren").agg(F.avg("log_amount").alias("c_mean"), F.stddev_pop("log_amount").alias("c_sd"))

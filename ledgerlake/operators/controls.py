@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import is_blank, is_readable_amount, parse_amount, parse_date, trim_ws
 from ledgerlake.operators.enrich import account_text, racine
+from ledgerlake.operators.joins import join_small
 from ledgerlake.operators.lines import distinct_lines
 from ledgerlake.schema import AMOUNT_COLUMNS, DATE_COLUMNS, HIGH_VOLUME_ROWS, MONEY_TYPE, NORM_COLUMNS, VERY_HIGH_VOLUME_ROWS
 
@@ -141,7 +142,7 @@ def period_bounds(period_labels: DataFrame) -> DataFrame:
 
 def entries_outside_period(lines: DataFrame, period_labels: DataFrame) -> DataFrame:
     d = distinct_lines(lines, ["EcritureDate"]).select("delivery_id", "line_no", parse_date("EcritureDate").alias("EcritureDate"))
-    j = d.where(F.col("EcritureDate").isNotNull()).join(period_bounds(period_labels), "delivery_id")
+    j = join_small(d.where(F.col("EcritureDate").isNotNull()), period_bounds(period_labels), "delivery_id")
     return j.where((F.col("EcritureDate") < F.col("period_start")) | (F.col("EcritureDate") > F.col("period_end"))).select(
         "delivery_id", "line_no", "EcritureDate", "period_start", "period_end"
     )

@@ -14,6 +14,7 @@ from ledgerlake.functions.names import file_name
 from ledgerlake.functions.text import trim_ws
 from ledgerlake.operators.controls import money
 from ledgerlake.operators.enrich import enrich
+from ledgerlake.operators.joins import join_small
 from ledgerlake.operators.lines import null_typed_column, typed_column
 from ledgerlake.schema import CRITICAL_COLUMNS, ENRICH_STEPS, NORM_COLUMNS, STEP_DESCRIPTIONS
 from ledgerlake.sources import files as fl
@@ -42,7 +43,7 @@ def labelled_enrichment(typed: DataFrame, labels: DataFrame | None) -> DataFrame
     """Enrich typed lines; ``labels`` (delivery_id, label_mode, label) fills Exercice or Entite."""
     if labels is None:
         return enrich(typed)
-    j = typed.join(labels.select("delivery_id", "label_mode", "label"), "delivery_id")
+    j = join_small(typed, labels.select("delivery_id", "label_mode", "label"), "delivery_id")
     mode = F.col("label_mode")
     out = enrich(
         j,

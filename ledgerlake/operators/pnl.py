@@ -16,6 +16,7 @@ from ledgerlake.functions.display import card_heading, euro_text
 from ledgerlake.functions.text import parse_amount, parse_date, trim_ws
 from ledgerlake.operators.controls import money
 from ledgerlake.operators.enrich import account_columns, account_text, calendar_columns, racine
+from ledgerlake.operators.joins import join_small
 from ledgerlake.operators.lines import distinct_lines
 
 PNL_COLUMNS = ["Produits", "Charges", "Resultat"]
@@ -179,7 +180,7 @@ def amount_quantiles_by_sector(lines: DataFrame, labels: DataFrame, sectors: Dat
     tags = labels.select("delivery_id", "Exercice").join(
         sectors.select("delivery_id", "activite_principale"), "delivery_id"
     ).where(F.col("activite_principale").isNotNull())
-    j = d.join(tags, "delivery_id")
+    j = join_small(d, tags, "delivery_id")
     amount = F.col("Debit") - F.col("Credit")
     g = j.groupBy("activite_principale", "Exercice").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),

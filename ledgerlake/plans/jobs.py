@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from ledgerlake.functions.names import file_name, file_stem
 from ledgerlake.operators import ingest, labels
+from ledgerlake.operators.joins import join_small
 from ledgerlake.operators.controls import money
 from ledgerlake.operators.enrich import enrich
 from ledgerlake.operators.lines import typed_lines
@@ -141,7 +142,7 @@ def run_delivered_files_job(files: DataFrame, delivery_log: DataFrame, out: str)
     spark = files.sparkSession
     manifest, accepted, quarantine = delivered_file_plan(files, delivery_log)
     lines = enriched_file_lines(files, accepted, with_labels=True)
-    lines = lines.join(accepted.select("delivery_id", "label"), "delivery_id")
+    lines = join_small(lines, accepted.select("delivery_id", "label"), "delivery_id")
     paths = {"lines": _write_parquet(lines, os.path.join(out, "lines"), ["label"])}
     paths["quarantine"] = _write_parquet(quarantine, os.path.join(out, "quarantine"))
     written = spark.read.parquet(paths["lines"])
@@ -199,7 +200,7 @@ def run_company_period_job(files: DataFrame, delivery_log: DataFrame, registry:
     scanned = fl.scan_with_manifest(files, accepted)
     typed = ingest.typed_file_lines(scanned)
     cp = labels.company_period_labels(delivery_log, registry)
-    j = typed.join(cp, "delivery_id", "left")
+    j = join_small(typed, cp, "delivery_id", "left")
     lines = enrich(j, entite=F.col("Entite"), exercice=F.col("Exercice"))
     paths = {"lines": _write_parquet(lines, os.path.join(out, "lines"))}
     paths["quarantine"] = _write_parquet(quarantine, os.path.join(out, "quarantine"))

@@ -342,8 +342,10 @@ def scan_lines(files: DataFrame) -> DataFrame:
 
 def scan_with_manifest(files: DataFrame, manifest: DataFrame) -> DataFrame:
     """Body lines of the files listed in ``manifest`` (delivery_id, encoding, separator, header_columns, status)."""
+    from ledgerlake.operators.joins import join_small
+
     m = manifest.select("delivery_id", "encoding", "separator", "header_columns", "status")
-    return scan_detected(files.select("delivery_id", "path", "content").join(m, "delivery_id"))
+    return scan_detected(join_small(files.select("delivery_id", "path", "content"), m, "delivery_id"))
 
 
 def _position_column(name: str) -> str:
