@@ -53,3 +53,21 @@ def test_delivered_files_job_quarantines_and_reports(spark, small, scratch):
     assert accepted.join(quarantine, "delivery_id").count() == 0
     assert reports.select("delivery_id").distinct().count() == accepted.count()
     assert lines.select("delivery_id", "line_no").distinct().count() == lines.count()
+
+
+def test_join_small_broadcasts_only_under_the_bound(spark):
+    from ledgerlake.operators.joins import join_small
+
+    lines = spark.range(1000).selectExpr("id % 10 AS delivery_id", "id AS line_no")
+    table = spark.range(10).selectExpr("id AS delivery_id", "concat('L', id) AS label")
+    import contextlib
+    import io
+
+    small = join_small(lines, table, "delivery_id", max_rows=100)
+    big = join_small(lines, table, "delivery_id", max_rows=5)
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        small.explain(True)
+    assert "broadcast" in plan.getvalue().lower()
+    assert sorted(small.collect()) == sorted(big.collect())
+    assert small.count() == 1000
