@@ -71,3 +71,21 @@ def test_join_small_broadcasts_only_under_the_bound(spark):
     assert "broadcast" in plan.getvalue().lower()
     assert sorted(small.collect()) == sorted(big.collect())
     assert small.count() == 1000
+
+
+def test_reports_keep_non_ascii_text_in_json(spark, scratch):
+    from ledgerlake.plans.file_reports import write_reports
+
+    reports = spark.createDataFrame(
+        [(1, "Créances.txt", "p/Créances.txt", "abc", "utf-8", "';'", 3, ["JournalCode", "Débit"], ["Idevise"],
+          None, None, None)],
+        "delivery_id long, fichier_source string, fichier_chemin string, fichier_sha256 string, encodage_detecte string, "
+        "separateur_detecte string, nb_lignes long, colonnes_presentes array<string>, colonnes_manquantes array<string>, "
+        "total_debit decimal(18,2), total_credit decimal(18,2), ecart_equilibre decimal(18,2)")
+    paths = write_reports(reports, scratch)
+    text = "".join(open(os.path.join(paths["json"], f), encoding="utf-8").read()
+                   for f in os.listdir(paths["json"]) if f.endswith(".json"))
+    assert "Créances.txt" in text and "\\u00e9" not in text
+    flat = "".join(open(os.path.join(paths["flat"], f), encoding="utf-8").read()
+                   for f in os.listdir(paths["flat"]) if f.endswith(".csv"))
+    assert "Débit" in flat
