@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from ledgerlake.functions.names import file_name, file_stem
 from ledgerlake.operators import ingest, labels
 from ledgerlake.operators.joins import join_small
+from ledgerlake.operators.pnl import pnl_of_enriched
 from ledgerlake.operators.controls import money
 from ledgerlake.operators.enrich import enrich
 from ledgerlake.operators.lines import typed_lines
@@ -222,13 +223,8 @@ def company_period_results(spark: SparkSession, folder: str) -> DataFrame:
     files = delivered_files(spark, folder, ["delivery_id", "path", "length", "content"])
     out = run_folder(spark, "company_period_results")
     paths = run_company_period_job(files, deliveries(spark, folder), company_registry(spark, folder), out)
-    lines = spark.read.parquet(paths["lines"]).where(F.col("Racine").isin("6", "7"))
-    g = lines.groupBy("Entite", "Exercice").agg(
-        F.sum(F.when(F.col("Racine") == "7", F.col("Credit") - F.col("Debit")).otherwise(0)).alias("p"),
-        F.sum(F.when(F.col("Racine") == "6", F.col("Debit") - F.col("Credit")).otherwise(0)).alias("c"),
-    )
-    p, c = money(F.col("p")), money(F.col("c"))
-    return g.select("Entite", "Exercice", p.alias("Produits"), c.alias("Charges"), money(p - c).alias("Resultat"))
+    lines = spark.read.parquet(paths["lines"]).select("Entite", "Exercice", "Racine", "Debit", "Credit")
+    return pnl_of_enriched(lines)
 
 
 def provenance_manifest(spark: SparkSession, folder: str) -> DataFrame:
