@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.names import file_name, file_stem, is_siren, period_label, siren_from_stem, year_label
+from ledgerlake.functions.names import file_stem, is_siren, period_label, siren_from_stem, year_label
 from ledgerlake.functions.text import trim_ws
 
 

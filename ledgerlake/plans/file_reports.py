@@ -12,7 +12,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.names import file_name
 from ledgerlake.operators import ingest
 from ledgerlake.operators.controls import volume_label
 from ledgerlake.plans.workspace import run_folder
@@ -124,5 +123,5 @@ def report_table(spark: SparkSession, folder: str) -> DataFrame:
 __all__ = [
     "detect_file_format", "encoding_validity", "file_header_check", "rejected_files", "formats_seen",
     "scan_file_lines", "stack_mixed_headers", "ragged_lines", "file_digests", "identical_files",
-    "diagnostic_reports", "report_table", "report_rows", "write_reports", "file_name",
+    "diagnostic_reports", "report_table", "report_rows", "write_reports",
 ]

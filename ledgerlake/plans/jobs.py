@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -392,5 +392,5 @@ __all__ = [
     "ingest_delivered_files", "ingest_each_file", "company_period_results", "provenance_manifest",
     "transformation_log", "ingest_split_lines", "write_enriched_parquet", "write_enriched_csv",
     "warehouse_latest_delivery_merge", "run_delivered_files_job", "run_each_file_job", "run_company_period_job",
-    "run_split_lines_job", "merge_latest_deliveries", "Window",
+    "run_split_lines_job", "merge_latest_deliveries",
 ]

@@ -8,7 +8,6 @@ points a scheduler or a notebook calls.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import parse_amount, parse_date, trim_ws
 from ledgerlake.operators import controls, labels, pnl, profile
@@ -233,7 +232,6 @@ def top_accounts_by_lines(spark: SparkSession, folder: str) -> DataFrame:
     return profile.top_accounts_by_lines(_lines(spark, folder))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F", "annotations"}]
 
 
 # Ordered output parts, audit sampling and scoring --------------------------------------
@@ -267,4 +265,51 @@ def unusual_entry_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return score_entries(_lines(spark, folder), _labels(spark, folder), _sectors(spark, folder))
 
 
-__all__ = __all__ + ["row_tranches", "sheet_assignment", "audit_sample", "unusual_entry_scoring"]
+__all__ = [
+    "trim_text",
+    "parse_amounts",
+    "parse_dates",
+    "typed_lines",
+    "enrich_accounts",
+    "enrich_calendar",
+    "enrich_balances",
+    "enrich_ledger",
+    "control_totals_by_delivery",
+    "batch_control_totals",
+    "volume_class",
+    "unbalanced_entries",
+    "entries_outside_period",
+    "duplicate_lines",
+    "feed_repeats",
+    "journal_summary",
+    "conversion_losses",
+    "unknown_accounts",
+    "distinct_periods",
+    "labelled_stack_summary",
+    "missing_inputs",
+    "batch_label_check",
+    "period_label_from_name",
+    "siren_from_name",
+    "year_label_from_name",
+    "resolve_batch_labels",
+    "company_name_lookup",
+    "company_period_labels",
+    "output_base_name",
+    "pnl_by_company_period",
+    "pnl_by_period",
+    "pnl_by_company",
+    "pnl_global",
+    "pnl_cards",
+    "trial_balance",
+    "monthly_class_balance",
+    "sector_benchmark",
+    "company_ratio_outliers",
+    "amount_quantiles_by_sector",
+    "column_width_profile",
+    "approx_distinct_accounts",
+    "top_accounts_by_lines",
+    "row_tranches",
+    "sheet_assignment",
+    "audit_sample",
+    "unusual_entry_scoring",
+]

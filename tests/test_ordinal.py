@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from ledgerlake.operators.ordinal import row_numbers, sheet_names, tranches
 
 
