@@ -153,7 +153,9 @@ def run_delivered_files_job(files: DataFrame, delivery_log: DataFrame, out: str)
     steps = transformation_steps(with_explicit.select("delivery_id", "batch_id", "label_mode",
                                                       F.when(F.col("explicit"), F.col("label")).alias("label")))
     paths["transformations"] = _write_json(steps, os.path.join(out, "transformations"))
-    reports = ingest.reports_from(accepted.drop("batch_id", "label_mode", "label"), _report_inputs(written))
+    # Each file's report carries the steps applied to its batch.
+    per_file = accepted.join(steps, "batch_id", "left").drop("batch_id", "label_mode", "label")
+    reports = ingest.reports_from(per_file, _report_inputs(written), steps=F.col("steps"))
     paths["reports"] = _write_json(reports, os.path.join(out, "reports"))
     return paths
 
