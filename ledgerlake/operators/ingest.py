@@ -39,8 +39,11 @@ def loadable_files(detected: DataFrame) -> DataFrame:
     )
 
 
-def labelled_enrichment(typed: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """Enrich typed lines; ``labels`` (delivery_id, label_mode, label) fills Exercice or Entite."""
+def labelled_enrichment(typed: DataFrame, labels: DataFrame | None, keep_label: bool = False) -> DataFrame:
+    """Enrich typed lines; ``labels`` (delivery_id, label_mode, label) fills Exercice or Entite.
+
+    With ``keep_label`` the stacking label stays as a last column (for partitioned writes).
+    """
     if labels is None:
         return enrich(typed)
     j = join_small(typed, labels.select("delivery_id", "label_mode", "label"), "delivery_id")
@@ -50,7 +53,8 @@ def labelled_enrichment(typed: DataFrame, labels: DataFrame | None) -> DataFrame
         entite=F.when(mode == "entite", F.col("label")),
         exercice=F.when(mode == "exercice", F.col("label")),
     )
-    return out.drop("label_mode", "label")
+    out = out.drop("label_mode")
+    return out if keep_label else out.drop("label")
 
 
 def step_log(names: Column) -> Column:

@@ -91,10 +91,11 @@ def delivered_file_plan(files: DataFrame, delivery_log: DataFrame, use_batch_lab
 
 
 def enriched_file_lines(files: DataFrame, accepted: DataFrame, with_labels: bool) -> DataFrame:
+    """Typed and enriched lines of the accepted files; with labels, the stacking label is kept last."""
     scanned = fl.scan_with_manifest(files, accepted)
     typed = ingest.typed_file_lines(scanned)
     lab = accepted.select("delivery_id", "label_mode", "label") if with_labels else None
-    return ingest.labelled_enrichment(typed, lab)
+    return ingest.labelled_enrichment(typed, lab, keep_label=with_labels)
 
 
 def provenance(accepted: DataFrame, line_counts: DataFrame, delivery_log: DataFrame) -> DataFrame:
@@ -143,7 +144,6 @@ def run_delivered_files_job(files: DataFrame, delivery_log: DataFrame, out: str)
     spark = files.sparkSession
     manifest, accepted, quarantine = delivered_file_plan(files, delivery_log)
     lines = enriched_file_lines(files, accepted, with_labels=True)
-    lines = join_small(lines, accepted.select("delivery_id", "label"), "delivery_id")
     paths = {"lines": _write_parquet(lines, os.path.join(out, "lines"), ["label"])}
     paths["quarantine"] = _write_parquet(quarantine, os.path.join(out, "quarantine"))
     written = spark.read.parquet(paths["lines"])
