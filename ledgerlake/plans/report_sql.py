@@ -1,9 +1,11 @@
-"""Independent DuckDB SQL for the line reports, used to cross-check the Spark jobs.
-
-Each constant computes the same result as the function of the same name in
-``line_reports`` over the delivery tables registered as views
-(``fec_lines``, ``deliveries``, ``company_registry``, ``fec_files``).  The SQL is
-written from the report definitions, not from the Spark code.
+"""Independent DuckDB SQL for the reports, used to cross-check the Spark jobs.
+
+Each constant computes the same result as the report function of the same
+name (in ``line_reports``, ``file_reports``, ``jobs``, ``posting_reports`` or
+``stream_reports``) over the tables registered as views under their names
+(``fec_lines``, ``deliveries``, ``company_registry``, ``fec_files``, ``orders``,
+``customer``, ``nation``, ``region``).  The SQL is written from the report
+definitions, not from the Spark code.
 """
 
 from __future__ import annotations

@@ -54,7 +54,7 @@ def test_amount_quantiles_lie_within_the_allowed_ranks(spark, small):
 
     import duckdb
 
-    from ledgerlake.plans import line_reports_sql as s
+    from ledgerlake.plans import report_sql as s
 
     con = duckdb.connect()
     for t in ["fec_lines", "deliveries", "company_registry"]:
