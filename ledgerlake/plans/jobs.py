@@ -31,12 +31,24 @@ from ledgerlake.schema import ENRICH_STEPS
 from ledgerlake.sources import files as fl
 from ledgerlake.sources.tables import company_registry, deliveries, delivered_files, fec_lines
 
-ENRICHED_COLUMNS = [
-    "delivery_id", "line_no", "Entite", "Exercice", "Racine", "ClasseLib", "Sous_Racine", "Racine_3", "Annee",
-    "Trimestre", "Mois", "JournalCode", "JournalLib", "EcritureNum", "EcritureDate", "CompteNum", "CompteLib",
-    "CompAuxNum", "CompAuxLib", "PieceRef", "PieceDate", "EcritureLib", "Debit", "Credit", "Solde", "Montant",
-    "Sens", "EcritureLet", "DateLet", "ValidDate", "Montantdevise", "Idevise",
-]
+def _field(name: str, kind: str) -> T.StructField:
+    types = {"bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(), "date": T.DateType(),
+             "amount": T.DecimalType(20, 6), "money": T.DecimalType(18, 2)}
+    return T.StructField(name, types[kind], True)
+
+
+# Columns and types of an enriched, labelled ledger line.
+ENRICHED_SCHEMA = T.StructType([_field(n, k) for n, k in [
+    ("delivery_id", "bigint"), ("line_no", "bigint"), ("Entite", "string"), ("Exercice", "string"),
+    ("Racine", "string"), ("ClasseLib", "string"), ("Sous_Racine", "string"), ("Racine_3", "string"),
+    ("Annee", "int"), ("Trimestre", "string"), ("Mois", "string"), ("JournalCode", "string"),
+    ("JournalLib", "string"), ("EcritureNum", "string"), ("EcritureDate", "date"), ("CompteNum", "string"),
+    ("CompteLib", "string"), ("CompAuxNum", "string"), ("CompAuxLib", "string"), ("PieceRef", "string"),
+    ("PieceDate", "date"), ("EcritureLib", "string"), ("Debit", "amount"), ("Credit", "amount"),
+    ("Solde", "money"), ("Montant", "money"), ("Sens", "string"), ("EcritureLet", "string"),
+    ("DateLet", "date"), ("ValidDate", "date"), ("Montantdevise", "amount"), ("Idevise", "string"),
+]])
+ENRICHED_COLUMNS = ENRICHED_SCHEMA.fieldNames()
 
 
 def _write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
@@ -52,14 +64,15 @@ def _write_json(df: DataFrame, path: str) -> str:
     return path
 
 
-def read_back(spark: SparkSession, path: str, schema: T.StructType, columns: list[str]) -> DataFrame:
-    """Read a written Parquet table with its own schema (partition values stay text) in ``columns`` order."""
-    return spark.read.schema(schema).parquet(path).select(*columns)
-
+def read_back(spark: SparkSession, path: str, partition_columns: list[str] | None = None) -> DataFrame:
+    """Read a written enriched-lines table with its declared schema, in the enriched column order.
 
-def _with_label_schema(schema: T.StructType, extra: list[str]) -> T.StructType:
-    fields = list(schema.fields) + [T.StructField(n, T.StringType(), True) for n in extra]
-    return T.StructType(fields)
+    Partition columns are read as text, so a label such as '06/2025' comes back
+    unchanged; an empty table reads back as an empty DataFrame.
+    """
+    extra = [c for c in (partition_columns or []) if c not in ENRICHED_COLUMNS]
+    schema = T.StructType(list(ENRICHED_SCHEMA.fields) + [T.StructField(c, T.StringType(), True) for c in extra])
+    return spark.read.schema(schema).parquet(path)
 
 
 # Delivered files ---------------------------------------------------------------------------------
@@ -146,7 +159,7 @@ def run_delivered_files_job(files: DataFrame, delivery_log: DataFrame, out: str)
     lines = enriched_file_lines(files, accepted, with_labels=True)
     paths = {"lines": _write_parquet(lines, os.path.join(out, "lines"), ["label"])}
     paths["quarantine"] = _write_parquet(quarantine, os.path.join(out, "quarantine"))
-    written = spark.read.parquet(paths["lines"])
+    written = read_back(spark, paths["lines"], ["label"])
     counts = written.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("lines"))
     paths["provenance"] = _write_json(provenance(accepted, counts, delivery_log), os.path.join(out, "provenance"))
     with_explicit = accepted.join(explicit_labels(delivery_log), "delivery_id", "left")
@@ -165,15 +178,7 @@ def ingest_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     files = delivered_files(spark, folder, ["delivery_id", "path", "length", "content"])
     out = run_folder(spark, "ingest_delivered_files")
     paths = run_delivered_files_job(files, deliveries(spark, folder), out)
-    schema = _lines_schema(spark, paths["lines"])
-    return read_back(spark, paths["lines"], schema, ENRICHED_COLUMNS)
-
-
-def _lines_schema(spark: SparkSession, path: str) -> T.StructType:
-    """Schema of a written lines table: the file schema, partition columns read as text."""
-    base = spark.read.parquet(path)
-    return T.StructType([f if f.name not in ("label", "Exercice", "output_name") else T.StructField(f.name, T.StringType(), True)
-                         for f in base.schema.fields])
+    return read_back(spark, paths["lines"], ["label"]).select(*ENRICHED_COLUMNS)
 
 
 def run_each_file_job(files: DataFrame, delivery_log: DataFrame, out: str) -> dict[str, str]:
@@ -184,7 +189,7 @@ def run_each_file_job(files: DataFrame, delivery_log: DataFrame, out: str) -> di
     named = lines.join(accepted.select("delivery_id", file_stem("path").alias("output_name")), "delivery_id")
     paths = {"lines": _write_parquet(named, os.path.join(out, "lines"), ["output_name"])}
     paths["quarantine"] = _write_parquet(quarantine, os.path.join(out, "quarantine"))
-    written = spark.read.parquet(paths["lines"])
+    written = read_back(spark, paths["lines"], ["output_name"])
     reports = ingest.reports_from(accepted.drop("batch_id", "label_mode", "label"), _report_inputs(written))
     paths["reports"] = _write_json(reports, os.path.join(out, "reports"))
     return paths
@@ -194,7 +199,7 @@ def ingest_each_file(spark: SparkSession, folder: str) -> DataFrame:
     files = delivered_files(spark, folder, ["delivery_id", "path", "length", "content"])
     out = run_folder(spark, "ingest_each_file")
     paths = run_each_file_job(files, deliveries(spark, folder), out)
-    return read_back(spark, paths["lines"], _lines_schema(spark, paths["lines"]), ENRICHED_COLUMNS)
+    return read_back(spark, paths["lines"], ["output_name"]).select(*ENRICHED_COLUMNS)
 
 
 def run_company_period_job(files: DataFrame, delivery_log: DataFrame, registry: DataFrame, out: str) -> dict[str, str]:
@@ -207,7 +212,7 @@ def run_company_period_job(files: DataFrame, delivery_log: DataFrame, registry:
     lines = enrich(j, entite=F.col("Entite"), exercice=F.col("Exercice"))
     paths = {"lines": _write_parquet(lines, os.path.join(out, "lines"))}
     paths["quarantine"] = _write_parquet(quarantine, os.path.join(out, "quarantine"))
-    written = files.sparkSession.read.parquet(paths["lines"])
+    written = read_back(files.sparkSession, paths["lines"])
     counts = written.groupBy("delivery_id").agg(F.count(F.lit(1)).cast("bigint").alias("lignes"))
     sources = accepted.select("delivery_id", file_name("path").alias("nom"), "sha256").join(
         cp, "delivery_id", "left").join(counts, "delivery_id", "left")
@@ -225,7 +230,7 @@ def company_period_results(spark: SparkSession, folder: str) -> DataFrame:
     files = delivered_files(spark, folder, ["delivery_id", "path", "length", "content"])
     out = run_folder(spark, "company_period_results")
     paths = run_company_period_job(files, deliveries(spark, folder), company_registry(spark, folder), out)
-    lines = spark.read.parquet(paths["lines"]).select("Entite", "Exercice", "Racine", "Debit", "Credit")
+    lines = read_back(spark, paths["lines"]).select("Entite", "Exercice", "Racine", "Debit", "Credit")
     return pnl_of_enriched(lines)
 
 
@@ -271,7 +276,7 @@ def run_split_lines_job(raw_lines: DataFrame, delivery_log: DataFrame, out: str)
     enriched, bad = labelled_split_lines(raw_lines, delivery_log)
     paths = {"lines": _write_parquet(enriched.select("*", label_column().alias("label")), os.path.join(out, "lines"), ["label"])}
     paths["quarantine"] = _write_parquet(bad, os.path.join(out, "quarantine"))
-    written = raw_lines.sparkSession.read.parquet(paths["lines"])
+    written = read_back(raw_lines.sparkSession, paths["lines"], ["label"])
     paths["control_totals"] = _write_parquet(written_control_totals(written), os.path.join(out, "control_totals"))
     return paths
 
@@ -297,7 +302,7 @@ def ingest_split_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Type, enrich and label split lines; written partitioned by label and read back."""
     out = run_folder(spark, "ingest_split_lines")
     paths = run_split_lines_job(fec_lines(spark, folder), deliveries(spark, folder), out)
-    return read_back(spark, paths["lines"], _lines_schema(spark, paths["lines"]), ENRICHED_COLUMNS)
+    return read_back(spark, paths["lines"], ["label"]).select(*ENRICHED_COLUMNS)
 
 
 def write_enriched_parquet(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,7 +311,7 @@ def write_enriched_parquet(spark: SparkSession, folder: str) -> DataFrame:
     path = os.path.join(run_folder(spark, "write_enriched_parquet"), "ledger")
     _write_parquet(enriched, path, ["Exercice"])
     _write_parquet(enriched, path, ["Exercice"])
-    return read_back(spark, path, _lines_schema(spark, path), ENRICHED_COLUMNS)
+    return read_back(spark, path).select(*ENRICHED_COLUMNS)
 
 
 def write_enriched_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,6 +342,17 @@ def read_csv_text(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 PATH_BUCKETS = 64
 
 
+def _warehouse_schema() -> T.StructType:
+    extra = [T.StructField("path", T.StringType(), True), T.StructField("uploaded_at", T.TimestampType(), True),
+             T.StructField("path_bucket", T.IntegerType(), True)]
+    return T.StructType(list(ENRICHED_SCHEMA.fields) + extra)
+
+
+def read_warehouse(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The warehouse table: enriched lines plus path, uploaded_at and path_bucket."""
+    return spark.read.schema(_warehouse_schema()).parquet(warehouse)
+
+
 def merge_latest_deliveries(spark: SparkSession, warehouse: str, candidates: DataFrame, new_lines: DataFrame, staging: str) -> None:
     """Upsert by path: each path keeps only the lines of its latest delivery.
 
@@ -347,15 +363,14 @@ def merge_latest_deliveries(spark: SparkSession, warehouse: str, candidates: Dat
     path is the greatest (uploaded_at, delivery_id) over the table and the
     candidates, so the result does not depend on the order of application.
     """
+    columns = _warehouse_schema().fieldNames()
     bucket = F.pmod(F.xxhash64("path"), F.lit(PATH_BUCKETS)).cast("int")
     cand = candidates.select("delivery_id", "path", "uploaded_at").distinct()
-    new = new_lines.join(cand, "delivery_id").select("*", bucket.alias("path_bucket"))
-    exists = _table_exists(spark, warehouse)
-    if exists:
-        current = spark.read.parquet(warehouse)
+    new = new_lines.select(*ENRICHED_COLUMNS).join(cand, "delivery_id").select("*", bucket.alias("path_bucket")).select(*columns)
+    if _table_exists(spark, warehouse):
         touched = cand.select(bucket.alias("path_bucket")).distinct()
-        old = current.join(touched, "path_bucket", "left_semi")
-        pool = old.unionByName(new.select(*old.columns))
+        old = read_warehouse(spark, warehouse).join(touched, "path_bucket", "left_semi").select(*columns)
+        pool = old.unionByName(new)
     else:
         pool = new
     keys = pool.select("path", "delivery_id", "uploaded_at").distinct()
@@ -363,14 +378,15 @@ def merge_latest_deliveries(spark: SparkSession, warehouse: str, candidates: Dat
         "path", F.col("w.delivery_id").alias("delivery_id")
     )
     merged = pool.join(winners, ["path", "delivery_id"], "left_semi").dropDuplicates(["delivery_id", "line_no"])
-    _write_parquet(merged, staging, ["path_bucket"])
-    staged = spark.read.parquet(staging)
-    _write_parquet(staged.select(*merged.columns), warehouse, ["path_bucket"])
+    _write_parquet(merged.select(*columns), staging, ["path_bucket"])
+    staged = spark.read.schema(_warehouse_schema()).parquet(staging)
+    _write_parquet(staged.select(*columns), warehouse, ["path_bucket"])
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was already written at ``path``."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.schema(_warehouse_schema()).parquet(path).limit(1).collect()
         return True
     except Exception:
         return False
@@ -387,7 +403,7 @@ def warehouse_latest_delivery_merge(spark: SparkSession, folder: str) -> DataFra
     warehouse = os.path.join(root, "warehouse")
     for i in range(2):
         merge_latest_deliveries(spark, warehouse, candidates, enriched, os.path.join(root, f"staging-{i}"))
-    return spark.read.parquet(warehouse).select(*ENRICHED_COLUMNS)
+    return read_warehouse(spark, warehouse).select(*ENRICHED_COLUMNS)
 
 
 __all__ = [

@@ -17,12 +17,28 @@ def test_split_lines_rerun_gives_the_same_table(spark, small, scratch):
 
 
 def test_partition_values_read_back_unchanged(spark, scratch):
-    df = spark.createDataFrame([(1, "06/2025", "a"), (2, None, "b"), (3, "2024", "c")], "id long, Exercice string, v string")
+    from ledgerlake.operators.enrich import enrich
+
+    typed = spark.createDataFrame(
+        [(1, 2, "411000", None, 1, 0), (3, 4, "607000", None, 0, 2), (5, 6, "701000", None, 3, 3)],
+        "delivery_id long, line_no long, CompteNum string, EcritureDate date, Debit int, Credit int",
+    ).withColumn("Debit", F.col("Debit").cast("decimal(20,6)")).withColumn("Credit", F.col("Credit").cast("decimal(20,6)"))
+    labelled = typed.select("*", F.expr("CASE delivery_id WHEN 1 THEN '06/2025' WHEN 3 THEN '2024' END").alias("period"))
+    rows = enrich(labelled, exercice=F.col("period")).drop("period")
+    full = rows.select(*[F.col(f.name).cast(f.dataType) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in jobs.ENRICHED_SCHEMA.fields])
     path = os.path.join(scratch, "t")
-    jobs._write_parquet(df, path, ["Exercice"])
-    jobs._write_parquet(df, path, ["Exercice"])
-    back = jobs.read_back(spark, path, df.schema, df.columns)
-    assert sorted(back.collect()) == sorted(df.collect())
+    jobs._write_parquet(full, path, ["Exercice"])
+    jobs._write_parquet(full, path, ["Exercice"])
+    back = jobs.read_back(spark, path).select(*jobs.ENRICHED_COLUMNS)
+    assert sorted(back.collect(), key=repr) == sorted(full.collect(), key=repr)
+    assert {r.Exercice for r in back.collect()} == {"06/2025", "2024", None}
+
+
+def test_empty_input_reads_back_empty(spark, scratch):
+    empty = spark.createDataFrame([], jobs.ENRICHED_SCHEMA)
+    jobs._write_parquet(empty.select("*", F.lit("x").alias("label")), os.path.join(scratch, "e"), ["label"])
+    assert jobs.read_back(spark, os.path.join(scratch, "e"), ["label"]).count() == 0
 
 
 def test_warehouse_merge_does_not_depend_on_order(spark, small, scratch):
