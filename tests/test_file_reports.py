@@ -156,3 +156,25 @@ def test_provenance_and_steps_per_batch(spark, small, delivered):
     for b, v in batches.items():
         assert steps[b][0] == ("lecture_fec_multi" if len(v) >= 2 else "lecture_fec")
         assert steps[b][-1] == "export_donnees"
+
+
+def test_company_period_results_from_files(spark, small, delivered):
+    from ledgerlake.plans import line_reports
+
+    cp = {r.delivery_id: (r.Entite, r.Exercice) for r in line_reports.company_period_labels(spark, small).collect()}
+    sums = {}
+    for d, f in delivered.items():
+        if f["status"] != "ok" or any(c not in f["header"] for c in CRITICAL):
+            continue
+        key = cp.get(d, (None, None))
+        for v in python_scan(f["bytes"]).values():
+            account = (v[NORM.index("CompteNum")] or "").strip()
+            cls = account[:1]
+            if cls not in ("6", "7"):
+                continue
+            debit, credit = _amount(v[NORM.index("Debit")]), _amount(v[NORM.index("Credit")])
+            p, c = sums.setdefault(key, [Decimal(0), Decimal(0)])
+            sums[key] = [p + (credit - debit if cls == "7" else 0), c + (debit - credit if cls == "6" else 0)]
+    got = {(r.Entite, r.Exercice): (r.Produits, r.Charges, r.Resultat) for r in jobs.company_period_results(spark, small).collect()}
+    want = {k: (_money(p), _money(c), _money(p) - _money(c)) for k, (p, c) in sums.items()}
+    assert got == want
