@@ -2,9 +2,10 @@
 
 Each ``run_*`` function takes its inputs as DataFrames and an output folder,
 writes everything it must (lines, quarantine, reports, provenance) and
-returns the paths it wrote.  Writes use ``overwrite`` (dynamic per partition
-where a table is partitioned), so a rerun, or a rerun after a stop, leaves the
-same content: Spark commits a write only when the whole job succeeded.
+returns the paths it wrote.  Writes replace the whole output, so a rerun, or a
+rerun after a stop, leaves the same content: Spark commits a write only when
+the whole job succeeded.  The warehouse merge alone overwrites only the
+partitions it touches.
 
 The functions named after a report take a Spark session and the folder of
 the delivery tables, run the job into a new run folder and return the written
@@ -51,10 +52,14 @@ ENRICHED_SCHEMA = T.StructType([_field(n, k) for n, k in [
 ENRICHED_COLUMNS = ENRICHED_SCHEMA.fieldNames()
 
 
-def _write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+def _write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, only_touched: bool = False) -> str:
+    """Snappy Parquet, replacing the whole table (a full recompute leaves no stale partition behind),
+    or, with ``only_touched``, only the partitions present in ``df``."""
     w = df.write.mode("overwrite").option("compression", "snappy")
     if partition_by:
-        w = w.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        w = w.partitionBy(*partition_by)
+        if only_touched:
+            w = w.option("partitionOverwriteMode", "dynamic")
     w.parquet(path)
     return path
 
@@ -380,7 +385,7 @@ def merge_latest_deliveries(spark: SparkSession, warehouse: str, candidates: Dat
     merged = pool.join(winners, ["path", "delivery_id"], "left_semi").dropDuplicates(["delivery_id", "line_no"])
     _write_parquet(merged.select(*columns), staging, ["path_bucket"])
     staged = spark.read.schema(_warehouse_schema()).parquet(staging)
-    _write_parquet(staged.select(*columns), warehouse, ["path_bucket"])
+    _write_parquet(staged.select(*columns), warehouse, ["path_bucket"], only_touched=True)
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
