@@ -7,18 +7,21 @@ from pyspark.sql import DataFrame
 FORMATS = ("parquet", "csv", "json")
 
 
-def write_ledger(df: DataFrame, path: str, fmt: str | None = None, partition_by: list[str] | None = None) -> str:
+def write_ledger(df: DataFrame, path: str, fmt: str | None = None, partition_by: list[str] | None = None,
+                 only_touched: bool = False) -> str:
     """Write ``df`` to ``path`` as Parquet (the default, snappy), ';'-separated CSV with a header, or JSON.
 
-    Partitioned writes overwrite only the partitions present in ``df``, so a
-    rerun replaces its own output and leaves other partitions alone.
+    The output is replaced as a whole; with ``only_touched`` a partitioned write
+    replaces only the partitions present in ``df`` and keeps the others.
     """
     fmt = (fmt or "parquet").lower()
     if fmt not in FORMATS:
         raise ValueError(f"unknown output format {fmt!r}; expected one of {', '.join(FORMATS)}")
     w = df.write.mode("overwrite")
     if partition_by:
-        w = w.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        w = w.partitionBy(*partition_by)
+        if only_touched:
+            w = w.option("partitionOverwriteMode", "dynamic")
     if fmt == "parquet":
         w.option("compression", "snappy").parquet(path)
     elif fmt == "csv":
