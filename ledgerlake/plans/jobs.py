@@ -54,7 +54,16 @@ ENRICHED_COLUMNS = ENRICHED_SCHEMA.fieldNames()
 
 def _write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, only_touched: bool = False) -> str:
     """Snappy Parquet, replacing the whole table (a full recompute leaves no stale partition behind),
-    or, with ``only_touched``, only the partitions present in ``df``."""
+    or, with ``only_touched``, only the partitions present in ``df``.
+
+    A partitioned write is rebalanced by its partition columns first: adaptive
+    execution then splits a very large partition value over several tasks and
+    packs small ones together, so each value gets a few files of a sensible
+    size instead of one small file per task and value, and a hot value never
+    lands in one task.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite").option("compression", "snappy")
     if partition_by:
         w = w.partitionBy(*partition_by)
