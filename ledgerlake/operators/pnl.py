@@ -19,9 +19,6 @@ from ledgerlake.operators.enrich import account_columns, account_text, calendar_
 from ledgerlake.operators.joins import join_small
 from ledgerlake.operators.lines import distinct_lines
 
-PNL_COLUMNS = ["Produits", "Charges", "Resultat"]
-
-
 def _income_expense_lines(lines: DataFrame) -> DataFrame:
     """Distinct lines of class 6 or 7 with their class and typed amounts.
 

@@ -92,5 +92,3 @@ ENRICH_STEPS = [
     "ajout_decoupages_temporels", "calcul_solde", "calcul_sens",
     "reorganisation_colonnes", "export_donnees",
 ]
-
-TOOL_VERSION = "0.1.0"

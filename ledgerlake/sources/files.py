@@ -45,7 +45,6 @@ _UTF16BE_BAD = r"(?s)^(?:..)*?(?:[\xD8-\xDB].(?![\xDC-\xDF])|(?<![\xD8-\xDB].)[\
 _UTF16LE_FIRST_LINE = r"(?s)^((?:..)*?)(?:[\r\n]\x00|.?\z)"
 _UTF16BE_FIRST_LINE = r"(?s)^((?:..)*?)(?:\x00[\r\n]|.?\z)"
 
-_SEP_NAMES = {"\t": "tab", "|": "pipe", ";": "semicolon"}
 _ENC_KEYS = {"utf-8": "utf8", "utf-16": "utf16", "cp1252": "cp1252", "iso-8859-1": "latin1"}
 
 
@@ -173,9 +172,6 @@ def header_recognised(fields: Column) -> Column:
     )
 
 
-_DETECTED = ["encoding", "separator", "status", "header_columns"]
-
-
 def detect_formats(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Add encoding, separator, status and header_columns to every delivered file.
 
