@@ -123,22 +123,19 @@ def decoded_text(content: Column | str, encoding: Column | str) -> Column:
     )
 
 
-# The header is looked for in the first 64 KiB of a file: a ledger header line
-# is a few hundred bytes, and bounding it keeps header work independent of file size.
+# The header line is first looked for in the first 64 KiB of a file: a ledger
+# header is a few hundred bytes, so header work rarely depends on file size.
 HEADER_PREFIX_BYTES = 1 << 16
 
 
-def header_lines(t: Column, be: Column, u16body: Column) -> dict[str, Column]:
+def header_lines(first: Column, be: Column, u16: Column) -> dict[str, Column]:
     """First line decoded in each candidate encoding; null where that line does not decode.
 
-    ``t`` is the (prefix of the) content as ISO-8859-1 text, ``be`` the UTF-16
-    byte order and ``u16body`` the same text after a UTF-16 byte order mark.
+    ``first`` is the first line's bytes as ISO-8859-1 text (up to CR or LF),
+    ``be`` the UTF-16 byte order and ``u16`` the first line's bytes in UTF-16
+    (up to an aligned CR or LF unit, after any byte order mark).
     """
-    first = F.regexp_extract(t, r"^[^\r\n]*", 0)
     first_bytes = F.encode(first, "ISO-8859-1")
-    u16 = F.when(be, F.regexp_extract(u16body, _UTF16BE_FIRST_LINE, 1)).otherwise(
-        F.regexp_extract(u16body, _UTF16LE_FIRST_LINE, 1)
-    )
     u16_ok = F.when(be, ~u16.rlike(_UTF16BE_BAD)).otherwise(~u16.rlike(_UTF16LE_BAD))
     return {
         "utf-8": F.when(F.is_valid_utf8(first_bytes.cast("string")), first_bytes.cast("string")),
@@ -192,15 +189,30 @@ def detect_formats(files: DataFrame, keep: list[str] | None = None) -> DataFrame
     be = p.startswith("\xfe\xff")
     has_bom = be | p.startswith("\xff\xfe")
     body = F.when(has_bom, F.substring(t, 3, 2147483647)).otherwise(t)
+    # The first line is looked for in the prefix; only a file whose first line
+    # runs past the prefix is searched again over its whole content.
+    pre = F.substring(p, 1, HEADER_PREFIX_BYTES)
+    longer = F.col("_n") > HEADER_PREFIX_BYTES
+    first_pre = F.regexp_extract(pre, r"^[^\r\n]*", 0)
+    first = F.when((F.length(first_pre) < F.length(pre)) | ~longer, first_pre).otherwise(
+        F.regexp_extract(t, r"^[^\r\n]*", 0))
+    pre16 = F.substring(F.when(has_bom, F.substring(p, 3, 2147483647)).otherwise(p), 1, HEADER_PREFIX_BYTES)
+
+    def u16_line(text: Column) -> Column:
+        return F.when(be, F.regexp_extract(text, _UTF16BE_FIRST_LINE, 1)).otherwise(
+            F.regexp_extract(text, _UTF16LE_FIRST_LINE, 1))
+
+    u16_pre = u16_line(pre16)
+    u16 = F.when((F.length(u16_pre) <= F.length(pre16) - 2) | ~longer, u16_pre).otherwise(u16_line(body))
     s2 = s1.select(
         *keep, "_ok_utf8",
         be.alias("_be"),
         (((F.col("_n") % 2) == 0) & ~F.when(be, body.rlike(_UTF16BE_BAD)).otherwise(body.rlike(_UTF16LE_BAD))).alias("_ok_utf16"),
         (~t.rlike(_CP1252_INVALID)).alias("_ok_cp1252"),
-        F.substring(p, 1, HEADER_PREFIX_BYTES).alias("_pre"),
-        F.substring(F.when(has_bom, F.substring(p, 3, 2147483647)).otherwise(p), 1, HEADER_PREFIX_BYTES).alias("_pre16"),
+        first.alias("_first"),
+        u16.alias("_u16"),
     )
-    heads = header_lines(F.col("_pre"), F.col("_be"), F.col("_pre16"))
+    heads = header_lines(F.col("_first"), F.col("_be"), F.col("_u16"))
     keys = {e: f"_h_{_ENC_KEYS[e]}" for e in ENCODINGS}
     s3 = s2.select(*keep, "_ok_utf8", "_ok_utf16", "_ok_cp1252", *[heads[e].alias(keys[e]) for e in ENCODINGS])
     rec = {}

@@ -226,3 +226,13 @@ def test_scan_of_delivered_tables_matches_python(spark, small):
     detected = {r.delivery_id: (r.encoding, r.separator, r.status) for r in file_reports.detect_file_format(spark, small).collect()}
     contents = duckdb.sql(f"SELECT delivery_id, content FROM '{small}/fec_files.parquet'").fetchall()
     assert detected == {d: python_detect(bytes(c)) for d, c in contents}
+
+
+def test_header_longer_than_the_prefix_is_read_whole(spark):
+    long_name = "x" * (fl.HEADER_PREFIX_BYTES + 100)
+    header = NORM + [long_name, "Tail"]
+    text = "\t".join(header) + "\n" + "\t".join(ROW + ["a", "b"]) + "\n"
+    for content in (text.encode("utf-8"), b"\xff\xfe" + text.encode("utf-16-le")):
+        df = spark.createDataFrame([(1, "d/long.txt", bytearray(content))], "delivery_id long, path string, content binary")
+        got = fl.detect_formats(df).first()
+        assert got.status == "ok" and got.header_columns[-1] == "Tail" and len(got.header_columns) == 20
