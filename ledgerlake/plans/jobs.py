@@ -383,7 +383,9 @@ def merge_latest_deliveries(spark: SparkSession, warehouse: str, candidates: Dat
     new = new_lines.select(*ENRICHED_COLUMNS).join(cand, "delivery_id").select("*", bucket.alias("path_bucket")).select(*columns)
     if _table_exists(spark, warehouse):
         touched = cand.select(bucket.alias("path_bucket")).distinct()
-        old = read_warehouse(spark, warehouse).join(touched, "path_bucket", "left_semi").select(*columns)
+        old = read_warehouse(spark, warehouse).join(touched, "path_bucket", "left_semi")
+        # Lines of a delivery applied again are replaced by its new lines, so no line appears twice.
+        old = old.join(cand.select("delivery_id"), "delivery_id", "left_anti").select(*columns)
         pool = old.unionByName(new)
     else:
         pool = new
@@ -391,7 +393,7 @@ def merge_latest_deliveries(spark: SparkSession, warehouse: str, candidates: Dat
     winners = keys.groupBy("path").agg(F.max(F.struct("uploaded_at", "delivery_id")).alias("w")).select(
         "path", F.col("w.delivery_id").alias("delivery_id")
     )
-    merged = pool.join(winners, ["path", "delivery_id"], "left_semi").dropDuplicates(["delivery_id", "line_no"])
+    merged = pool.join(winners, ["path", "delivery_id"], "left_semi")
     _write_parquet(merged.select(*columns), staging, ["path_bucket"])
     staged = spark.read.schema(_warehouse_schema()).parquet(staging)
     _write_parquet(staged.select(*columns), warehouse, ["path_bucket"], only_touched=True)
