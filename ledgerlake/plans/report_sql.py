@@ -466,3 +466,10 @@ SELECT Entite, Exercice,
        {_euro('Produits')} AS produits_text, {_euro('Charges')} AS charges_text, {_euro('Resultat')} AS resultat_text,
        Resultat >= 0 AS profit
 FROM p"""
+
+RAW_LEDGER_TEXT = f"""WITH {_POSTED},
+lab AS (SELECT * FROM (VALUES ('VTE', 'Ventes'), ('ACH', 'Achats'), ('BNQ', 'Banque')) t(j, lib))
+SELECT EcritureNum, line, JournalCode, strftime(EcritureDate, '%Y%m%d') AS EcritureDate, CompteNum,
+       replace(Debit::VARCHAR, '.', ',') AS Debit, replace(Credit::VARCHAR, '.', ',') AS Credit,
+       JournalCode || '-' || EcritureNum AS PieceRef, lab.lib || ' commande ' || EcritureNum AS EcritureLib
+FROM posted LEFT JOIN lab ON lab.j = posted.JournalCode"""
