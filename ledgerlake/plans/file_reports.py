@@ -35,6 +35,7 @@ def encoding_validity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_header_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Header columns of each recognised file, with the norm and critical columns it lacks."""
     return fl.file_header_check(fl.file_manifest(_files(spark, folder, ["delivery_id", "path", "content"])))
 
 
@@ -44,6 +45,7 @@ def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def formats_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch, the encodings and separators found among its recognised files."""
     det = fl.file_manifest(_files(spark, folder, ["delivery_id", "path", "content"])).where(F.col("status") == "ok")
     j = det.join(deliveries(spark, folder).select("delivery_id", "batch_id"), "delivery_id")
     return j.groupBy("batch_id").agg(
@@ -75,10 +77,12 @@ def ragged_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """File name, size in megabytes and SHA-256 of every delivered file."""
     return fl.file_digests(_files(spark, folder, ["delivery_id", "path", "length", "content"]))
 
 
 def identical_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of delivered files with identical bytes."""
     return fl.identical_files(_files(spark, folder, ["delivery_id", "path", "content"]))
 
 

@@ -210,6 +210,7 @@ def run_each_file_job(files: DataFrame, delivery_log: DataFrame, out: str) -> di
 
 
 def ingest_each_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Every loadable file on its own, without labels; returns the written enriched lines."""
     files = delivered_files(spark, folder, ["delivery_id", "path", "length", "content"])
     out = run_folder(spark, "ingest_each_file")
     paths = run_each_file_job(files, deliveries(spark, folder), out)
@@ -258,6 +259,7 @@ def provenance_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transformation_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch with loaded files, the ordered names of the steps applied to its ledger."""
     files = delivered_files(spark, folder, ["delivery_id", "path", "length", "content"])
     log = deliveries(spark, folder)
     _, accepted, _ = delivered_file_plan(files, log)
@@ -287,6 +289,7 @@ def label_column() -> F.Column:
 
 
 def run_split_lines_job(raw_lines: DataFrame, delivery_log: DataFrame, out: str) -> dict[str, str]:
+    """Type, enrich and label split lines; write them partitioned by label, with quarantine and control totals."""
     enriched, bad = labelled_split_lines(raw_lines, delivery_log)
     paths = {"lines": _write_parquet(enriched.select("*", label_column().alias("label")), os.path.join(out, "lines"), ["label"])}
     paths["quarantine"] = _write_parquet(bad, os.path.join(out, "quarantine"))
@@ -346,6 +349,7 @@ def write_csv(df: DataFrame, path: str) -> str:
 
 
 def read_csv_text(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a ';'-separated export back as text columns."""
     return (spark.read.schema(schema).option("sep", ";").option("header", True).option("quote", '"')
             .option("escape", '"').option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

@@ -14,7 +14,7 @@ from ledgerlake.operators import controls, labels, pnl, profile
 from ledgerlake.operators.enrich import account_columns, account_text, balance_columns, calendar_columns, enrich
 from ledgerlake.operators.lines import distinct_lines, typed_lines as type_distinct_lines
 from ledgerlake.schema import AMOUNT_COLUMNS, DATE_COLUMNS, TEXT_COLUMNS
-from ledgerlake.sources.tables import company_registry, deliveries, fec_lines
+from ledgerlake.sources.tables import company_registry, deliveries, fec_lines, read_table
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,61 +86,73 @@ def enrich_ledger(spark: SparkSession, folder: str) -> DataFrame:
 # Control totals and quality --------------------------------------------------
 
 def control_totals_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery: lines, date range, journals, debit and credit totals and their gap."""
     return controls.control_totals_by_delivery(_lines(spark, folder))
 
 
 def batch_control_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per upload batch: files with lines, lines, debit and credit totals and their gap."""
     return controls.batch_control_totals(_lines(spark, folder), deliveries(spark, folder))
 
 
 def volume_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch: line count and output volume class (standard, high, very high)."""
     return controls.volume_class(_lines(spark, folder), deliveries(spark, folder))
 
 
 def unbalanced_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Journal entries whose debit and credit sums differ."""
     return controls.unbalanced_entries(_lines(spark, folder))
 
 
 def entries_outside_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines dated outside the fiscal period that the file name declares."""
     return controls.entries_outside_period(_lines(spark, folder), labels.period_labels(deliveries(spark, folder)))
 
 
 def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of lines of one delivery with equal raw values under different line numbers."""
     return controls.duplicate_lines(_lines(spark, folder))
 
 
 def feed_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery: rows stored against distinct rows."""
     return controls.feed_repeats(_lines(spark, folder))
 
 
 def journal_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery and journal: lines, entries, debit and credit."""
     return controls.journal_summary(_lines(spark, folder))
 
 
 def conversion_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery: raw amounts and dates that typing turned into 0 or null."""
     return controls.conversion_losses(_lines(spark, folder))
 
 
 def unknown_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery: lines whose account has no class digit 1-8, and those accounts."""
     return controls.unknown_accounts(_lines(spark, folder))
 
 
 def distinct_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Fiscal periods present, with their deliveries and lines."""
     return controls.distinct_periods(_lines(spark, folder), _labels(spark, folder))
 
 
 def labelled_stack_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and files per batch and stacking label."""
     return controls.labelled_stack_summary(_lines(spark, folder), labels.resolve_batch_labels(deliveries(spark, folder)))
 
 
 def missing_inputs(spark: SparkSession, folder: str) -> DataFrame:
-    from ledgerlake.sources.tables import read_table
+    """Uploads whose file never arrived, neither as bytes nor as lines."""
     return controls.missing_inputs(
         deliveries(spark, folder), read_table(spark, folder, "fec_files", ["delivery_id"]), _lines(spark, folder))
 
 
 def batch_label_check(spark: SparkSession, folder: str) -> DataFrame:
-    from ledgerlake.sources.tables import read_table
+    """Per batch: labels given against files, and announced files that never arrived."""
     return controls.batch_label_check(
         deliveries(spark, folder), read_table(spark, folder, "fec_files", ["delivery_id"]), _lines(spark, folder))
 
@@ -148,30 +160,37 @@ def batch_label_check(spark: SparkSession, folder: str) -> DataFrame:
 # Labels of deliveries ---------------------------------------------------------
 
 def period_label_from_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Fiscal-period label from the closing date ending the file name."""
     return labels.period_labels(deliveries(spark, folder))
 
 
 def siren_from_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Company number at the start of the file name, and whether the declared one is well formed."""
     return labels.siren_labels(deliveries(spark, folder))
 
 
 def year_label_from_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Year label from the file name, else the file's ordinal in its batch."""
     return labels.year_labels(deliveries(spark, folder))
 
 
 def resolve_batch_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Stacking label of each delivery of a batch."""
     return labels.resolve_batch_labels(deliveries(spark, folder))
 
 
 def company_name_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered company name of each delivery."""
     return labels.company_name_lookup(deliveries(spark, folder), company_registry(spark, folder))
 
 
 def company_period_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Company and fiscal period of each delivery: typed values first, then derived ones."""
     return _labels(spark, folder)
 
 
 def output_base_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Output base name of each batch run."""
     return labels.output_base_names(deliveries(spark, folder))
 
 
@@ -183,52 +202,64 @@ def pnl_by_company_period(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pnl_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Income, expenses and result per fiscal period."""
     return pnl.pnl_by(_lines(spark, folder), _labels(spark, folder), ["Exercice"])
 
 
 def pnl_by_company(spark: SparkSession, folder: str) -> DataFrame:
+    """Income, expenses and result per company."""
     return pnl.pnl_by(_lines(spark, folder), _labels(spark, folder), ["Entite"])
 
 
 def pnl_global(spark: SparkSession, folder: str) -> DataFrame:
+    """Income, expenses and result over all lines, one row."""
     return pnl.pnl_by(_lines(spark, folder), None, [])
 
 
 def pnl_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Display rows for profit-and-loss cards."""
     return pnl.pnl_cards(pnl_by_company_period(spark, folder))
 
 
 def trial_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per company, period and account: lines, debit, credit and balance."""
     return pnl.trial_balance(_lines(spark, folder), _labels(spark, folder))
 
 
 def monthly_class_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per company, period, month and account class: summed balances and lines."""
     return pnl.monthly_class_balance(_lines(spark, folder), _labels(spark, folder))
 
 
 def sector_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sector and period: companies, income, expenses and bank-charge share."""
     return pnl.sector_benchmark(_lines(spark, folder), _labels(spark, folder), _sectors(spark, folder))
 
 
 def company_ratio_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Payroll-to-income ratio per company and period, with its z-score among sector peers."""
     return pnl.company_ratio_outliers(_lines(spark, folder), _labels(spark, folder), _sectors(spark, folder))
 
 
 def amount_quantiles_by_sector(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of expense amounts per sector and period."""
     return pnl.amount_quantiles_by_sector(_lines(spark, folder), _labels(spark, folder), _sectors(spark, folder))
 
 
 # Profiles ---------------------------------------------------------------------------
 
 def column_width_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Widest raw text per ledger column and its capped display width."""
     return profile.column_width_profile(_lines(spark, folder))
 
 
 def approx_distinct_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate number of distinct accounts per delivery."""
     return profile.approx_distinct_accounts(_lines(spark, folder))
 
 
 def top_accounts_by_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten accounts with most lines."""
     return profile.top_accounts_by_lines(_lines(spark, folder))
 
 

@@ -35,10 +35,12 @@ def post_orders_to_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pnl_posted_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Income, expenses and result per region and year of the posted ledger."""
     return posting.posted_pnl(_posted(spark, folder))
 
 
 def posting_balance_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region and year: entries, lines, debit and credit totals and their gap."""
     return posting.posting_balance(_posted(spark, folder))
 
 
