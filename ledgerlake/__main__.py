@@ -37,7 +37,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", choices=FORMATS, default="parquet")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"ledgerlake-{args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"ledgerlake-{args.job}")
+             .config("spark.ui.enabled", "false").getOrCreate())
     if args.job == "ingest-files":
         paths = jobs.run_delivered_files_job(_files(spark, args.tables), deliveries(spark, args.tables), args.out)
     elif args.job == "ingest-lines":
