@@ -11,15 +11,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.decontamination import benchmark_passages
+from ledgerlake.llm.html_extraction import main_text
 from ledgerlake.llm.language_id import fit_languages, identify_languages
 from ledgerlake.llm.near_duplicates import near_duplicates
+from ledgerlake.llm.quality_rules import judge_quality
 from ledgerlake.llm.sampling import fold
 from ledgerlake.llm.source_mixing import mix_sources, tempered_weights
 from ledgerlake.llm.token_files import read_token_files, token_index, write_token_files
 from ledgerlake.llm.toxicity import fit_toxicity, score_toxicity
+from ledgerlake.llm.url_filter import ALLOW, BLOCK, judge_urls
+from ledgerlake.llm.warc_archive import read_records, write_archive
 from ledgerlake.plans.workspace import run_folder
 from ledgerlake.sources.tables import read_table
 
+URL_RULES = [
+    ("com/", ALLOW),
+    ("example.com/en/", BLOCK),
+    ("www.example.com/en/", ALLOW),
+    ("net/es/", BLOCK),
+    ("net/fr/", BLOCK),
+]
+CRAWL_DATE = "2024-01-01T00:00:00Z"
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures and quality verdict of every document."""
+    return judge_quality(read_table(spark, folder, "documents", ["doc_id", "text"]))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return main_text(read_table(spark, folder, "pages", ["page_id", "url", "html"]))
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict of ``URL_RULES`` on every page's URL."""
+    return judge_urls(read_table(spark, folder, "pages", ["page_id", "url"]), URL_RULES)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """An archive of all pages, written and read back: size, digest and type of every record."""
+    path = run_folder(spark, "warc-archive")
+    write_archive(read_table(spark, folder, "pages", ["page_id", "url", "html"]), path, CRAWL_DATE)
+    return read_records(spark, path).select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learnt from four fifths of the labelled ones."""
