@@ -30,14 +30,14 @@ KEEP_FROM = 0.5
 # Pseudo-counts of a rule's votes on good and on bad texts.
 BELIEF = ({-1: 0.1, 0: 1.0, 1: 2.0}, {-1: 1.0, 0: 1.0, 1: 1.0})
 
-# Rule: measure, value up to which it votes good, value from which it votes bad.
+# Rule: measure (null without words), value up to which it votes good, value from which it votes bad.
 RULES = {
-    "symbols": (F.col("n_symbols") / F.col("n_words"), 0.02, 0.2),
-    "repetition": (F.col("n_repeat_words") / F.col("n_words"), 0.15, 0.4),
-    "duplicate_lines": (F.col("n_dup_lines") / F.col("n_lines"), 0.2, 0.6),
-    "capitals": (F.col("n_capitals") / F.col("word_chars"), 0.1, 0.4),
-    "exclamations": (F.col("n_exclamations") / F.col("n_words"), 0.05, 0.3),
-    "word_length": (F.abs(F.col("word_chars") / F.col("n_words") - 6), 3.0, 6.0),
+    "symbols": (F.try_divide(F.col("n_symbols"), F.col("n_words")), 0.02, 0.2),
+    "repetition": (F.try_divide(F.col("n_repeat_words"), F.col("n_words")), 0.15, 0.4),
+    "duplicate_lines": (F.try_divide(F.col("n_dup_lines"), F.col("n_lines")), 0.2, 0.6),
+    "capitals": (F.try_divide(F.col("n_capitals"), F.col("word_chars")), 0.1, 0.4),
+    "exclamations": (F.try_divide(F.col("n_exclamations"), F.col("n_words")), 0.05, 0.3),
+    "word_length": (F.abs(F.try_divide(F.col("word_chars"), F.col("n_words")) - 6), 3.0, 6.0),
 }
 
 _SPACE = r"[\x20\x09-\x0D]+"
