@@ -3,7 +3,9 @@
 Each rule looks at one measure of a text and votes good, votes bad or abstains.
 Expectation-maximisation over the counts of the vote patterns estimates how
 common good texts are and how accurate each rule is: how often it votes good,
-bad or not at all on good and on bad texts.  A text is kept when its posterior
+bad or not at all on either kind.  Only false alarms are not learnt, but assumed
+rare, which tells the two kinds apart: a rule that hardly ever finds bad texts
+cannot drop one alone, while one that finds most of them can.  A text is kept when its posterior
 probability of being good is a half or more and it meets the two base
 conditions on length and repetition.
 
@@ -27,8 +29,8 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 WINDOW_WORDS = 3
 KEEP_FROM = 0.5
-# Pseudo-counts of a rule's votes on good and on bad texts.
-BELIEF = ({-1: 0.1, 0: 1.0, 1: 2.0}, {-1: 1.0, 0: 1.0, 1: 1.0})
+# Share of good texts on which a rule votes bad.
+FALSE_ALARMS = 0.01
 
 # Rule: measure (null without words), value up to which it votes good, value from which it votes bad.
 RULES = {
@@ -83,20 +85,24 @@ def rule_accuracies(patterns: list[tuple[tuple[int, ...], int]], rules: int, rou
     """Log-odds of a good text, and for each rule the log-odds that each of its votes adds.
 
     ``patterns`` are counted vote tuples.  Starts from the belief that a bad vote
-    is mostly right; pseudo-counts of ``BELIEF`` hold where there is little data.
+    is mostly right; every vote counts once before any data.
     """
     good = [0.1 if min(votes, default=0) < 0 else 0.9 for votes, _ in patterns]
     prior, odds = 0.0, []
     for _ in range(rounds):
         totals = [1.0, 1.0]
-        seen = [[dict(belief) for belief in BELIEF] for _ in range(rules)]
+        seen = [[{-1: 1.0, 0: 1.0, 1: 1.0} for _ in totals] for _ in range(rules)]
         for (votes, count), g in zip(patterns, good):
             for kind, weight in enumerate((g * count, (1 - g) * count)):
                 totals[kind] += weight
                 for rule, vote in zip(seen, votes):
                     rule[kind][vote] += weight
         prior = log(totals[0] / totals[1])
-        odds = [{v: log(on_good[v] / sum(on_good.values())) - log(on_bad[v] / sum(on_bad.values())) for v in on_good} for on_good, on_bad in seen]
+        odds = []
+        for on_good, on_bad in seen:
+            rest = (1 - FALSE_ALARMS) / (on_good[0] + on_good[1])
+            rates = {-1: FALSE_ALARMS, 0: on_good[0] * rest, 1: on_good[1] * rest}
+            odds.append({v: log(rate * sum(on_bad.values()) / on_bad[v]) for v, rate in rates.items()})
         good = [1 / (1 + exp(-max(-30.0, min(30.0, prior + sum(o[v] for o, v in zip(odds, votes)))))) for votes, _ in patterns]
     return prior, odds
 
