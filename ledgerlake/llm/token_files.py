@@ -101,7 +101,9 @@ class Encoder:
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
-_encoder = lru_cache(maxsize=1)(Encoder)
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> Encoder:
+    return Encoder(definition)
 
 
 def _encode(definition: str, end_id: int):
