@@ -34,12 +34,12 @@ FALSE_ALARMS = 0.01
 
 # Rule: measure (null without words), value up to which it votes good, value from which it votes bad.
 RULES = {
-    "symbols": (F.try_divide(F.col("n_symbols"), F.col("n_words")), 0.02, 0.2),
-    "repetition": (F.try_divide(F.col("n_repeat_words"), F.col("n_words")), 0.15, 0.4),
-    "duplicate_lines": (F.try_divide(F.col("n_dup_lines"), F.col("n_lines")), 0.2, 0.6),
-    "capitals": (F.try_divide(F.col("n_capitals"), F.col("word_chars")), 0.1, 0.4),
-    "exclamations": (F.try_divide(F.col("n_exclamations"), F.col("n_words")), 0.05, 0.3),
-    "word_length": (F.abs(F.try_divide(F.col("word_chars"), F.col("n_words")) - 6), 3.0, 6.0),
+    "symbols": ("try_divide(n_symbols, n_words)", 0.02, 0.2),
+    "repetition": ("try_divide(n_repeat_words, n_words)", 0.15, 0.4),
+    "duplicate_lines": ("try_divide(n_dup_lines, n_lines)", 0.2, 0.6),
+    "capitals": ("try_divide(n_capitals, word_chars)", 0.1, 0.4),
+    "exclamations": ("try_divide(n_exclamations, n_words)", 0.05, 0.3),
+    "word_length": ("abs(try_divide(word_chars, n_words) - 6)", 3.0, 6.0),
 }
 
 _SPACE = r"[\x20\x09-\x0D]+"
@@ -77,7 +77,8 @@ def text_measures(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             .withColumnRenamed("id", id_column))
 
 
-def _vote(measure: Column, good_to: float, bad_from: float) -> Column:
+def _vote(expression: str, good_to: float, bad_from: float) -> Column:
+    measure = F.expr(expression)
     return F.when(measure >= bad_from, -1).when(measure <= good_to, 1).otherwise(0)
 
 
