@@ -39,9 +39,11 @@ def monetary_unit_sample(lines: DataFrame, labels: DataFrame, sample_size: int =
     )
     lab = labels.select("delivery_id", "Entite", "Exercice")
     per_delivery = d.groupBy("delivery_id").agg(F.sum(F.abs("amount")).alias("t"))
-    groups = per_delivery.join(lab, "delivery_id", "left").groupBy("Entite", "Exercice").agg(F.sum("t").alias("total"))
-    interval = groups.select("Entite", "Exercice", (F.col("total") / F.lit(sample_size)).alias("interval"))
-    per_line = lab.join(interval, ["Entite", "Exercice"], "left")
+    labelled = per_delivery.join(lab, "delivery_id", "left")
+    interval = labelled.groupBy(F.col("Entite").alias("company"), F.col("Exercice").alias("period")).agg(
+        (F.sum("t") / F.lit(sample_size)).alias("interval"))
+    same_group = F.col("Entite").eqNullSafe(F.col("company")) & F.col("Exercice").eqNullSafe(F.col("period"))
+    per_line = labelled.join(interval, same_group).select("delivery_id", "Entite", "Exercice", "interval")
     j = join_small(d, per_line, "delivery_id", "left")
     prob = F.when(F.col("interval") > 0, F.least(F.lit(1.0), F.abs("amount").cast("double") / F.col("interval").cast("double"))).otherwise(F.lit(0.0))
     picked = j.select("*", prob.alias("selection_probability"), _uniform(seed, "delivery_id", "line_no").alias("u"))
@@ -84,7 +86,7 @@ def score_entries(lines: DataFrame, labels: DataFrame, sectors: DataFrame) -> Da
     )
     return j.select(
         "delivery_id", "siren", "activite_principale", "Exercice", "JournalCode", "EcritureNum", "lines",
-        F.col("debit").cast("decimal(20,6)").alias("debit"), F.col("credit").cast("decimal(20,6)").alias("credit"),
+        F.col("debit").try_cast("decimal(20,6)").alias("debit"), F.col("credit").try_cast("decimal(20,6)").alias("credit"),
         zc.alias("company_z"), zs.alias("sector_z"),
         F.coalesce(weekend, F.lit(False)).alias("weekend"), round_amount.alias("round_amount"),
         unbalanced.alias("unbalanced"), F.coalesce(late, F.lit(False)).alias("late_validation"),

@@ -120,9 +120,10 @@ def unbalanced_entries(lines: DataFrame) -> DataFrame:
     return e.where(F.col("debit") != F.col("credit")).select(
         "delivery_id", "JournalCode", "EcritureNum",
         F.col("lines").cast("bigint"),
-        F.col("debit").cast("decimal(20,6)").alias("debit"),
-        F.col("credit").cast("decimal(20,6)").alias("credit"),
-        (F.col("debit") - F.col("credit")).cast("decimal(20,6)").alias("gap"),
+        # Null for a sum beyond the column's range: one such entry must not end the job.
+        F.col("debit").try_cast("decimal(20,6)").alias("debit"),
+        F.col("credit").try_cast("decimal(20,6)").alias("credit"),
+        (F.col("debit") - F.col("credit")).try_cast("decimal(20,6)").alias("gap"),
     )
 
 

@@ -16,7 +16,7 @@ from ledgerlake.operators.controls import money
 from ledgerlake.operators.enrich import enrich
 from ledgerlake.operators.joins import join_small
 from ledgerlake.operators.lines import null_typed_column, typed_column
-from ledgerlake.schema import CRITICAL_COLUMNS, ENRICH_STEPS, NORM_COLUMNS, STEP_DESCRIPTIONS
+from ledgerlake.schema import CRITICAL_COLUMNS, NORM_COLUMNS, STEP_DESCRIPTIONS
 from ledgerlake.sources import files as fl
 
 
@@ -97,7 +97,7 @@ def reports_from(manifest: DataFrame, typed: DataFrame, steps: Column | None = N
     def has(n: str) -> Column:
         return F.array_contains(F.col("header_columns"), n)
 
-    log = steps if steps is not None else F.array(*[F.lit(s) for s in ["lecture_fec"] + ENRICH_STEPS])
+    log = steps if steps is not None else F.array(F.lit("lecture_fec"))
     d = F.coalesce(F.col("d"), F.lit(0))
     c = F.coalesce(F.col("c"), F.lit(0))
     return j.select(
@@ -114,7 +114,7 @@ def reports_from(manifest: DataFrame, typed: DataFrame, steps: Column | None = N
         fl.missing_norm_columns("header_columns").alias("colonnes_manquantes"),
         F.when(has("EcritureDate"), F.col("periode_min")).alias("periode_min"),
         F.when(has("EcritureDate"), F.col("periode_max")).alias("periode_max"),
-        F.when(has("JournalCode"), F.col("nb_journaux")).cast("bigint").alias("nb_journaux"),
+        F.when(has("JournalCode"), F.coalesce("nb_journaux", F.lit(0))).cast("bigint").alias("nb_journaux"),
         F.when(has("Debit"), money(d)).alias("total_debit"),
         F.when(has("Credit"), money(c)).alias("total_credit"),
         F.when(has("Debit") & has("Credit"), money(d - c)).alias("ecart_equilibre"),

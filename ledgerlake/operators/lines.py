@@ -3,9 +3,7 @@
 Raw lines hold the 18 norm columns as text next to their identity
 (``delivery_id``, ``line_no``).  A line feed may deliver the same row more than
 once; copies share their identity and every value, so ``distinct_lines`` keeps
-one of each.  Only the identities that repeat are shuffled through a distinct;
-lines that occur once pass straight through, so deduplication costs a count
-over two key columns rather than a shuffle of whole lines.
+one of each.
 """
 
 from __future__ import annotations
@@ -14,39 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import parse_amount, parse_date, trim_ws
-from ledgerlake.operators.joins import BROADCAST_MAX_ROWS
 from ledgerlake.schema import AMOUNT_COLUMNS, DATE_COLUMNS, LINE_KEY, NORM_COLUMNS, TEXT_COLUMNS
 
 
-def distinct_lines(lines: DataFrame, columns: list[str] | None = None,
-                   broadcast_limit: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def distinct_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per line identity, projected to the identity plus ``columns``.
 
-    Rows with equal ``delivery_id`` and ``line_no`` are copies of one line.
-    The identities that occur more than once are found first (a count over the
-    two key columns, reduced map-side); when they are few enough to broadcast,
-    lines with a single row pass through without any shuffle and only the
-    repeated ones go through a distinct.  Otherwise a plain distinct is used.
-    Either way copies collapse in map-side partial aggregation, so a line
-    delivered millions of times never lands in one task as millions of rows.
+    Rows with equal ``delivery_id`` and ``line_no`` are copies of one line, so a
+    distinct over the columns that a report needs keeps one of each.  Copies
+    collapse before the shuffle where they lie in one task.
     """
     wanted = [c for c in (columns if columns is not None else lines.columns) if c not in LINE_KEY]
-    selected = lines.select(*LINE_KEY, *wanted)
-    if not wanted:
-        return selected.distinct()
-    repeated = (lines.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("_copies"))
-                .where(F.col("_copies") > 1).select(*LINE_KEY))
-    if repeated.count() > broadcast_limit:
-        return selected.distinct()
-    rep = F.broadcast(repeated)
-    single = selected.join(rep, LINE_KEY, "left_anti")
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if selected.rdd.getNumPartitions() < cores:
-        # A small input stored in fewer splits than cores: spread the rows so
-        # the per-line typing downstream uses every core.
-        single = single.repartition(cores)
-    copies = selected.join(rep, LINE_KEY, "left_semi").distinct()
-    return single.unionByName(copies)
+    return lines.select(*LINE_KEY, *wanted).distinct()
 
 
 def typed_column(name: str, source: Column | None = None) -> Column:

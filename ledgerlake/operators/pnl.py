@@ -81,23 +81,13 @@ def pnl_by(lines: DataFrame, labels: DataFrame | None, dims: list[str]) -> DataF
     return _pnl_select(g, dims)
 
 
-def pnl_of_enriched(enriched: DataFrame) -> DataFrame:
-    """Profit and loss of an enriched ledger, grouped by whichever of Entite and Exercice it has.
-
-    Needs the ``Racine`` column; with neither label column the result is one
-    row, zeros when the ledger has no class 6 or 7 line.  Groups are sorted
-    ascending, nulls first.
-    """
-    if "Racine" not in enriched.columns:
-        raise ValueError("profit and loss needs the Racine column: enrich the ledger first")
-    dims = [c for c in ("Entite", "Exercice") if c in enriched.columns]
-    d = enriched.where(F.col("Racine").isin("6", "7"))
-    aggs = [
-        F.coalesce(_sum_if(F.col("Racine") == "7", F.col("Credit") - F.col("Debit")), F.lit(0)).alias("produits"),
-        F.coalesce(_sum_if(F.col("Racine") == "6", F.col("Debit") - F.col("Credit")), F.lit(0)).alias("charges"),
-    ]
-    g = d.groupBy(*dims).agg(*aggs) if dims else d.agg(*aggs)
-    return _pnl_select(g, dims).orderBy(*dims) if dims else _pnl_select(g, dims)
+def pnl_of_ledger(ledger: DataFrame) -> DataFrame:
+    """Profit and loss per company and period of an enriched ledger."""
+    balance = F.col("Credit") - F.col("Debit")
+    sums = ledger.where("Racine in ('6', '7')").groupBy("Entite", "Exercice").agg(
+        _sum_if(F.col("Racine") == "7", balance).alias("income"), _sum_if(F.col("Racine") == "6", -balance).alias("expenses"))
+    return _pnl_select(sums.select("Entite", "Exercice", F.coalesce("income", F.lit(0)).alias("produits"),
+                                   F.coalesce("expenses", F.lit(0)).alias("charges")), ["Entite", "Exercice"])
 
 
 def pnl_cards(pnl: DataFrame) -> DataFrame:

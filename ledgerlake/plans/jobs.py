@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from ledgerlake.functions.names import file_name, file_stem
 from ledgerlake.operators import ingest, labels
 from ledgerlake.operators.joins import join_small
-from ledgerlake.operators.pnl import pnl_of_enriched
+from ledgerlake.operators.pnl import pnl_of_ledger
 from ledgerlake.operators.controls import money
 from ledgerlake.operators.enrich import enrich
 from ledgerlake.operators.lines import typed_lines
@@ -246,7 +246,7 @@ def company_period_results(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "company_period_results")
     paths = run_company_period_job(files, deliveries(spark, folder), company_registry(spark, folder), out)
     lines = read_back(spark, paths["lines"]).select("Entite", "Exercice", "Racine", "Debit", "Credit")
-    return pnl_of_enriched(lines)
+    return pnl_of_ledger(lines)
 
 
 def provenance_manifest(spark: SparkSession, folder: str) -> DataFrame:

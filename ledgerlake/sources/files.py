@@ -162,7 +162,7 @@ def header_fields(header: Column | str, separator: Column | str | None = None, s
 
 def header_recognised(fields: Column) -> Column:
     """At least 15 names, the first exactly 'JournalCode', at least 3 others from the norm."""
-    others = F.filter(F.slice(fields, 2, 1000000), lambda x: F.array_contains(_norm_array(), x))
+    others = F.filter(F.slice(fields, F.lit(2), F.size(fields)), lambda x: F.array_contains(_norm_array(), x))
     return F.coalesce(
         (F.size(fields) >= 15) & (F.element_at(fields, 1) == "JournalCode") & (F.size(others) >= 3),
         F.lit(False),

@@ -40,19 +40,15 @@ def company_registry(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spread_files(files: DataFrame) -> DataFrame:
-    """Spread delivered files over the cluster's cores when the input has fewer splits than cores.
+    """Deal delivered files to as many tasks as ``ledgerlake.files.tasks`` says; unchanged unless it is set.
 
-    A file is one row, so a table stored as a few large Parquet row groups
-    would put many files in one task.  On a large table the input already has
-    many splits and this returns it unchanged; on a small one a single shuffle
-    by delivery_id lets every core detect and scan files.
+    A file is one row, so a small table stored in few splits keeps few cores
+    busy.  Dealing shuffles the files' bytes, which a large table never needs.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= cores:
-        return files
-    return files.repartition(cores, "delivery_id")
+    tasks = files.sparkSession.conf.get("ledgerlake.files.tasks", None)
+    return files.repartition(int(tasks), "delivery_id") if tasks else files
 
 
 def delivered_files(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    """The delivered files table projected to ``columns`` and spread over the cores."""
+    """The delivered files table projected to ``columns``."""
     return spread_files(read_table(spark, folder, "fec_files", columns))

@@ -20,10 +20,15 @@ from ledgerlake.operators.controls import money
 
 
 def line_stream(spark: SparkSession, folder: str, table: str = "fec_lines", files_per_trigger: int = 1) -> DataFrame:
-    """The Parquet table ``table`` of ``folder`` read as a stream of new files."""
-    schema = spark.read.parquet(os.path.join(folder, f"{table}.parquet")).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(folder))
+    """The Parquet table ``table`` of ``folder``, a folder of part files or one file, read as a stream of new files."""
+    name = f"{table}.parquet"
+    path = os.path.join(folder, name)
+    stored = spark.read.parquet(path)
+    reader = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", files_per_trigger)
+    first = stored.select("_metadata.file_name").first()
+    if first is not None and first["file_name"] == name:
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
 
 
 def running_totals(lines: DataFrame) -> DataFrame:

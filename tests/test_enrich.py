@@ -53,14 +53,10 @@ def test_enrich_orders_columns_and_keeps_unknown_ones_last(spark):
     assert (row.Exercice, row.Entite, row.Racine, row.Sens) == ("2024", None, "4", "D")
 
 
-def test_distinct_lines_both_ways(spark):
+def test_distinct_lines_keeps_one_row_of_each_line(spark):
     from ledgerlake.operators.lines import distinct_lines
 
     # A hot line copied many times, a few ordinary copies and unique lines.
     rows = [(1, 1, "hot")] * 500 + [(2, i, f"v{i}") for i in range(200)] + [(2, 5, "v5"), (3, 1, None), (3, 1, None)]
     df = spark.createDataFrame(rows, "delivery_id long, line_no long, v string").repartition(7)
-    fast = distinct_lines(df, ["v"])
-    plain = distinct_lines(df, ["v"], broadcast_limit=0)
-    want = sorted(set(rows), key=repr)
-    assert sorted(map(tuple, fast.collect()), key=repr) == want
-    assert sorted(map(tuple, plain.collect()), key=repr) == want
+    assert sorted(map(tuple, distinct_lines(df, ["v"]).collect()), key=repr) == sorted(set(rows), key=repr)

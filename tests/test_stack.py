@@ -1,9 +1,10 @@
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from ledgerlake.operators.pnl import pnl_of_enriched
-from ledgerlake.operators.stack import require_critical_columns, stack, stack_labelled
+from ledgerlake.operators.pnl import pnl_of_ledger
+from ledgerlake.operators.stack import stack, stack_labelled
 
 
 def test_stack_aligns_columns_by_name(spark):
@@ -23,20 +24,15 @@ def test_labelled_stack_overwrites_the_label(spark):
     assert sorted((r.Entite, r.v) for r in out.collect()) == [("A", 1), ("B", 2)]
 
 
-def test_missing_critical_columns_are_all_named(spark):
-    df = spark.createDataFrame([("x",)], "JournalCode string")
-    with pytest.raises(ValueError, match="CompteNum, EcritureDate, Debit, Credit"):
-        require_critical_columns(df)
+def test_text_and_date_stack_into_dates(spark):
+    a = spark.createDataFrame([("20240131", "1,5")], "EcritureDate string, Debit string")
+    b = spark.createDataFrame([(date(2024, 2, 1), Decimal("2"))], "EcritureDate date, Debit decimal(20,6)")
+    assert sorted(map(tuple, stack([a, b]).collect())) == [(date(2024, 1, 31), Decimal("1.5")), (date(2024, 2, 1), Decimal("2"))]
 
 
-def test_pnl_of_enriched_dims_and_empty_global(spark):
+def test_profit_and_loss_of_an_enriched_ledger(spark):
     rows = [("A", "2024", "7", Decimal("0"), Decimal("100")), ("A", "2024", "6", Decimal("30"), Decimal("0")),
             (None, "2024", "7", Decimal("0"), Decimal("5")), ("B", "2025", "4", Decimal("9"), Decimal("0"))]
     df = spark.createDataFrame(rows, "Entite string, Exercice string, Racine string, Debit decimal(20,6), Credit decimal(20,6)")
-    got = [tuple(r) for r in pnl_of_enriched(df).collect()]
-    assert got == [(None, "2024", Decimal("5.00"), Decimal("0.00"), Decimal("5.00")),
-                   ("A", "2024", Decimal("100.00"), Decimal("30.00"), Decimal("70.00"))]
-    empty = pnl_of_enriched(df.where("Racine = '4'").drop("Entite", "Exercice")).collect()
-    assert [tuple(r) for r in empty] == [(Decimal("0.00"), Decimal("0.00"), Decimal("0.00"))]
-    with pytest.raises(ValueError):
-        pnl_of_enriched(df.drop("Racine"))
+    assert {tuple(r) for r in pnl_of_ledger(df).collect()} == {
+        (None, "2024", Decimal("5.00"), Decimal("0.00"), Decimal("5.00")), ("A", "2024", Decimal("100.00"), Decimal("30.00"), Decimal("70.00"))}

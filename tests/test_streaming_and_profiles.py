@@ -3,8 +3,10 @@ import os
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import controls
+from ledgerlake.operators.audit import monetary_unit_sample
 from ledgerlake.plans import line_reports, stream_reports
 from ledgerlake.sources.tables import fec_lines
+from ledgerlake.streaming import control_totals
 
 
 def test_stream_totals_equal_batch_totals(spark, small):
@@ -74,3 +76,27 @@ def test_amount_quantiles_lie_within_the_allowed_ranks(spark, small):
             lo = min(max(math.floor((q - 0.01) * n), 1), n)
             hi = min(max(math.ceil((q + 0.01) * n), 1), n)
             assert round(values[lo - 1], 2) <= v <= round(values[hi - 1], 2)
+
+
+def test_audit_sample_draws_from_groups_without_labels(spark):
+    lines = spark.createDataFrame([(d, n, "601", "20240101", "1", "100,00", "0,00") for d in (1, 2, 3) for n in range(40)],
+                                  "delivery_id long, line_no long, CompteNum string, EcritureDate string, EcritureNum string, Debit string, Credit string")
+    labels = spark.createDataFrame([(1, "A", "2024"), (2, None, None)], "delivery_id long, Entite string, Exercice string")
+    assert {r.delivery_id for r in monetary_unit_sample(lines, labels).collect()} == {1, 2, 3}
+
+
+def test_huge_amounts_do_not_end_the_balance_check(spark):
+    rows = [(1, 1, "J", "1", "99999999999999", "0"), (1, 2, "J", "1", "99999999999999", "0"), (1, 3, "J", "2", "5", "0")]
+    lines = spark.createDataFrame(rows, "delivery_id long, line_no long, JournalCode string, EcritureNum string, Debit string, Credit string")
+    assert {(r.EcritureNum, r.gap) for r in controls.unbalanced_entries(lines).collect()} == {("1", None), ("2", 5)}
+
+
+def test_streamed_totals_of_a_folder_table_follow_new_files(spark, small, scratch):
+    table = f"{scratch}/fec_lines.parquet"
+    lines = fec_lines(spark, small)
+    for part in (0, 1):
+        lines.where(F.col("delivery_id") % 2 == part).repartition(2).write.mode("append").parquet(table)
+        control_totals.start_control_totals(control_totals.line_stream(spark, scratch), f"{scratch}/out", f"{scratch}/state").awaitTermination()
+        got = control_totals.latest_totals(spark, f"{scratch}/out")
+        want = controls.control_totals_by_delivery(fec_lines(spark, scratch)).select(got.columns)
+        assert got.exceptAll(want).count() == 0 and got.count() == want.count()
