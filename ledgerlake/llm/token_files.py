@@ -30,7 +30,7 @@ from ledgerlake.llm.staging import staged
 END_ID = 2
 STRIPE_BYTES = 16 << 20
 # Pieces of text whose ids a worker remembers, and their greatest length.
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 400_000
 CACHED_LENGTH = 64
 
 _LETTER, _PUNCTUATION, _SPACE, _BLANK, _LINE_END = range(1, 6)
