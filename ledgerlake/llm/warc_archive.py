@@ -56,7 +56,7 @@ def write_archive(pages: DataFrame, path: str, captured_at: str, revisit_from_by
                       .mapInArrow(_captures, "id long, url string, digest binary, sha1 string, n_bytes long, payload binary"), "captures")
     origins = staged(captures.groupBy("digest").agg(F.max("id").alias("origin")), "capture-origins")
     stored = origins.select("digest", F.col("origin").alias("id"))
-    (captures.select("digest", "id", "payload").join(stored, ["digest", "id"], "left_semi").dropDuplicates(["digest"])
+    (captures.select("digest", "id", "payload").join(stored, ["digest", "id"], "left_semi").dropDuplicates(["digest", "id"])
      .select("digest", "payload").write.parquet(f"{path}/payloads"))
 
     revisits = (F.col("n_bytes") >= revisit_from_bytes) & (F.col("id") != F.col("origin"))
