@@ -25,6 +25,8 @@ from math import ceil
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.staging import staged
+
 BLOCK_DOCUMENTS = 16
 CYCLE_SLOTS = 1_000
 PART_DOCUMENTS = 5_000
@@ -100,7 +102,8 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float], id_column: st
     sizes = (docs.select(key.alias("sized"), unit.alias("unit")).join(schedule.select("mixed", "parts"), F.col("sized").eqNullSafe(F.col("mixed")))
              .groupBy("sized", F.floor(F.col("unit") * F.col("parts")).alias("sized_part")).count())
     earlier = Window.partitionBy("sized").orderBy("sized_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = sizes.select("sized", "sized_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    # Written first: its true size lets the join leave the documents where they are.
+    before = staged(sizes.select("sized", "sized_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before")), "mix-parts")
     ranked = (rows.withColumn("within", F.row_number().over(Window.partitionBy("source", "part").orderBy("order", "id")) - 1)
               .join(before, F.col("source").eqNullSafe(F.col("sized")) & (F.col("part") == F.col("sized_part")))
               .withColumn("rank", F.col("before") + F.col("within"))
