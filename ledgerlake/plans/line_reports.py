@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.functions.text import parse_amount, parse_date, trim_ws
-from ledgerlake.operators import controls, labels, pnl, profile
+from ledgerlake.operators import controls, labels, pnl, profile, review
 from ledgerlake.operators.enrich import account_columns, account_text, balance_columns, calendar_columns, enrich
 from ledgerlake.operators.lines import distinct_lines, typed_lines as type_distinct_lines
 from ledgerlake.schema import AMOUNT_COLUMNS, DATE_COLUMNS, TEXT_COLUMNS
@@ -265,6 +265,28 @@ def top_accounts_by_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
+# Reviews ---------------------------------------------------------------------------------
+
+def vat_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """VAT rates that sales and purchases imply per company and period, flagged when far from the legal ones."""
+    return review.vat_consistency(_lines(spark, folder), _labels(spark, folder))
+
+
+def lettering_aging(spark: SparkSession, folder: str) -> DataFrame:
+    """Aged balance of unmatched customer and supplier items per delivery and account."""
+    return review.lettering_aging(_lines(spark, folder), _labels(spark, folder))
+
+
+def year_over_year_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Balance per company and account root against the period one year earlier."""
+    return review.year_over_year(_lines(spark, folder), deliveries(spark, folder), _labels(spark, folder))
+
+
+def journal_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Entry numbers missing inside each journal's sequence."""
+    return review.journal_gaps(_lines(spark, folder))
+
+
 # Ordered output parts, audit sampling and scoring --------------------------------------
 
 def row_tranches(spark: SparkSession, folder: str) -> DataFrame:
@@ -343,4 +365,8 @@ __all__ = [
     "sheet_assignment",
     "audit_sample",
     "unusual_entry_scoring",
+    "vat_consistency",
+    "lettering_aging",
+    "year_over_year_review",
+    "journal_gaps",
 ]
