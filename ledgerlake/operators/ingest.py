@@ -16,27 +16,25 @@ from ledgerlake.operators.controls import money
 from ledgerlake.operators.enrich import enrich
 from ledgerlake.operators.joins import join_small
 from ledgerlake.operators.lines import null_typed_column, typed_column
-from ledgerlake.schema import CRITICAL_COLUMNS, NORM_COLUMNS, STEP_DESCRIPTIONS
+from ledgerlake.schema import NORM_COLUMNS, STEP_DESCRIPTIONS
 from ledgerlake.sources import files as fl
 
 
-def typed_file_lines(scanned: DataFrame) -> DataFrame:
-    """delivery_id, line_no and the 18 norm columns typed; a column absent from the header stays null."""
+def typed_file_lines(scanned: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """delivery_id, line_no, the columns ``keep`` and the 18 norm columns typed; a column absent from the header stays null."""
+    lead = ["delivery_id", "line_no", *(keep or [])]
     present = {n: F.col(f"_present_{n}") for n in NORM_COLUMNS}
     raw = scanned.select(
-        "delivery_id", "line_no", *[fl.field_of(n) for n in NORM_COLUMNS],
+        *lead, *[fl.field_of(n) for n in NORM_COLUMNS],
         *[(F.col(f"_at_{n}") > 0).alias(f"_present_{n}") for n in NORM_COLUMNS],
     )
     cols = [F.when(present[n], typed_column(n)).otherwise(null_typed_column(n)).alias(n) for n in NORM_COLUMNS]
-    return raw.select("delivery_id", "line_no", *cols)
+    return raw.select(*lead, *cols)
 
 
 def loadable_files(detected: DataFrame) -> DataFrame:
     """Files recognised with all four critical columns in their header."""
-    crit = F.array(*[F.lit(c) for c in CRITICAL_COLUMNS])
-    return detected.where(
-        (F.col("status") == "ok") & (F.size(F.array_except(crit, F.col("header_columns"))) == 0)
-    )
+    return detected.where((F.col("status") == "ok") & fl.has_critical_columns("header_columns"))
 
 
 def labelled_enrichment(typed: DataFrame, labels: DataFrame | None, keep_label: bool = False) -> DataFrame:
@@ -60,8 +58,7 @@ def labelled_enrichment(typed: DataFrame, labels: DataFrame | None, keep_label:
 def step_log(names: Column) -> Column:
     """Array of (nom, description, horodatage) for an array of step names, stamped now in UTC."""
     desc = F.create_map(*[F.lit(x) for kv in STEP_DESCRIPTIONS.items() for x in kv])
-    now = F.expr("date_format(to_utc_timestamp(current_timestamp(), current_timezone()), \"yyyy-MM-dd'T'HH:mm:ss'+00:00'\")")
-    return F.transform(names, lambda n: F.struct(n.alias("nom"), desc[n].alias("description"), now.alias("horodatage")))
+    return F.transform(names, lambda n: F.struct(n.alias("nom"), desc[n].alias("description"), utc_now().alias("horodatage")))
 
 
 def utc_now() -> Column:
@@ -126,5 +123,5 @@ def reports_from(manifest: DataFrame, typed: DataFrame, steps: Column | None = N
 def diagnostic_reports(files: DataFrame, steps: Column | None = None) -> DataFrame:
     """One report per recognised file: provenance, format, column conformance and control totals."""
     ok = file_manifest_with_digests(files).where(F.col("status") == "ok")
-    typed = typed_file_lines(fl.scan_with_manifest(files, ok))
+    typed = typed_file_lines(fl.scan_lines(files))
     return reports_from(ok, typed, steps)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.joins import join_small
 from ledgerlake.schema import SHEET_NAME_MAX, SHEET_ROW_LIMIT, SHEET_SLICE_ROWS
 
 
@@ -40,24 +41,37 @@ def tranches(df: DataFrame, order: list[Column | str], size: int = SHEET_SLICE_R
     return r.select(*df.columns, t.alias("tranche"))
 
 
-def sheet_names(df: DataFrame, period: str, order: list[Column | str],
+def sheet_parts(df: DataFrame, period: str, order: list[Column | str],
                 limit: int = SHEET_ROW_LIMIT, slice_rows: int = SHEET_SLICE_ROWS) -> DataFrame:
-    """Bounded output parts: one part when small, else one per period, large periods sliced in order."""
+    """Add the bounded output part of each row: one part when small, else one per period, large periods sliced in order.
+
+    Adds ``position`` (rank over periods and ``order``), ``part`` (from 1) and ``sheet_name``.
+    """
     value = F.coalesce(F.col(period), F.lit("null"))
-    # One row per period value: its row count, the grand total and the rank of its first row.
+    # One row per period value: its row count, the grand total, and the rows and parts of the periods before it.
     per_period = df.groupBy(value.alias("_v")).agg(F.count(F.lit(1)).alias("_pn"))
+    slices = F.when(F.col("_pn") <= limit, F.lit(1)).otherwise(F.ceil(F.col("_pn") / slice_rows))
     before = Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
     periods = per_period.select(
         "_v", "_pn",
         F.sum("_pn").over(Window.partitionBy()).alias("_total"),
         (F.coalesce(F.sum("_pn").over(before), F.lit(0)) + 1).alias("_first"),
+        F.coalesce(F.sum(slices).over(before), F.lit(0)).alias("_parts"),
     )
-    r = row_numbers(df.select("*", value.alias("_v")), [F.col("_v"), *order], "_k")
-    j = r.join(periods, "_v")
-    n = F.floor((F.col("_k") - F.col("_first")) / slice_rows) + 1
+    r = row_numbers(df.select("*", value.alias("_v")), [F.col("_v"), *order], "position")
+    j = join_small(r, periods, "_v")
+    n = F.floor((F.col("position") - F.col("_first")) / slice_rows) + 1
+    whole, one_sheet = F.col("_total") <= limit, F.col("_pn") <= limit
     name = (
-        F.when(F.col("_total") <= limit, F.lit("FEC_enrichi"))
-        .when(F.col("_pn") <= limit, F.concat(F.lit("Exercice_"), F.col("_v")))
+        F.when(whole, F.lit("FEC_enrichi"))
+        .when(one_sheet, F.concat(F.lit("Exercice_"), F.col("_v")))
         .otherwise(F.concat(F.lit("Exercice_"), F.col("_v"), F.lit("_"), n.cast("string")))
     )
-    return j.select(*df.columns, F.substring(name, 1, SHEET_NAME_MAX).alias("sheet_name"))
+    part = F.when(whole, F.lit(1)).when(one_sheet, F.col("_parts") + 1).otherwise(F.col("_parts") + n).cast("int")
+    return j.select(*df.columns, "position", part.alias("part"), F.substring(name, 1, SHEET_NAME_MAX).alias("sheet_name"))
+
+
+def sheet_names(df: DataFrame, period: str, order: list[Column | str],
+                limit: int = SHEET_ROW_LIMIT, slice_rows: int = SHEET_SLICE_ROWS) -> DataFrame:
+    """Add ``sheet_name``, the name of each row's bounded output part."""
+    return sheet_parts(df, period, order, limit, slice_rows).drop("position", "part")

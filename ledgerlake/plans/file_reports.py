@@ -127,5 +127,5 @@ def report_table(spark: SparkSession, folder: str) -> DataFrame:
 __all__ = [
     "detect_file_format", "encoding_validity", "file_header_check", "rejected_files", "formats_seen",
     "scan_file_lines", "stack_mixed_headers", "ragged_lines", "file_digests", "identical_files",
-    "diagnostic_reports", "report_table", "report_rows", "write_reports",
+    "diagnostic_reports", "report_table",
 ]

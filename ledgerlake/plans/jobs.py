@@ -1,11 +1,11 @@
-"""Batch jobs that write: ingestion of delivered files and split lines, exports, the warehouse merge.
+"""Batch jobs that write: ingestion of delivered files and split lines, and exports.
 
 Each ``run_*`` function takes its inputs as DataFrames and an output folder,
 writes everything it must (lines, quarantine, reports, provenance) and
-returns the paths it wrote.  Writes replace the whole output, so a rerun, or a
-rerun after a stop, leaves the same content: Spark commits a write only when
-the whole job succeeded.  The warehouse merge alone overwrites only the
-partitions it touches.
+returns the paths it wrote.  Writes replace the whole output, so a rerun
+leaves the same content: Spark commits a write only when the whole job
+succeeded.  With ``resume`` a rerun over the same input keeps the tables that
+a stopped run had completed and writes only the others.
 
 The functions named after a report take a Spark session and the folder of
 the delivery tables, run the job into a new run folder and return the written
@@ -16,21 +16,25 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions.names import file_name, file_stem
-from ledgerlake.operators import ingest, labels
+from ledgerlake.operators import ingest, labels, review
 from ledgerlake.operators.joins import join_small
 from ledgerlake.operators.pnl import pnl_of_ledger
-from ledgerlake.operators.controls import money
 from ledgerlake.operators.enrich import enrich
-from ledgerlake.operators.lines import typed_lines
-from ledgerlake.plans.workspace import run_folder
-from ledgerlake.schema import ENRICH_STEPS
+from ledgerlake.operators.lines import distinct_lines, typed_lines
+from ledgerlake.operators.ordinal import sheet_parts
+from ledgerlake.operators.review import total
+from ledgerlake.plans.line_reports import STACKING_ORDER, stacking_order
+from ledgerlake.plans.sinks import write_ledger
+from ledgerlake.plans.workspace import is_complete, run_folder
+from ledgerlake.schema import ENRICH_STEPS, SHEET_ROW_LIMIT, SHEET_SLICE_ROWS
 from ledgerlake.sources import files as fl
-from ledgerlake.sources.tables import company_registry, deliveries, delivered_files, fec_lines
+from ledgerlake.sources.tables import company_registry, deliveries, delivered_files, fec_lines, ledger_folder
+
 
 def _field(name: str, kind: str) -> T.StructField:
     types = {"bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(), "date": T.DateType(),
@@ -52,9 +56,8 @@ ENRICHED_SCHEMA = T.StructType([_field(n, k) for n, k in [
 ENRICHED_COLUMNS = ENRICHED_SCHEMA.fieldNames()
 
 
-def _write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, only_touched: bool = False) -> str:
-    """Snappy Parquet, replacing the whole table (a full recompute leaves no stale partition behind),
-    or, with ``only_touched``, only the partitions present in ``df``.
+def _write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, resume: bool = False) -> str:
+    """Snappy Parquet, replacing the whole table (a full recompute leaves no stale partition behind).
 
     A partitioned write is rebalanced by its partition columns first: adaptive
     execution then splits a very large partition value over several tasks and
@@ -62,27 +65,32 @@ def _write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = No
     size instead of one small file per task and value, and a hot value never
     lands in one task.
     """
+    if resume and is_complete(df.sparkSession, path):
+        return path
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    w = df.write.mode("overwrite").option("compression", "snappy")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-        if only_touched:
-            w = w.option("partitionOverwriteMode", "dynamic")
-    w.parquet(path)
-    return path
+    return write_ledger(df, path, "parquet", partition_by)
+
 
+def _write_json(df: DataFrame, path: str, resume: bool = False) -> str:
+    if resume and is_complete(df.sparkSession, path):
+        return path
+    return write_ledger(df, path, "json")
 
-def _write_json(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
-    return path
+
+def partition_name(value: Column) -> Column:
+    """A folder name for any text: its first readable characters and a hash of the whole.
+
+    Labels and file names are free text of any length, which folder names may not be.
+    """
+    readable = F.substring(F.regexp_replace(value, r"[^0-9A-Za-z._-]+", "_"), 1, 60)
+    return F.coalesce(F.concat(readable, F.lit("-"), F.lower(F.hex(F.xxhash64(value)))), F.lit("none"))
 
 
 def read_back(spark: SparkSession, path: str, partition_columns: list[str] | None = None) -> DataFrame:
     """Read a written enriched-lines table with its declared schema, in the enriched column order.
 
-    Partition columns are read as text, so a label such as '06/2025' comes back
-    unchanged; an empty table reads back as an empty DataFrame.
+    Partition columns are read as text; an empty table reads back as an empty DataFrame.
     """
     extra = [c for c in (partition_columns or []) if c not in ENRICHED_COLUMNS]
     schema = T.StructType(list(ENRICHED_SCHEMA.fields) + [T.StructField(c, T.StringType(), True) for c in extra])
@@ -117,12 +125,12 @@ def delivered_file_plan(files: DataFrame, delivery_log: DataFrame, use_batch_lab
     return manifest, accepted, quarantine
 
 
-def enriched_file_lines(files: DataFrame, accepted: DataFrame, with_labels: bool) -> DataFrame:
-    """Typed and enriched lines of the accepted files; with labels, the stacking label is kept last."""
-    scanned = fl.scan_with_manifest(files, accepted)
-    typed = ingest.typed_file_lines(scanned)
-    lab = accepted.select("delivery_id", "label_mode", "label") if with_labels else None
-    return ingest.labelled_enrichment(typed, lab, keep_label=with_labels)
+def enriched_file_lines(files: DataFrame, accepted: DataFrame | None) -> DataFrame:
+    """Typed and enriched lines of the loadable files: all of them with their path, or the accepted ones with their label."""
+    scanned = fl.scan_lines(files, loadable_only=True)
+    if accepted is None:
+        return ingest.labelled_enrichment(ingest.typed_file_lines(scanned, keep=["path"]), None)
+    return ingest.labelled_enrichment(ingest.typed_file_lines(scanned), accepted.select("delivery_id", "label_mode", "label"), keep_label=True)
 
 
 def provenance(accepted: DataFrame, line_counts: DataFrame, delivery_log: DataFrame) -> DataFrame:
@@ -166,24 +174,24 @@ def _report_inputs(written: DataFrame) -> DataFrame:
     return written.select("delivery_id", "JournalCode", "EcritureDate", "Debit", "Credit")
 
 
-def run_delivered_files_job(files: DataFrame, delivery_log: DataFrame, out: str) -> dict[str, str]:
+def run_delivered_files_job(files: DataFrame, delivery_log: DataFrame, out: str, resume: bool = False) -> dict[str, str]:
     """Ingest delivered files into one enriched, labelled table partitioned by label, with quarantine and reports."""
     spark = files.sparkSession
-    manifest, accepted, quarantine = delivered_file_plan(files, delivery_log)
-    lines = enriched_file_lines(files, accepted, with_labels=True)
-    paths = {"lines": _write_parquet(lines, os.path.join(out, "lines"), ["label"])}
-    paths["quarantine"] = _write_parquet(quarantine, os.path.join(out, "quarantine"))
+    _, accepted, quarantine = delivered_file_plan(files, delivery_log)
+    lines = enriched_file_lines(files, accepted)
+    paths = {"lines": _write_parquet(lines.withColumn("label", partition_name(F.col("label"))), os.path.join(out, "lines"), ["label"], resume)}
+    paths["quarantine"] = _write_parquet(quarantine, os.path.join(out, "quarantine"), resume=resume)
     written = read_back(spark, paths["lines"], ["label"])
     counts = written.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("lines"))
-    paths["provenance"] = _write_json(provenance(accepted, counts, delivery_log), os.path.join(out, "provenance"))
+    paths["provenance"] = _write_json(provenance(accepted, counts, delivery_log), os.path.join(out, "provenance"), resume)
     with_explicit = accepted.join(explicit_labels(delivery_log), "delivery_id", "left")
     steps = transformation_steps(with_explicit.select("delivery_id", "batch_id", "label_mode",
                                                       F.when(F.col("explicit"), F.col("label")).alias("label")))
-    paths["transformations"] = _write_json(steps, os.path.join(out, "transformations"))
+    paths["transformations"] = _write_json(steps, os.path.join(out, "transformations"), resume)
     # Each file's report carries the steps applied to its batch.
     per_file = accepted.join(steps, "batch_id", "left").drop("batch_id", "label_mode", "label")
     reports = ingest.reports_from(per_file, _report_inputs(written), steps=F.col("steps"))
-    paths["reports"] = _write_json(reports, os.path.join(out, "reports"))
+    paths["reports"] = _write_json(reports, os.path.join(out, "reports"), resume)
     return paths
 
 
@@ -195,17 +203,17 @@ def ingest_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_back(spark, paths["lines"], ["label"]).select(*ENRICHED_COLUMNS)
 
 
-def run_each_file_job(files: DataFrame, delivery_log: DataFrame, out: str) -> dict[str, str]:
-    """Single-file runs: every loadable file on its own, no labels, one output per file named by its stem."""
+def run_each_file_job(files: DataFrame, delivery_log: DataFrame, out: str, resume: bool = False) -> dict[str, str]:
+    """Single-file runs: every loadable file on its own, no labels, one output per delivery named by the file's stem."""
     spark = files.sparkSession
-    manifest, accepted, quarantine = delivered_file_plan(files, delivery_log, use_batch_labels=False)
-    lines = enriched_file_lines(files, accepted, with_labels=False)
-    named = lines.join(accepted.select("delivery_id", file_stem("path").alias("output_name")), "delivery_id")
-    paths = {"lines": _write_parquet(named, os.path.join(out, "lines"), ["output_name"])}
-    paths["quarantine"] = _write_parquet(quarantine, os.path.join(out, "quarantine"))
+    _, accepted, quarantine = delivered_file_plan(files, delivery_log, use_batch_labels=False)
+    output = F.concat(partition_name(file_stem("path")), F.lit("-"), F.col("delivery_id").cast("string"))
+    named = enriched_file_lines(files, None).select(*ENRICHED_COLUMNS, output.alias("output_name"))
+    paths = {"lines": _write_parquet(named, os.path.join(out, "lines"), ["output_name"], resume)}
+    paths["quarantine"] = _write_parquet(quarantine, os.path.join(out, "quarantine"), resume=resume)
     written = read_back(spark, paths["lines"], ["output_name"])
     reports = ingest.reports_from(accepted.drop("batch_id", "label_mode", "label"), _report_inputs(written))
-    paths["reports"] = _write_json(reports, os.path.join(out, "reports"))
+    paths["reports"] = _write_json(reports, os.path.join(out, "reports"), resume)
     return paths
 
 
@@ -217,44 +225,73 @@ def ingest_each_file(spark: SparkSession, folder: str) -> DataFrame:
     return read_back(spark, paths["lines"], ["output_name"]).select(*ENRICHED_COLUMNS)
 
 
-def run_company_period_job(files: DataFrame, delivery_log: DataFrame, registry: DataFrame, out: str) -> dict[str, str]:
+RUN_REPORT_SCHEMA = (
+    "delivery_id bigint, nom string, societe string, exercice string, sha256 string, encodage string, separateur string, "
+    "lignes bigint, periode_min date, periode_max date, nb_journaux bigint, total_debit decimal(38,2), total_credit decimal(38,2), "
+    "ecart_equilibre decimal(38,2), etapes array<string>, mode_cumul string, "
+    "transformations array<struct<nom:string,description:string,horodatage:string>>")
+
+
+def run_report(accepted: DataFrame, file_labels: DataFrame, journals: DataFrame) -> DataFrame:
+    """Report of a company-and-period run: one row per source file and one for the whole run.
+
+    ``journals`` holds the partial sums of ``journal_totals``.  The run's row
+    has no delivery_id and carries the stacking mode and the log of its steps.
+    """
+    names = ["lecture_fec", *(["cumul_fec"] if accepted.count() >= 2 else []), "enrichissement", "export"]
+    steps = F.array(*[F.lit(n) for n in names])
+    figures = ["lignes", "periode_min", "periode_max", "nb_journaux", "total_debit", "total_credit", "ecart_equilibre"]
+    per_file = accepted.join(file_labels, "delivery_id", "left").join(ledger_totals(journals, ["delivery_id"]), "delivery_id", "left").select(
+        "delivery_id", file_name("path").alias("nom"), F.col("Entite").alias("societe"), F.col("Exercice").alias("exercice"), "sha256",
+        F.col("encoding").alias("encodage"), fl.separator_name("separator").alias("separateur"), *figures)
+    whole = ledger_totals(journals, []).select(*figures, steps.alias("etapes"), F.lit("societe_exercice").alias("mode_cumul"),
+                                               ingest.step_log(steps).alias("transformations"))
+    rows = per_file.unionByName(whole, allowMissingColumns=True)
+    counted = [f for f in figures if not f.startswith("periode")]
+    return rows.fillna(0, [c for c in counted if c in ("lignes", "nb_journaux")]).withColumns(
+        {c: F.coalesce(F.col(c), F.lit(0).cast("decimal(38,2)")) for c in counted if c not in ("lignes", "nb_journaux")})
+
+
+def run_company_period_job(files: DataFrame, delivery_log: DataFrame, registry: DataFrame, out: str, resume: bool = False) -> dict[str, str]:
     """Web-form flow at scale: label every loadable file by company and period, stack, write, report."""
-    manifest, accepted, quarantine = delivered_file_plan(files, delivery_log, use_batch_labels=False)
-    scanned = fl.scan_with_manifest(files, accepted)
-    typed = ingest.typed_file_lines(scanned)
-    cp = labels.company_period_labels(delivery_log, registry)
-    j = join_small(typed, cp, "delivery_id", "left")
-    lines = enrich(j, entite=F.col("Entite"), exercice=F.col("Exercice"))
-    paths = {"lines": _write_parquet(lines, os.path.join(out, "lines"))}
-    paths["quarantine"] = _write_parquet(quarantine, os.path.join(out, "quarantine"))
-    written = read_back(files.sparkSession, paths["lines"])
-    counts = written.groupBy("delivery_id").agg(F.count(F.lit(1)).cast("bigint").alias("lignes"))
-    sources = accepted.select("delivery_id", file_name("path").alias("nom"), "sha256").join(
-        cp, "delivery_id", "left").join(counts, "delivery_id", "left")
-    report = sources.agg(
-        F.array_sort(F.collect_list(F.struct("delivery_id", "nom", "Entite", "Exercice", "sha256",
-                                             F.coalesce("lignes", F.lit(0)).alias("lignes")))).alias("fichiers_sources_cumules"),
-        F.sum(F.coalesce("lignes", F.lit(0))).cast("bigint").alias("nb_lignes"),
-    ).select(ingest.utc_now().alias("horodatage_traitement"), "nb_lignes", "fichiers_sources_cumules")
-    paths["report"] = _write_json(report, os.path.join(out, "report"))
+    spark = files.sparkSession
+    _, accepted, quarantine = delivered_file_plan(files, delivery_log, use_batch_labels=False)
+    typed = ingest.typed_file_lines(fl.scan_lines(files, loadable_only=True))
+    named = labels.company_period_labels(delivery_log, registry)
+    lines = enrich(join_small(typed, named, "delivery_id", "left"), entite=F.col("Entite"), exercice=F.col("Exercice"))
+    paths = {"lines": _write_parquet(lines, os.path.join(out, "lines"), resume=resume)}
+    paths["quarantine"] = _write_parquet(quarantine, os.path.join(out, "quarantine"), resume=resume)
+    journals = journal_totals(read_back(spark, paths["lines"]))
+    paths["journals"] = _write_parquet(journals, os.path.join(out, "journals"), resume=resume)
+    report = run_report(accepted, named, spark.read.schema(journals.schema).parquet(paths["journals"]))
+    paths["report"] = _write_json(report, os.path.join(out, "report"), resume)
     return paths
 
 
+def _company_period_run(spark: SparkSession, folder: str, name: str) -> dict[str, str]:
+    files = delivered_files(spark, folder, ["delivery_id", "path", "length", "content"])
+    return run_company_period_job(files, deliveries(spark, folder), company_registry(spark, folder), run_folder(spark, name))
+
+
 def company_period_results(spark: SparkSession, folder: str) -> DataFrame:
     """Profit and loss per company and period over all loadable delivered files."""
-    files = delivered_files(spark, folder, ["delivery_id", "path", "length", "content"])
-    out = run_folder(spark, "company_period_results")
-    paths = run_company_period_job(files, deliveries(spark, folder), company_registry(spark, folder), out)
+    paths = _company_period_run(spark, folder, "company_period_results")
     lines = read_back(spark, paths["lines"]).select("Entite", "Exercice", "Racine", "Debit", "Credit")
     return pnl_of_ledger(lines)
 
 
+def company_period_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Provenance, format and control totals of every file that a company-and-period run stacks, and of the whole run."""
+    paths = _company_period_run(spark, folder, "company_period_run_report")
+    return spark.read.schema(RUN_REPORT_SCHEMA).json(paths["report"]).drop("mode_cumul", "transformations")
+
+
 def provenance_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Per multi-file batch: the stacked files with label, digest and rows, and the stacking mode."""
     files = delivered_files(spark, folder, ["delivery_id", "path", "length", "content"])
     log = deliveries(spark, folder)
     _, accepted, _ = delivered_file_plan(files, log)
-    counts = fl.scan_with_manifest(files, accepted).groupBy("delivery_id").agg(F.count(F.lit(1)).alias("lines"))
+    counts = fl.scan_lines(files, loadable_only=True).groupBy("delivery_id").agg(F.count(F.lit(1)).alias("lines"))
     return provenance(accepted, counts, log)
 
 
@@ -276,10 +313,8 @@ def labelled_split_lines(raw_lines: DataFrame, delivery_log: DataFrame) -> tuple
     typed = typed_lines(raw_lines, keep_path=False)
     ok = resolved.where(F.col("resolved")).select("delivery_id", "label_mode", "label")
     enriched = ingest.labelled_enrichment(typed, ok)
-    keys = raw_lines.select("delivery_id", "line_no").distinct()
-    bad = keys.join(ok.select("delivery_id"), "delivery_id", "left_anti").select(
-        "delivery_id", "line_no", F.lit("unresolved_batch_labels").alias("reason")
-    )
+    bad = distinct_lines(raw_lines.join(ok.select("delivery_id"), "delivery_id", "left_anti")).select(
+        "*", F.lit("unresolved_batch_labels").alias("reason"))
     return enriched, bad
 
 
@@ -288,31 +323,38 @@ def label_column() -> F.Column:
     return F.coalesce(F.col("Exercice"), F.col("Entite"))
 
 
-def run_split_lines_job(raw_lines: DataFrame, delivery_log: DataFrame, out: str) -> dict[str, str]:
+def run_split_lines_job(raw_lines: DataFrame, delivery_log: DataFrame, out: str, resume: bool = False) -> dict[str, str]:
     """Type, enrich and label split lines; write them partitioned by label, with quarantine and control totals."""
     enriched, bad = labelled_split_lines(raw_lines, delivery_log)
-    paths = {"lines": _write_parquet(enriched.select("*", label_column().alias("label")), os.path.join(out, "lines"), ["label"])}
-    paths["quarantine"] = _write_parquet(bad, os.path.join(out, "quarantine"))
+    labelled = enriched.select("*", partition_name(label_column()).alias("label"))
+    paths = {"lines": _write_parquet(labelled, os.path.join(out, "lines"), ["label"], resume)}
+    paths["quarantine"] = _write_parquet(bad, os.path.join(out, "quarantine"), resume=resume)
     written = read_back(raw_lines.sparkSession, paths["lines"], ["label"])
-    paths["control_totals"] = _write_parquet(written_control_totals(written), os.path.join(out, "control_totals"))
+    paths["control_totals"] = _write_parquet(written_control_totals(written), os.path.join(out, "control_totals"), resume=resume)
     return paths
 
 
+def journal_totals(lines: DataFrame) -> DataFrame:
+    """Exact partial sums per delivery and journal of a written (typed, distinct) lines table."""
+    return lines.groupBy("delivery_id", "JournalCode").agg(
+        F.count(F.lit(1)).alias("n"), F.min("EcritureDate").alias("dmin"), F.max("EcritureDate").alias("dmax"),
+        F.sum("Debit").alias("d"), F.sum("Credit").alias("c"))
+
+
+def ledger_totals(journals: DataFrame, by: list[str]) -> DataFrame:
+    """Control totals of the partial sums ``journals`` per ``by``, or over everything; a null journal is one more journal."""
+    no_code = F.coalesce(F.max(F.col("JournalCode").isNull().cast("int")), F.lit(0))
+    sums = journals.groupBy(*by).agg(
+        F.sum("n").cast("bigint").alias("lignes"), F.min("dmin").alias("periode_min"), F.max("dmax").alias("periode_max"),
+        (F.count_distinct("JournalCode") + no_code).cast("bigint").alias("nb_journaux"), F.sum("d").alias("d"), F.sum("c").alias("c"))
+    return sums.select(*by, "lignes", "periode_min", "periode_max", "nb_journaux", total(F.col("d")).alias("total_debit"),
+                       total(F.col("c")).alias("total_credit"), total(F.col("d") - F.col("c")).alias("ecart_equilibre"))
+
+
 def written_control_totals(lines: DataFrame) -> DataFrame:
     """Control totals per delivery over a written (typed, distinct) lines table."""
-    per_j = lines.groupBy("delivery_id", "JournalCode").agg(
-        F.count(F.lit(1)).alias("n"), F.min("EcritureDate").alias("dmin"), F.max("EcritureDate").alias("dmax"),
-        F.sum("Debit").alias("d"), F.sum("Credit").alias("c"),
-    )
-    t = per_j.groupBy("delivery_id").agg(
-        F.sum("n").cast("bigint").alias("lines"), F.min("dmin").alias("periode_min"), F.max("dmax").alias("periode_max"),
-        (F.count("JournalCode") + F.max(F.col("JournalCode").isNull().cast("int"))).cast("bigint").alias("nb_journaux"),
-        F.sum("d").alias("d"), F.sum("c").alias("c"),
-    )
-    gap = money(F.col("d") - F.col("c"))
-    return t.select("delivery_id", "lines", "periode_min", "periode_max", "nb_journaux",
-                    money(F.col("d")).alias("total_debit"), money(F.col("c")).alias("total_credit"),
-                    gap.alias("ecart_equilibre"), (gap == 0).alias("balanced"))
+    totals = ledger_totals(journal_totals(lines), ["delivery_id"]).withColumnRenamed("lignes", "lines")
+    return totals.select("*", (F.col("ecart_equilibre") == 0).alias("balanced"))
 
 
 def ingest_split_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,28 +368,19 @@ def write_enriched_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched labelled lines as snappy Parquet partitioned by period, read back unchanged."""
     enriched, _ = labelled_split_lines(fec_lines(spark, folder), deliveries(spark, folder))
     path = os.path.join(run_folder(spark, "write_enriched_parquet"), "ledger")
-    _write_parquet(enriched, path, ["Exercice"])
-    _write_parquet(enriched, path, ["Exercice"])
-    return read_back(spark, path).select(*ENRICHED_COLUMNS)
+    _write_parquet(enriched.select("*", partition_name(F.col("Exercice")).alias("label")), path, ["label"])
+    return read_back(spark, path, ["label"]).select(*ENRICHED_COLUMNS)
 
 
 def write_enriched_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched labelled lines as ';'-separated UTF-8 text with a header, read back as text."""
     enriched, _ = labelled_split_lines(fec_lines(spark, folder), deliveries(spark, folder))
     path = os.path.join(run_folder(spark, "write_enriched_csv"), "ledger")
-    write_csv(enriched.select(*ENRICHED_COLUMNS), path)
+    write_ledger(enriched.select(*ENRICHED_COLUMNS), path, "csv")
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in ENRICHED_COLUMNS])
     return read_csv_text(spark, path, schema)
 
 
-def write_csv(df: DataFrame, path: str) -> str:
-    """Semicolon-separated text with a header; fields holding ';', quotes or line breaks are quoted, quotes doubled."""
-    (df.write.mode("overwrite").option("sep", ";").option("header", True).option("quote", '"').option("escape", '"')
-     .option("encoding", "UTF-8").option("emptyValue", "").option("nullValue", "")
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-    return path
-
-
 def read_csv_text(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a ';'-separated export back as text columns."""
     return (spark.read.schema(schema).option("sep", ";").option("header", True).option("quote", '"')
@@ -355,80 +388,85 @@ def read_csv_text(spark: SparkSession, path: str, schema: T.StructType) -> DataF
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
-# Warehouse of latest deliveries ---------------------------------------------------------------------------
-
-PATH_BUCKETS = 64
-
-
-def _warehouse_schema() -> T.StructType:
-    extra = [T.StructField("path", T.StringType(), True), T.StructField("uploaded_at", T.TimestampType(), True),
-             T.StructField("path_bucket", T.IntegerType(), True)]
-    return T.StructType(list(ENRICHED_SCHEMA.fields) + extra)
-
+# Bounded parts and redeliveries ---------------------------------------------------------------------------
 
-def read_warehouse(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The warehouse table: enriched lines plus path, uploaded_at and path_bucket."""
-    return spark.read.schema(_warehouse_schema()).parquet(warehouse)
+PARTS_SCHEMA = T.StructType([*ENRICHED_SCHEMA.fields, T.StructField("part", T.IntegerType()), T.StructField("sheet_name", T.StringType())])
 
 
-def merge_latest_deliveries(spark: SparkSession, warehouse: str, candidates: DataFrame, new_lines: DataFrame, staging: str) -> None:
-    """Upsert by path: each path keeps only the lines of its latest delivery.
+def write_parts(lines: DataFrame, order: list[str], path: str, limit: int = SHEET_ROW_LIMIT, slice_rows: int = SHEET_SLICE_ROWS) -> DataFrame:
+    """Write an enriched ledger as bounded parts, one file each with its lines in ``order``; returns an account of the parts.
 
-    ``candidates``: delivery_id, path, uploaded_at of the deliveries applied;
-    ``new_lines``: their enriched lines.  The table is partitioned by a hash
-    bucket of the path; only buckets touched by the candidates are rewritten,
-    through a staged copy, with dynamic partition overwrite.  The winner of a
-    path is the greatest (uploaded_at, delivery_id) over the table and the
-    candidates, so the result does not depend on the order of application.
+    A part never exceeds ``limit`` rows, so one task can write it.
     """
-    columns = _warehouse_schema().fieldNames()
-    bucket = F.pmod(F.xxhash64("path"), F.lit(PATH_BUCKETS)).cast("int")
-    cand = candidates.select("delivery_id", "path", "uploaded_at").distinct()
-    new = new_lines.select(*ENRICHED_COLUMNS).join(cand, "delivery_id").select("*", bucket.alias("path_bucket")).select(*columns)
-    if _table_exists(spark, warehouse):
-        touched = cand.select(bucket.alias("path_bucket")).distinct()
-        old = read_warehouse(spark, warehouse).join(touched, "path_bucket", "left_semi")
-        # Lines of a delivery applied again are replaced by its new lines, so no line appears twice.
-        old = old.join(cand.select("delivery_id"), "delivery_id", "left_anti").select(*columns)
-        pool = old.unionByName(new)
+    spark = lines.sparkSession
+    parts = sheet_parts(lines, "Exercice", order, limit, slice_rows)
+    placed = parts.repartition("part").sortWithinPartitions("part", "sheet_name", "position")
+    write_ledger(placed.select(*ENRICHED_COLUMNS, "part", "sheet_name"), path, "parquet", ["part", "sheet_name"])
+    written = spark.read.schema(PARTS_SCHEMA).parquet(path)
+    account = written.groupBy("part", "sheet_name").agg(
+        F.count(F.lit(1)).alias("lines"), total(F.sum("Debit")).alias("total_debit"), total(F.sum("Credit")).alias("total_credit"))
+    if written.isEmpty():
+        return spark.range(1).select(F.lit(1).alias("part"), F.lit("FEC_enrichi").alias("sheet_name"), F.lit(0).cast("bigint").alias("lines"),
+                                     total(F.lit(0)).alias("total_debit"), total(F.lit(0)).alias("total_credit"))
+    return account
+
+
+def write_bounded_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """The stacked ledger written as parts small enough for a spreadsheet; one row per part written."""
+    typed = typed_lines(fec_lines(spark, folder), keep_path=False)
+    placed = join_small(typed, stacking_order(spark, folder), "delivery_id", "left")
+    ledger = enrich(placed, entite=F.col("Entite"), exercice=F.col("Exercice"))
+    return write_parts(ledger, STACKING_ORDER, os.path.join(run_folder(spark, "write_bounded_parts"), "parts"))
+
+
+def redelivery_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines kept, added and removed by each redelivery; the changed lines themselves are written under ``changed=true``."""
+    lines = fec_lines(spark, folder)
+    successive = review.successive_deliveries(deliveries(spark, folder), lines)
+    changes = review.line_changes(lines, successive)
+    path = os.path.join(run_folder(spark, "redelivery_changes"), "lines")
+    write_ledger(changes.select("*", (F.col("added") + F.col("removed") > 0).alias("changed")), path, "parquet", ["changed"])
+    return review.change_counts(spark.read.schema(changes.schema).parquet(path), successive)
+
+
+# Ledger files in a folder ------------------------------------------------------------------------------------
+
+STACKING_MODES = {"exercice": "Exercice", "entite": "Entite"}
+
+
+def run_ledger_folder_job(spark: SparkSession, source: str, out: str, file_labels: DataFrame | None = None, mode: str = "exercice",
+                          file_id: Column | None = None) -> dict[str, str]:
+    """Stack the ``.txt`` and ``.csv`` ledgers of a folder under the caller's labels into one enriched ledger.
+
+    ``file_labels`` (nom, label) has one row per file of the folder, else the
+    run is refused; without it lines stay unlabelled.  ``mode`` tells whether a
+    label is a fiscal period or a company.  Files that cannot be loaded are
+    quarantined; the report names each stacked file, its label, digest and lines.
+    """
+    if mode not in STACKING_MODES:
+        raise ValueError(f"unknown stacking mode {mode!r}; expected one of {', '.join(STACKING_MODES)}")
+    files = ledger_folder(spark, source, file_id)
+    names = files.select("delivery_id", file_name("path").alias("nom"))
+    if file_labels is None:
+        named = names.select("*", F.lit(None).cast("string").alias("label"))
     else:
-        pool = new
-    keys = pool.select("path", "delivery_id", "uploaded_at").distinct()
-    winners = keys.groupBy("path").agg(F.max(F.struct("uploaded_at", "delivery_id")).alias("w")).select(
-        "path", F.col("w.delivery_id").alias("delivery_id")
-    )
-    merged = pool.join(winners, ["path", "delivery_id"], "left_semi")
-    _write_parquet(merged.select(*columns), staging, ["path_bucket"])
-    staged = spark.read.schema(_warehouse_schema()).parquet(staging)
-    _write_parquet(staged.select(*columns), warehouse, ["path_bucket"], only_touched=True)
-
-
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table was already written at ``path``."""
-    try:
-        spark.read.schema(_warehouse_schema()).parquet(path).limit(1).collect()
-        return True
-    except Exception:
-        return False
-
-
-def warehouse_latest_delivery_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Central ledger keeping, per file path, only its latest delivery; applied twice to show idempotence."""
-    raw = fec_lines(spark, folder)
-    log = deliveries(spark, folder)
-    enriched, _ = labelled_split_lines(raw, log)
-    with_lines = raw.select("delivery_id").distinct()
-    candidates = log.join(with_lines, "delivery_id", "left_semi").select("delivery_id", "path", "uploaded_at")
-    root = run_folder(spark, "warehouse_latest_delivery_merge")
-    warehouse = os.path.join(root, "warehouse")
-    for i in range(2):
-        merge_latest_deliveries(spark, warehouse, candidates, enriched, os.path.join(root, f"staging-{i}"))
-    return read_warehouse(spark, warehouse).select(*ENRICHED_COLUMNS)
+        named = names.join(file_labels.select("nom", "label"), "nom")
+        counts = names.count(), file_labels.count(), named.count()
+        if len(set(counts)) > 1:
+            raise ValueError(f"{counts[0]} files but {counts[1]} labels, of which {counts[2]} name a file")
+    manifest = ingest.file_manifest_with_digests(files)
+    typed = join_small(ingest.typed_file_lines(fl.scan_lines(files, loadable_only=True)), named.select("delivery_id", "label"), "delivery_id")
+    lines = enrich(typed, **{mode: F.col("label")}).select(*ENRICHED_COLUMNS)
+    paths = {"lines": _write_parquet(lines, os.path.join(out, "lines")),
+             "quarantine": _write_parquet(fl.rejected_files(manifest), os.path.join(out, "quarantine"))}
+    counts = read_back(spark, paths["lines"]).groupBy("delivery_id").agg(F.count(F.lit(1)).alias("lignes"))
+    report = ingest.loadable_files(manifest).join(named, "delivery_id").join(counts, "delivery_id", "left").select(
+        F.lit(mode).alias("mode_cumul"), "nom", F.col("label").alias("libelle"), "sha256", F.coalesce("lignes", F.lit(0)).alias("lignes"))
+    paths["report"] = _write_json(report, os.path.join(out, "report"))
+    return paths
 
 
 __all__ = [
-    "ingest_delivered_files", "ingest_each_file", "company_period_results", "provenance_manifest",
-    "transformation_log", "ingest_split_lines", "write_enriched_parquet", "write_enriched_csv",
-    "warehouse_latest_delivery_merge", "run_delivered_files_job", "run_each_file_job", "run_company_period_job",
-    "run_split_lines_job", "merge_latest_deliveries",
+    "ingest_delivered_files", "ingest_each_file", "company_period_results", "company_period_run_report", "provenance_manifest",
+    "transformation_log", "ingest_split_lines", "write_enriched_parquet", "write_enriched_csv", "write_bounded_parts", "redelivery_changes",
 ]

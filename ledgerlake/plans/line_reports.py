@@ -8,10 +8,12 @@ points a scheduler or a notebook calls.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import parse_amount, parse_date, trim_ws
 from ledgerlake.operators import controls, labels, pnl, profile, review
 from ledgerlake.operators.enrich import account_columns, account_text, balance_columns, calendar_columns, enrich
+from ledgerlake.operators.joins import join_small
 from ledgerlake.operators.lines import distinct_lines, typed_lines as type_distinct_lines
 from ledgerlake.schema import AMOUNT_COLUMNS, DATE_COLUMNS, TEXT_COLUMNS
 from ledgerlake.sources.tables import company_registry, deliveries, fec_lines, read_table
@@ -296,14 +298,20 @@ def row_tranches(spark: SparkSession, folder: str) -> DataFrame:
     return tranches(d, ["delivery_id", "line_no"])
 
 
+STACKING_ORDER = ["batch_id", "position_in_batch", "delivery_id", "line_no"]
+
+
+def stacking_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery: company, period and place in the stacked ledger."""
+    log = deliveries(spark, folder).select("delivery_id", "batch_id", F.col("position").alias("position_in_batch"))
+    return _labels(spark, folder).join(log, "delivery_id")
+
+
 def sheet_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Bounded output parts of the stacked ledger: one, one per period, or slices of large periods."""
     from ledgerlake.operators.ordinal import sheet_names
-    d = distinct_lines(_lines(spark, folder), [])
-    log = deliveries(spark, folder).select("delivery_id", "batch_id", "position")
-    j = d.join(_labels(spark, folder).select("delivery_id", "Exercice"), "delivery_id", "left").join(log, "delivery_id", "left")
-    named = sheet_names(j, "Exercice", ["batch_id", "position", "delivery_id", "line_no"])
-    return named.select("delivery_id", "line_no", "Exercice", "sheet_name")
+    lines = join_small(distinct_lines(_lines(spark, folder), []), stacking_order(spark, folder), "delivery_id", "left")
+    return sheet_names(lines, "Exercice", STACKING_ORDER).select("delivery_id", "line_no", "Exercice", "sheet_name")
 
 
 def audit_sample(spark: SparkSession, folder: str) -> DataFrame:

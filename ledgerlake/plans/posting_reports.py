@@ -16,7 +16,7 @@ from ledgerlake.operators import posting
 from ledgerlake.operators.ingest import typed_file_lines
 from ledgerlake.plans.workspace import run_folder
 from ledgerlake.sources import files as fl
-from ledgerlake.sources.tables import read_table
+from ledgerlake.sources.tables import ledger_folder, read_table
 
 
 def _posted(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,24 +51,17 @@ def raw_ledger_text(spark: SparkSession, folder: str) -> DataFrame:
     return raw.select("EcritureNum", "line", "JournalCode", "EcritureDate", "CompteNum", "Debit", "Credit", "PieceRef", "EcritureLib")
 
 
-def read_delivered_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Files under ``folder`` as delivered files: delivery_id (hash of the path), path, length, content."""
-    raw = (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
-           .load(folder))
-    return raw.select(F.xxhash64("path").alias("delivery_id"), "path", "length", "content")
-
-
 def posted_ledger_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the posted ledger as raw files, read them back through detection, scan and typing."""
     raw = posting.raw_text_fields(_posted(spark, folder))
     out = os.path.join(run_folder(spark, "posted_ledger_roundtrip"), "files")
     posting.write_raw_files(raw, out)
-    files = read_delivered_folder(spark, out)
-    manifest = fl.file_manifest(files.select("delivery_id", "path", "content"), keep=["delivery_id", "path"])
-    ok = manifest.where((F.col("status") == "ok") & (F.col("separator") == "\t"))
-    typed = typed_file_lines(fl.scan_with_manifest(files, ok))
+    typed = typed_file_lines(fl.scan_lines(ledger_folder(spark, out, recursive=True)))
     order = Window.partitionBy("delivery_id", "EcritureNum").orderBy("line_no")
     return typed.select(
         "EcritureNum", F.row_number().over(order).cast("int").alias("line"), "JournalCode", "EcritureDate",
         "CompteNum", "Debit", "Credit",
     )
+
+
+__all__ = ["post_orders_to_ledger", "pnl_posted_orders", "posting_balance_check", "raw_ledger_text", "posted_ledger_roundtrip"]

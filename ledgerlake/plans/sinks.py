@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame
 FORMATS = ("parquet", "csv", "json")
 
 
-def write_ledger(df: DataFrame, path: str, fmt: str | None = None, partition_by: list[str] | None = None,
-                 only_touched: bool = False) -> str:
+def write_ledger(df: DataFrame, path: str, fmt: str | None = None, partition_by: list[str] | None = None) -> str:
     """Write ``df`` to ``path`` as Parquet (the default, snappy), ';'-separated CSV with a header, or JSON.
 
-    The output is replaced as a whole; with ``only_touched`` a partitioned write
-    replaces only the partitions present in ``df`` and keeps the others.
+    The output is replaced as a whole.
     """
     fmt = (fmt or "parquet").lower()
     if fmt not in FORMATS:
@@ -20,13 +18,11 @@ def write_ledger(df: DataFrame, path: str, fmt: str | None = None, partition_by:
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
-        if only_touched:
-            w = w.option("partitionOverwriteMode", "dynamic")
     if fmt == "parquet":
         w.option("compression", "snappy").parquet(path)
     elif fmt == "csv":
         (w.option("sep", ";").option("header", True).option("quote", '"').option("escape", '"')
-         .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False)
+         .option("emptyValue", "").option("nullValue", "").option("ignoreLeadingWhiteSpace", False)
          .option("ignoreTrailingWhiteSpace", False).csv(path))
     else:
         w.option("ignoreNullFields", False).json(path)

@@ -86,6 +86,8 @@ STEP_DESCRIPTIONS = {
     "calcul_sens": "Calcul du sens débit/crédit",
     "reorganisation_colonnes": "Réorganisation des colonnes",
     "export_donnees": "Export des données",
+    "enrichissement": "Enrichissement du grand livre",
+    "export": "Écriture du grand livre enrichi",
 }
 ENRICH_STEPS = [
     "ajout_racine", "ajout_classe_lib", "ajout_sous_racine",

@@ -73,6 +73,7 @@ def _utf16_parts(content: Column) -> tuple[Column, Column]:
 
 
 def utf16_valid(content: Column | str) -> Column:
+    """Whether the bytes are whole UTF-16 units without an unpaired surrogate."""
     c = col_of(content)
     be, body = _utf16_parts(c)
     even = (F.length(c) % 2) == 0
@@ -80,13 +81,14 @@ def utf16_valid(content: Column | str) -> Column:
     return even & ~bad
 
 
-def encoding_checks(content: Column | str) -> dict[str, Column]:
-    """Whole-content validity per candidate encoding."""
+def encoding_checks(content: Column | str, text: Column | None = None) -> dict[str, Column]:
+    """Whole-content validity per candidate encoding; ``text`` is the byte text where it is at hand."""
     c = col_of(content)
+    text = byte_text(c) if text is None else text
     return {
         "utf-8": F.is_valid_utf8(c.cast("string")),
         "utf-16": utf16_valid(c),
-        "cp1252": ~byte_text(c).rlike(_CP1252_INVALID),
+        "cp1252": ~text.rlike(_CP1252_INVALID),
         "iso-8859-1": F.lit(True),
     }
 
@@ -162,7 +164,7 @@ def header_fields(header: Column | str, separator: Column | str | None = None, s
 
 def header_recognised(fields: Column) -> Column:
     """At least 15 names, the first exactly 'JournalCode', at least 3 others from the norm."""
-    others = F.filter(F.slice(fields, F.lit(2), F.size(fields)), lambda x: F.array_contains(_norm_array(), x))
+    others = F.filter(F.slice(fields, F.lit(2), F.greatest(F.size(fields), F.lit(0))), lambda x: F.array_contains(_norm_array(), x))
     return F.coalesce(
         (F.size(fields) >= 15) & (F.element_at(fields, 1) == "JournalCode") & (F.size(others) >= 3),
         F.lit(False),
@@ -179,8 +181,8 @@ def detect_formats(files: DataFrame, keep: list[str] | None = None) -> DataFrame
     c = F.col("content")
     s1 = files.select(
         *keep,
+        c.alias("_c"),
         F.length(c).alias("_n"),
-        F.is_valid_utf8(c.cast("string")).alias("_ok_utf8"),
         byte_text(c).alias("_t"),
         byte_text(F.substring(c, 1, HEADER_PREFIX_BYTES + 2)).alias("_p"),
     )
@@ -204,41 +206,29 @@ def detect_formats(files: DataFrame, keep: list[str] | None = None) -> DataFrame
 
     u16_pre = u16_line(pre16)
     u16 = F.when((F.length(u16_pre) <= F.length(pre16) - 2) | ~longer, u16_pre).otherwise(u16_line(body))
-    s2 = s1.select(
-        *keep, "_ok_utf8",
-        be.alias("_be"),
-        (((F.col("_n") % 2) == 0) & ~F.when(be, body.rlike(_UTF16BE_BAD)).otherwise(body.rlike(_UTF16LE_BAD))).alias("_ok_utf16"),
-        (~t.rlike(_CP1252_INVALID)).alias("_ok_cp1252"),
-        first.alias("_first"),
-        u16.alias("_u16"),
-    )
+    carried = [*keep, "_c", "_n", "_t"]
+    s2 = s1.select(*carried, be.alias("_be"), first.alias("_first"), u16.alias("_u16"))
     heads = header_lines(F.col("_first"), F.col("_be"), F.col("_u16"))
     keys = {e: f"_h_{_ENC_KEYS[e]}" for e in ENCODINGS}
-    s3 = s2.select(*keep, "_ok_utf8", "_ok_utf16", "_ok_cp1252", *[heads[e].alias(keys[e]) for e in ENCODINGS])
-    rec = {}
-    for e in ENCODINGS:
-        expr = None
-        for sp in SEPARATORS:
-            r = header_recognised(header_fields(keys[e], sep=sp))
-            expr = F.when(r, F.lit(sp)) if expr is None else expr.when(r, F.lit(sp))
-        rec[e] = expr.alias(f"_s_{_ENC_KEYS[e]}")
-    s4 = s3.select("*", *rec.values())
-    valid = {"utf-8": F.col("_ok_utf8"), "utf-16": F.col("_ok_utf16"), "cp1252": F.col("_ok_cp1252"), "iso-8859-1": F.lit(True)}
-    enc = sep = head = None
-    any_header = F.lit(False)
+    found = {e: f"_s_{_ENC_KEYS[e]}" for e in ENCODINGS}
+    s3 = s2.select(*carried, *[heads[e].alias(keys[e]) for e in ENCODINGS])
+    rec = []
     for e in ENCODINGS:
-        found = F.col(f"_s_{_ENC_KEYS[e]}")
-        ok = found.isNotNull() & valid[e]
-        any_header = any_header | found.isNotNull()
-        enc = F.when(ok, F.lit(e)) if enc is None else enc.when(ok, F.lit(e))
-        sep = F.when(ok, found) if sep is None else sep.when(ok, found)
-        head = F.when(ok, F.col(keys[e])) if head is None else head.when(ok, F.col(keys[e]))
-    s5 = s4.select(*keep, enc.alias("encoding"), sep.alias("separator"), head.alias("_head"), any_header.alias("_any"))
-    status = F.when(F.col("encoding").isNotNull(), F.lit("ok")).when(F.col("_any"), F.lit("undecodable")).otherwise(F.lit("unrecognised"))
-    return s5.select(
-        *keep, "encoding", "separator", status.alias("status"),
-        F.when(F.col("encoding").isNotNull(), header_fields("_head", separator="separator")).alias("header_columns"),
-    )
+        options = [F.when(header_recognised(header_fields(keys[e], sep=sp)), F.lit(sp)) for sp in SEPARATORS]
+        rec.append(F.coalesce(*options).alias(found[e]))
+    s4 = s3.select("*", *rec)
+    # The whole content is checked only in encodings whose header was recognised, up to the first that decodes it.
+    valid = encoding_checks("_c", t)
+    encoding = F.coalesce(*[F.when(F.col(found[e]).isNotNull() & valid[e], F.lit(e)) for e in ENCODINGS])
+    s5 = s4.select(*keep, *keys.values(), *found.values(), encoding.alias("encoding"))
+
+    def of_encoding(columns: dict[str, str]) -> Column:
+        return F.coalesce(*[F.when(F.col("encoding") == e, F.col(columns[e])) for e in ENCODINGS])
+
+    status = F.when(F.col("encoding").isNotNull(), F.lit("ok")).when(
+        F.coalesce(*found.values()).isNotNull(), F.lit("undecodable")).otherwise(F.lit("unrecognised"))
+    s6 = s5.select(*keep, "encoding", of_encoding(found).alias("separator"), status.alias("status"), of_encoding(keys).alias("_head"))
+    return s6.select(*keep, "encoding", "separator", "status", header_fields("_head", separator="separator").alias("header_columns"))
 
 
 def detect_file_format(files: DataFrame) -> DataFrame:
@@ -316,18 +306,27 @@ def split_fields(line: Column, separator: Column) -> Column:
     )
 
 
-def scan_detected(detected: DataFrame) -> DataFrame:
+def has_critical_columns(header: Column | str) -> Column:
+    """Whether a header names every column a file cannot be processed without."""
+    return F.size(missing_critical_columns(header)) == 0
+
+
+def scan_detected(detected: DataFrame, loadable_only: bool = False) -> DataFrame:
     """Body lines of files carrying ``content`` and their detection columns.
 
     One row per non-empty line after the header of each file whose status is
     'ok': delivery_id, path, line_no, encoding, separator, header_columns and
     fields (raw text, quotes resolved; an empty field is '' here and null once
-    read through ``field_of``).
+    read through ``field_of``).  ``loadable_only`` leaves out files without the
+    critical columns.
     """
     # Lines are generated only for recognised files; the status test sits inside
     # the generator rather than in a filter, so the optimizer cannot copy the
     # detection expressions into a pushed-down predicate.
-    text = F.when(F.col("status") == "ok", F.split(decoded_text("content", "encoding"), "\r\n|\r|\n", -1))
+    wanted = F.col("status") == "ok"
+    if loadable_only:
+        wanted = wanted & has_critical_columns("header_columns")
+    text = F.when(wanted, F.split(decoded_text("content", "encoding"), "\r\n|\r|\n", -1))
     # Position of every norm column in the file's header, found once per file.
     positions = [F.array_position(F.col("header_columns"), F.lit(n)).cast("int").alias(_position_column(n))
                  for n in NORM_COLUMNS]
@@ -343,17 +342,12 @@ def scan_detected(detected: DataFrame) -> DataFrame:
     )
 
 
-def scan_lines(files: DataFrame) -> DataFrame:
-    """Detect every file's format and return the body lines of the recognised ones."""
-    return scan_detected(detect_formats(files, keep=["delivery_id", "path", "content"]))
-
+def scan_lines(files: DataFrame, loadable_only: bool = False) -> DataFrame:
+    """Detect every file's format and return the body lines of the recognised ones, in one pass over the bytes.
 
-def scan_with_manifest(files: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Body lines of the files listed in ``manifest`` (delivery_id, encoding, separator, header_columns, status)."""
-    from ledgerlake.operators.joins import join_small
-
-    m = manifest.select("delivery_id", "encoding", "separator", "header_columns", "status")
-    return scan_detected(join_small(files.select("delivery_id", "path", "content"), m, "delivery_id"))
+    Labels and other facts of a file are joined to its lines, never to its content.
+    """
+    return scan_detected(detect_formats(files, keep=["delivery_id", "path", "content"]), loadable_only)
 
 
 def _position_column(name: str) -> str:

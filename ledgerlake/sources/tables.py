@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(folder: str, name: str) -> str:
@@ -52,3 +53,13 @@ def spread_files(files: DataFrame) -> DataFrame:
 def delivered_files(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
     """The delivered files table projected to ``columns``."""
     return spread_files(read_table(spark, folder, "fec_files", columns))
+
+
+def ledger_folder(spark: SparkSession, folder: str, file_id: Column | None = None, recursive: bool = False) -> DataFrame:
+    """The ``.txt`` and ``.csv`` files of ``folder`` as delivered files: delivery_id, path, length, content.
+
+    ``file_id`` gives the delivery_id from the file's columns; by default it is a hash of the path.
+    """
+    found = (spark.read.format("binaryFile").option("pathGlobFilter", "*.{txt,csv,TXT,CSV}")
+             .option("recursiveFileLookup", recursive).load(folder))
+    return found.select((F.xxhash64("path") if file_id is None else file_id).alias("delivery_id"), "path", "length", "content")

@@ -41,23 +41,6 @@ def test_empty_input_reads_back_empty(spark, scratch):
     assert jobs.read_back(spark, os.path.join(scratch, "e"), ["label"]).count() == 0
 
 
-def test_warehouse_merge_does_not_depend_on_order(spark, small, scratch):
-    raw, log = fec_lines(spark, small), deliveries(spark, small)
-    enriched, _ = jobs.labelled_split_lines(raw, log)
-    cand = log.join(raw.select("delivery_id").distinct(), "delivery_id", "left_semi").select("delivery_id", "path", "uploaded_at")
-    first_half = cand.join(cand.groupBy("path").agg(F.max("uploaded_at").alias("uploaded_at")), ["path", "uploaded_at"], "left_anti")
-    a, b = os.path.join(scratch, "a"), os.path.join(scratch, "b")
-    jobs.merge_latest_deliveries(spark, a, cand, enriched, os.path.join(scratch, "sa"))
-    jobs.merge_latest_deliveries(spark, b, cand, enriched, os.path.join(scratch, "sb1"))
-    jobs.merge_latest_deliveries(spark, b, first_half, enriched, os.path.join(scratch, "sb2"))
-    ra = spark.read.parquet(a).select(*jobs.ENRICHED_COLUMNS)
-    rb = spark.read.parquet(b).select(*jobs.ENRICHED_COLUMNS)
-    assert ra.count() == rb.count()
-    assert ra.exceptAll(rb).count() == 0
-    winners = cand.groupBy("path").agg(F.max(F.struct("uploaded_at", "delivery_id")).alias("w")).select(F.col("w.delivery_id").alias("delivery_id"))
-    assert ra.select("delivery_id").distinct().join(winners, "delivery_id", "left_anti").count() == 0
-
-
 def test_delivered_files_job_quarantines_and_reports(spark, small, scratch):
     from ledgerlake.sources.tables import read_table
     files = read_table(spark, small, "fec_files", ["delivery_id", "path", "length", "content"])
