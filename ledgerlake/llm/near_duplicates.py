@@ -78,7 +78,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums[0, full] = np.add.reduceat(mix(values), starts)
             sums[1, full] = np.add.reduceat(mix(values ^ np.uint64(0x5851F42D4C957F2D)), starts)
             minima = _minima(values, starts)
-        bands = minima.reshape(len(minima), -1, BAND_ROWS)
+        bands = minima.reshape(len(minima), PERMUTATIONS // BAND_ROWS, BAND_ROWS)
         keys = np.zeros(bands.shape[:2], np.uint64) + np.arange(bands.shape[1], dtype=np.uint64)
         for i in range(BAND_ROWS):
             keys = mix(keys ^ bands[:, :, i]) + np.uint64(i + 1)
