@@ -13,7 +13,8 @@ records is stored, compressed and checked once.
 
 Defined results: null html is an empty payload; a record without a URL has no
 target header; line ends in a URL are written as %0D and %0A; captures are told
-apart by id, so a repeated row repeats its record.
+apart by id, so a repeated row repeats its record; captures without an id come
+before all others and have an empty record name.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from ledgerlake.llm.staging import staged
 RESPONSE, REVISIT = "response", "revisit"
 HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# Stands for a missing id while captures are compared.
+_NO_ID = -(1 << 63)
 
 
 def _captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,13 +49,13 @@ def _captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _record_id(column: str):
-    return F.concat(F.lit("<urn:capture:"), F.col(column).cast("string"), F.lit(">"))
+    return F.concat(F.lit("<urn:capture:"), F.when(F.col(column) != _NO_ID, F.col(column).cast("string")).otherwise(""), F.lit(">"))
 
 
 def write_archive(pages: DataFrame, path: str, captured_at: str, revisit_from_bytes: int = 0, id_column: str = "page_id",
                   url_column: str = "url", html_column: str = "html") -> None:
     """Write a record for every row of ``pages`` under ``path``; ``captured_at`` is the WARC date of this crawl."""
-    captures = staged(pages.select(F.col(id_column).cast("long").alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
+    captures = staged(pages.select(F.coalesce(F.col(id_column).cast("long"), F.lit(_NO_ID)).alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
                       .mapInArrow(_captures, "id long, url string, digest binary, sha1 string, n_bytes long, payload binary"), "captures")
     origins = staged(captures.groupBy("digest").agg(F.max("id").alias("origin")), "capture-origins")
     stored = origins.select("digest", F.col("origin").alias("id"))
@@ -70,7 +73,7 @@ def write_archive(pages: DataFrame, path: str, captured_at: str, revisit_from_by
         line("Content-Type", F.lit("application/http; msgtype=response")),
         line("Content-Length", (F.when(revisits, 0).otherwise(F.col("n_bytes")) + len(HTTP_HEADER)).cast("string")), F.lit("\r\n"), F.lit(HTTP_HEADER))
     (captures.select("id", "url", "digest", "sha1", "n_bytes").join(origins, "digest")
-     .select("id", header.alias("header"), "digest").write.parquet(f"{path}/records"))
+     .select(F.nullif("id", F.lit(_NO_ID)).alias("id"), header.alias("header"), "digest").write.parquet(f"{path}/records"))
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
