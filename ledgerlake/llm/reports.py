@@ -59,7 +59,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learnt from four fifths of the labelled ones."""
     docs = read_table(spark, folder, "documents", ["doc_id", "text", "lang"])
-    held_out = fold(F.col("doc_id"), 5) == 0
+    held_out = F.coalesce(fold(F.col("doc_id"), 5) == 0, F.lit(True))
     model = fit_languages(docs.where(~held_out))
     return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
@@ -95,6 +95,6 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from three quarters of the labelled ones."""
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
-    held_out = fold(F.col("doc_id"), 4) == 2
+    held_out = F.coalesce(fold(F.col("doc_id"), 4) == 2, F.lit(True))
     model = fit_toxicity(docs, read_table(spark, folder, "labels", ["doc_id", "toxic"]).where(~held_out))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
