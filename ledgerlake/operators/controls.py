@@ -150,9 +150,13 @@ def entries_outside_period(lines: DataFrame, period_labels: DataFrame) -> DataFr
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
-    """Groups of lines of one delivery whose 18 raw ledger values are equal."""
-    d = distinct_lines(lines, NORM_COLUMNS)
-    g = d.groupBy("delivery_id", *NORM_COLUMNS).agg(
+    """Groups of lines of one delivery whose 18 raw ledger values are equal.
+
+    Lines are compared by the SHA-256 of their values, so no text is shuffled.
+    JSON tells a null from an empty text and one column from the next.
+    """
+    values = F.unhex(F.sha2(F.to_json(F.struct(*NORM_COLUMNS)), 256))
+    g = lines.select("delivery_id", "line_no", values.alias("values")).distinct().groupBy("delivery_id", "values").agg(
         F.min("line_no").alias("first_line"),
         F.count(F.lit(1)).alias("copies"),
         F.sort_array(F.collect_list("line_no")).alias("line_nos"),
