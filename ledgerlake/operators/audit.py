@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import parse_amount, parse_date, trim_ws
-from ledgerlake.operators.joins import join_small
+from ledgerlake.operators.joins import join_small, small_side
 from ledgerlake.operators.lines import distinct_lines
 
 
@@ -58,20 +58,20 @@ def monetary_unit_sample(lines: DataFrame, labels: DataFrame, sample_size: int =
 def score_entries(lines: DataFrame, labels: DataFrame, sectors: DataFrame) -> DataFrame:
     """One row per journal entry with its size z-scores against company and sector, flags and a score."""
     d = distinct_lines(lines, ["JournalCode", "EcritureNum", "EcritureDate", "ValidDate", "Debit", "Credit"])
-    e = d.groupBy("delivery_id", trim_ws("JournalCode").alias("JournalCode"), trim_ws("EcritureNum").alias("EcritureNum")).agg(
+    entries = d.groupBy("delivery_id", trim_ws("JournalCode").alias("JournalCode"), trim_ws("EcritureNum").alias("EcritureNum")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(parse_amount("Debit")).alias("debit"),
         F.sum(parse_amount("Credit")).alias("credit"),
         F.min(parse_date("EcritureDate")).alias("entry_date"),
         F.max(parse_date("ValidDate")).alias("valid_date"),
-    )
+    ).withColumn("log_amount", F.log10(F.greatest("debit", "credit").cast("double") + 1.0))
     tags = labels.select("delivery_id", "Exercice").join(sectors.select("delivery_id", "siren", "activite_principale"), "delivery_id", "left")
-    e = join_small(e, tags, "delivery_id", "left")
-    size = F.log10(F.greatest(F.col("debit"), F.col("credit")).cast("double") + 1.0)
-    e = e.select("*", size.alias("log_amount"))
-    company = e.groupBy("siren").agg(F.avg("log_amount").alias("c_mean"), F.stddev_pop("log_amount").alias("c_sd"))
-    sector = e.groupBy("activite_principale").agg(F.avg("log_amount").alias("s_mean"), F.stddev_pop("log_amount").alias("s_sd"))
-    j = e.join(company, "siren", "left").join(sector, "activite_principale", "left")
+    tagged = entries.select("delivery_id", "log_amount").join(small_side(tags), "delivery_id")
+    company = tagged.groupBy("siren").agg(F.avg("log_amount").alias("c_mean"), F.stddev_pop("log_amount").alias("c_sd"))
+    sector = tagged.groupBy("activite_principale").agg(F.avg("log_amount").alias("s_mean"), F.stddev_pop("log_amount").alias("s_sd"))
+    # History meets the few deliveries first: no entry is shuffled by its company or sector, of which some are very large.
+    history = tags.join(company, "siren", "left").join(sector, "activite_principale", "left")
+    j = entries.join(history, "delivery_id", "left")
     zc = F.when(F.col("c_sd") > 0, (F.col("log_amount") - F.col("c_mean")) / F.col("c_sd"))
     zs = F.when(F.col("s_sd") > 0, (F.col("log_amount") - F.col("s_mean")) / F.col("s_sd"))
     weekend = F.dayofweek("entry_date").isin(1, 7)
