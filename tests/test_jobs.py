@@ -62,12 +62,13 @@ def test_join_small_broadcasts_only_under_the_bound(spark):
     import contextlib
     import io
 
-    small = join_small(lines, table, "delivery_id", max_rows=100)
-    big = join_small(lines, table, "delivery_id", max_rows=5)
-    plan = io.StringIO()
-    with contextlib.redirect_stdout(plan):
-        small.explain(True)
-    assert "broadcast" in plan.getvalue().lower()
+    small = join_small(lines, table, "delivery_id")
+    big = join_small(lines, table, "delivery_id", max_bytes=5)
+    for joined, broadcast in ((small, True), (big, False)):
+        plan = io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            joined.explain(True)
+        assert ("strategy=broadcast" in plan.getvalue()) == broadcast
     assert sorted(small.collect()) == sorted(big.collect())
     assert small.count() == 1000
 
