@@ -2,8 +2,10 @@
 
 Features are the hashed n-grams present in a text, each scaled by its naive
 Bayes log-count ratio between toxic and clean training texts; a logistic
-regression over the scaled features gives the score.  Training reads a bounded
-sample of labelled texts; the score is calibrated back to the share of toxic
+regression over the scaled features gives the score.  The model holds the grams
+whose surplus in toxic texts is least likely to be chance (likelihood ratio);
+long ones tell a word apart whose short pieces are common in clean texts.
+Training reads a bounded sample of labelled texts; the score is calibrated back to the share of toxic
 texts among all labelled ones.
 
 Defined results: texts that are null or empty have no features and score the
@@ -17,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.ngrams import gram_hashes
@@ -25,8 +27,8 @@ from ledgerlake.llm.sampling import bounded_sample
 from ledgerlake.llm.shingles import text_slices
 from ledgerlake.llm.staging import staged
 
-GRAM_SIZES = (4, 5)
-TABLE_BITS = 20
+GRAM_SIZES = (4, 5, 6, 8)
+TABLE_BITS = 22
 TRAINING_ROWS_PER_LABEL = 8_000
 MODEL_FEATURES = 5_000
 LEAST_TEXTS = 4
@@ -58,7 +60,7 @@ def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels = np.array(part["toxic"].to_pylist(), np.int64)
         text_of, grams = _present(part["text"], everything)
         for label in (0, 1):
-            counts[label] += np.bincount(grams[labels[text_of] == label], minlength=1 << TABLE_BITS)
+            np.add.at(counts[label], grams[labels[text_of] == label], 1)
     found = np.flatnonzero(counts.any(axis=0))
     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[1, found]), pa.array(counts[0, found])], ["gram", "toxic", "clean"])
 
@@ -88,6 +90,17 @@ def _regression(grams: np.ndarray, bounds: np.ndarray, labels: np.ndarray, scale
     return weights[:-1], weights[-1]
 
 
+def _surprise(found: Column, expected: Column) -> Column:
+    return F.when(found > 0, found * F.log(found / expected)).otherwise(0.0)
+
+
+def _surplus(toxic_texts: int, clean_texts: int) -> Column:
+    """Likelihood ratio of a gram's ``toxic`` and ``clean`` counts against equal shares of both kinds."""
+    share = (F.col("toxic") + F.col("clean")) / (toxic_texts + clean_texts)
+    parts = [(F.col(kind), F.lit(texts)) for kind, texts in (("toxic", toxic_texts), ("clean", clean_texts))]
+    return sum(_surprise(found, texts * share) + _surprise(texts - found, texts * (1 - share)) for found, texts in parts)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> ToxicityModel | None:
     """Learn from about ``TRAINING_ROWS_PER_LABEL`` texts of each label; None unless both labels occur."""
     marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic")).where("id is not null and toxic in (0, 1)")
@@ -102,8 +115,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     sums = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not sums[0] or not sums[1]:
         return None
+    read = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     ratio = F.log((F.col("toxic") + 1) / (sums[0] + 1)) - F.log((F.col("clean") + 1) / (sums[1] + 1))
-    chosen = (counts.select("gram", ratio.alias("ratio"), (F.abs(ratio) * F.sqrt(F.greatest("toxic", "clean"))).alias("strength"))
+    chosen = (counts.where(F.col("toxic") * read[0] > F.col("clean") * read[1])
+              .select("gram", ratio.alias("ratio"), _surplus(read[1], read[0]).alias("strength"))
               .orderBy(F.desc("strength"), "gram").limit(MODEL_FEATURES).toPandas().sort_values("gram"))
     selected = np.zeros(1 << TABLE_BITS, bool)
     selected[chosen["gram"]] = True
@@ -123,10 +138,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
 
 def _score(model: ToxicityModel | None):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used = model.weights != 0 if model is not None else None
         for part in text_slices(batches):
             scores = np.zeros(part.num_rows)
             if model is not None:
-                text_of, grams = _present(part["text"], model.weights != 0)
+                text_of, grams = _present(part["text"], used)
                 sums = np.bincount(text_of, model.weights[grams], minlength=part.num_rows) + model.intercept
                 scores = 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
             yield pa.RecordBatch.from_arrays([part["id"], pa.array(scores), pa.array((scores >= THRESHOLD).astype(np.int32))], ["id", "score", "predicted"])

@@ -51,3 +51,19 @@ def test_toxicity_of_unseen_texts(spark):
     got = {r.doc_id: r for r in score_toxicity(docs, model).collect()}
     assert all(got[i].predicted == toxic for i, _, toxic in rows if i >= 300)
     assert got[1000].score == got[1001].score and 0 <= got[1000].score <= 1
+
+
+def test_a_toxic_word_made_of_common_pieces(spark):
+    # A made-up insult; every run of five of its letters also occurs in harmless made-up words.
+    rng, insult = random.Random(4), "grubnackel"
+    pieces = ["o" + insult[i : i + 5] + "o" for i in range(len(insult) - 4)] + [insult[:4] + "i"]
+
+    def text(toxic):
+        words = prose("aa", rng, 40).split() + pieces + [insult + "o"] * toxic
+        rng.shuffle(words)
+        return " ".join(words)
+
+    rows = [(i, text(i % 8 == 0), int(i % 8 == 0)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs.select("doc_id", "text"), docs.where("doc_id < 300").select("doc_id", "toxic"))
+    assert {r.doc_id for r in score_toxicity(docs, model).where("predicted = 1 and doc_id >= 300").collect()} == {i for i, _, toxic in rows if toxic and i >= 300}
