@@ -5,11 +5,13 @@ with a share of a slots releases its j-th block at slot floor(j C / a) and must
 place it before slot ceil((j + 1) C / a); earliest deadline first then keeps
 every source less than one block from its target weight at every slot.
 
-One cycle is scheduled and repeated.  When a source has no blocks left, the
-others go on in proportion to their weights, so every document is placed once.
+A cycle is longer than any table, so shares hold the weights without a rounding
+error that could add up.  When a source has no blocks left, the others go on in
+proportion to their weights, so every document is placed once.
 Sources without a weight follow after all others.
 
-The schedule depends only on the number of documents of each source.  Documents
+The schedule depends only on the number of documents of each source, and holds
+one number per block.  Documents
 are numbered in parts of bounded size, so a source with most of the documents
 does not end up in one task.
 
@@ -20,6 +22,8 @@ one by one; null ids come first within their source.
 from __future__ import annotations
 
 import heapq
+from array import array
+from collections.abc import Iterator
 from math import ceil
 
 from pyspark.sql import DataFrame, Window
@@ -28,51 +32,43 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.staging import staged
 
 BLOCK_DOCUMENTS = 16
-CYCLE_SLOTS = 1_000
+CYCLE_SLOTS = 1 << 50
 PART_DOCUMENTS = 5_000
+# Blocks of a source whose slots are kept in one row.
+ROW_BLOCKS = 256
 
 
-def pfair_cycle(shares: dict[str | None, int]) -> list[str | None]:
+def pfair_cycle(shares: dict[str | None, int]) -> Iterator[str | None]:
     """The source of each slot in one cycle of ``sum(shares)`` slots."""
     slots = sum(shares.values())
-    blocks = sorted(((j * slots // a, -(-(j + 1) * slots // a), source is not None, source or "")
-                     for source, a in shares.items() for j in range(a)), reverse=True)
-    ready: list[tuple[int, bool, str]] = []
-    order = []
+    # The next block of every source: (release, deadline, named, source, number).
+    waiting = [(0, -(-slots // a), source is not None, source or "", 0) for source, a in shares.items()]
+    heapq.heapify(waiting)
+    ready: list[tuple[int, bool, str, int]] = []
     for slot in range(slots):
-        while blocks and blocks[-1][0] <= slot:
-            heapq.heappush(ready, blocks.pop()[1:])
-        _, named, source = heapq.heappop(ready)
-        order.append(source if named else None)
-    return order
-
-
-def _schedule(blocks: dict[str | None, int], weights: dict[str | None, float]) -> list[tuple]:
-    """Rows ``(source, first block, end block, first slot, cycle slots, slots of the source in a cycle)``."""
-    left, placed, at, rows = dict(blocks), dict.fromkeys(blocks, 0), 0, []
+        while waiting and waiting[0][0] <= slot:
+            heapq.heappush(ready, heapq.heappop(waiting)[1:])
+        _, named, name, number = heapq.heappop(ready)
+        source = name if named else None
+        share, number = shares[source], number + 1
+        heapq.heappush(waiting, (number * slots // share, -(-(number + 1) * slots // share), named, name, number))
+        yield source
+
+
+def _schedule(blocks: dict[str | None, int], weights: dict[str | None, float]) -> dict[str | None, array]:
+    """The slot of every block of each source."""
+    left, slots, at = dict(blocks), {s: array("q") for s in blocks}, 0
     while left:
         active = {s: weights.get(s, 0.0) for s in left if weights.get(s, 0.0) > 0} or dict.fromkeys(left, 1.0)
         total = sum(active.values())
-        cycle = pfair_cycle({s: max(1, round(CYCLE_SLOTS * w / total)) for s, w in active.items()})
-        places: dict[str | None, list[int]] = {s: [] for s in active}
-        for slot, source in enumerate(cycle):
-            places[source].append(slot)
-        rounds = min(left[s] // len(p) for s, p in places.items())
-        count = {s: rounds * len(p) for s, p in places.items()}
-        slots = rounds * len(cycle)
-        for source in cycle:
-            if count[source] == left[source]:
+        for source in pfair_cycle({s: max(1, round(CYCLE_SLOTS * w / total)) for s, w in active.items()}):
+            slots[source].append(at)
+            at += 1
+            left[source] -= 1
+            if not left[source]:
+                del left[source]
                 break
-            count[source] += 1
-            slots += 1
-        for source, n in count.items():
-            if n:
-                rows.append((source, placed[source], placed[source] + n, at, len(cycle), places[source]))
-            placed[source] += n
-            left[source] -= n
-        at += slots
-        left = {s: n for s, n in left.items() if n}
-    return rows
+    return slots
 
 
 def tempered_weights(docs: DataFrame, source_column: str = "source", power: float = 0.5) -> dict[str | None, float]:
@@ -90,16 +86,17 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float], id_column: st
     spark = docs.sparkSession
     key, order = F.col(source_column).cast("string"), F.xxhash64(F.lit("mix"), F.col(id_column))
     counts = {r["source"]: r["count"] for r in docs.select(key.alias("source")).groupBy("source").count().collect()}
-    phases = _schedule({s: ceil(n / BLOCK_DOCUMENTS) for s, n in counts.items()}, weights)
-    plan = [(s, ceil(n / PART_DOCUMENTS), [p[1:] for p in phases if p[0] == s]) for s, n in counts.items()]
-    schedule = spark.createDataFrame(plan, "mixed string, parts long, phases array<struct<first:long,end:long,slot:long,cycle:long,places:array<int>>>")
+    slots = _schedule({s: ceil(n / BLOCK_DOCUMENTS) for s, n in counts.items()}, weights)
+    schedule = spark.createDataFrame([(s, ceil(n / PART_DOCUMENTS)) for s, n in counts.items()], "mixed string, parts long")
+    places = staged(spark.createDataFrame([(s, i // ROW_BLOCKS, of[i : i + ROW_BLOCKS].tolist()) for s, of in slots.items() for i in range(0, len(of), ROW_BLOCKS)],
+                                          "placed string, placed_row long, slots array<long>"), "mix-slots")
 
     # The hash order of a source is cut into equal ranges, each numbered on its own.
     unit = F.shiftrightunsigned(order, 11) / F.lit(float(1 << 53))
     rows = (docs.select(F.struct("*").alias("row"), key.alias("source"), F.col(id_column).alias("id"), order.alias("order"), unit.alias("unit"))
-            .join(schedule.select("mixed", "parts"), F.col("source").eqNullSafe(F.col("mixed"))).drop("mixed")
+            .join(schedule, F.col("source").eqNullSafe(F.col("mixed"))).drop("mixed")
             .withColumn("part", F.floor(F.col("unit") * F.col("parts"))))
-    sizes = (docs.select(key.alias("sized"), unit.alias("unit")).join(schedule.select("mixed", "parts"), F.col("sized").eqNullSafe(F.col("mixed")))
+    sizes = (docs.select(key.alias("sized"), unit.alias("unit")).join(schedule, F.col("sized").eqNullSafe(F.col("mixed")))
              .groupBy("sized", F.floor(F.col("unit") * F.col("parts")).alias("sized_part")).count())
     earlier = Window.partitionBy("sized").orderBy("sized_part").rowsBetween(Window.unboundedPreceding, -1)
     # Written first: its true size lets the join leave the documents where they are.
@@ -108,10 +105,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float], id_column: st
               .join(before, F.col("source").eqNullSafe(F.col("sized")) & (F.col("part") == F.col("sized_part")))
               .withColumn("rank", F.col("before") + F.col("within"))
               .withColumn("block", F.floor(F.col("rank") / BLOCK_DOCUMENTS)))
-    phase = F.filter("phases", lambda p: (F.col("block") >= p["first"]) & (F.col("block") < p["end"]))[0]
-    index = F.col("block") - F.col("phase.first")
-    share = F.size("phase.places")
-    slot = F.col("phase.slot") + F.floor(index / share) * F.col("phase.cycle") + F.element_at("phase.places", (index % share + 1).cast("int"))
-    return (ranked.join(schedule.select("mixed", "phases"), F.col("source").eqNullSafe(F.col("mixed"))).withColumn("phase", phase)
+    slot = F.element_at("slots", (F.col("block") % ROW_BLOCKS + 1).cast("int"))
+    return (ranked.join(places, F.col("source").eqNullSafe(F.col("placed")) & (F.floor(F.col("block") / ROW_BLOCKS) == F.col("placed_row")))
             .select("row", "block", slot.alias("slot"), "rank")
             .select("row", "block", "slot", (F.col("slot") * BLOCK_DOCUMENTS + F.col("rank") % BLOCK_DOCUMENTS).alias("position")))

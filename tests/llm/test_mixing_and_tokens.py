@@ -5,7 +5,7 @@ from math import ceil
 import numpy as np
 from tokenizers import Tokenizer
 
-from ledgerlake.llm.source_mixing import BLOCK_DOCUMENTS, mix_sources, pfair_cycle
+from ledgerlake.llm.source_mixing import BLOCK_DOCUMENTS, mix_sources, pfair_cycle, tempered_weights
 from ledgerlake.llm.token_files import read_token_files, token_index, write_token_files
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -35,6 +35,17 @@ def test_mix_places_every_document_once(spark):
     assert mix_sources(docs.limit(0), {}).count() == 0
 
 
+def test_weights_hold_over_a_long_mix(spark):
+    # One source with a third of the documents, 19 that share the rest.
+    sizes = {"big": 160_000} | {f"s{i}": 16_000 + 160 * i for i in range(19)}
+    docs = spark.createDataFrame(list(sizes.items()), "source string, n int").selectExpr("source", "explode(sequence(1, n)) AS doc_id")
+    weights = tempered_weights(docs)
+    placed = dict.fromkeys(sizes, 0)
+    for r in mix_sources(docs, weights).selectExpr("row.source", "slot").distinct().where("slot < 15000").orderBy("slot").collect():
+        placed[r.source] += 1
+        assert all(abs(n - (r.slot + 1) * weights[s]) < 1.001 for s, n in placed.items())
+
+
 def test_token_files_hold_the_ids_of_whole_texts(spark, scratch):
     # Made-up texts with white space of all kinds and a special token.
     texts = ["One  two\n\nthree, four.\nFive", None, "", " x ", "a\u00a0b c", "it's 5.5% of (this)! ok", "<|endoftext|> a", "é à ü, 🙂 z", "word " * 5000]
