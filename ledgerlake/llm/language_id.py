@@ -3,8 +3,12 @@
 A text is the TF-IDF vector of its hashed character n-grams, scaled to length
 one.  Each language has several centroids, found by clustering the vectors of a
 bounded sample of labelled texts, so one language may hold several kinds of
-text.  The language of the most similar centroid (cosine) wins; a text farther
-from it than the training texts of its length is rejected.
+text.  The language of the most similar centroid (cosine) wins.
+
+A text is rejected when it is farther from its centroid than nearly all training
+texts of its length, measured on centroids learnt without them, or when most of
+its letter pairs are foreign to every language.  The second test finds other
+scripts at any length, as long texts of all kinds share many hashed grams.
 
 Defined results: ``und``, rejected, score 0, for a text that is null or has no
 letter, and for all texts when there is nothing to learn from.
@@ -29,8 +33,13 @@ GRAM_SIZES = (2, 3, 4)
 VECTOR_BITS = 12
 TRAINING_ROWS_PER_LANGUAGE = 1_000
 CENTROIDS_PER_LANGUAGE = 4
-# A text is rejected when its similarity is below this share of the lowest seen in training at its length.
-REJECTION_SHARE = 0.5
+# Percentage of training texts of a length that may lie below its floor, and the least texts that tell one.
+FLOOR_PERCENTILE = 0.5
+LEAST_TEXTS_OF_LENGTH = 30
+PAIR_BITS = 16
+# A pair of bytes belongs to a language when over this share of its texts hold it.
+PAIR_SHARE = 0.01
+LEAST_FAMILIAR = 0.5
 UNKNOWN = "und"
 
 
@@ -42,6 +51,8 @@ class LanguageModel:
     language_of: np.ndarray
     # Lowest accepted similarity, by the binary logarithm of the number of grams.
     floors: np.ndarray
+    # Which hashed pairs of bytes belong to a language.
+    pairs: np.ndarray
 
 
 def gram_counts(texts: pa.Array) -> np.ndarray:
@@ -80,14 +91,33 @@ def _cluster(vectors: np.ndarray, clusters: int, rounds: int = 12) -> np.ndarray
 def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches):
         rows = gram_counts(part["text"]).astype(np.int32)
-        yield pa.RecordBatch.from_arrays([part["lang"], pa.array([r.tobytes() for r in rows], pa.binary())], ["lang", "counts"])
+        pairs, text_of = gram_hashes(part["text"], 2, PAIR_BITS)
+        found = np.unique((text_of << PAIR_BITS) | pairs)
+        lists = np.split((found & ((1 << PAIR_BITS) - 1)).astype(np.int32), np.searchsorted(found >> PAIR_BITS, np.arange(1, part.num_rows)))[: part.num_rows]
+        yield pa.RecordBatch.from_arrays([part["lang"], *(pa.array([r.tobytes() for r in c], pa.binary()) for c in (rows, lists))], ["lang", "counts", "pairs"])
+
+
+def _floors(vectors: np.ndarray, labels: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Lowest accepted similarity of each length class; 0 below the shortest class with enough texts."""
+    nearest, half = np.ones(len(vectors)), np.zeros(len(vectors), int)
+    for name in set(labels.tolist()):
+        half[labels == name] = np.arange((labels == name).sum()) % 2
+    for part in (0, 1):
+        others = [vectors[(labels == name) & (half != part)] for name in set(labels.tolist())]
+        centroids = [_cluster(v, CENTROIDS_PER_LANGUAGE) for v in others if len(v)]
+        if centroids:
+            nearest[half == part] = (vectors[half == part] @ np.concatenate(centroids).T).max(axis=1)
+    known = np.flatnonzero(np.bincount(classes, minlength=64) >= LEAST_TEXTS_OF_LENGTH)
+    if not len(known):
+        return np.zeros(64)
+    return np.interp(np.arange(64), known, [np.percentile(nearest[classes == i], FLOOR_PERCENTILE) for i in known], left=0.0)
 
 
 def fit_languages(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> LanguageModel | None:
     """Learn from about ``TRAINING_ROWS_PER_LANGUAGE`` whole texts of each language; None without labelled texts."""
     rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang"))
     sample = bounded_sample(rows.where("lang is not null and text is not null"), "lang", "id", TRAINING_ROWS_PER_LANGUAGE)
-    table = sample.select("text", "lang").mapInArrow(_count_rows, "lang string, counts binary").toArrow()
+    table = sample.select("text", "lang").mapInArrow(_count_rows, "lang string, counts binary, pairs binary").toArrow()
     if not table.num_rows:
         return None
     counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32).reshape(table.num_rows, -1)
@@ -97,11 +127,12 @@ def fit_languages(labelled: DataFrame, id_column: str = "doc_id", text_column: s
     languages = sorted(set(labels.tolist()))
     clusters = [_cluster(vectors[labels == name], CENTROIDS_PER_LANGUAGE) for name in languages]
     centroids = np.concatenate(clusters)
-    nearest, classes = (vectors @ centroids.T).max(axis=1), _length_class(counts)
-    lowest = [nearest[classes <= i].min(initial=1.0) if (classes == i).any() else np.nan for i in range(64)]
-    known = np.flatnonzero(~np.isnan(lowest))
-    floors = REJECTION_SHARE * np.interp(np.arange(64), known, np.array(lowest)[known])
-    return LanguageModel(languages, weights, centroids, np.repeat(np.arange(len(languages)), [len(c) for c in clusters]), floors)
+    pairs, pair_lists = np.zeros(1 << PAIR_BITS, bool), np.array(table["pairs"].to_pylist(), object)
+    for name in languages:
+        holders = np.bincount(np.frombuffer(b"".join(pair_lists[labels == name]), np.int32), minlength=len(pairs))
+        pairs |= holders > PAIR_SHARE * (labels == name).sum()
+    language_of = np.repeat(np.arange(len(languages)), [len(c) for c in clusters])
+    return LanguageModel(languages, weights, centroids, language_of, _floors(vectors, labels, _length_class(counts)), pairs)
 
 
 def _nearest(texts: pa.Array, model: LanguageModel | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -115,7 +146,9 @@ def _nearest(texts: pa.Array, model: LanguageModel | None) -> tuple[np.ndarray,
     best = similarity.max(axis=1)
     names[readable] = np.array(model.languages, object)[model.language_of[similarity.argmax(axis=1)]][readable]
     score[readable] = np.clip(best, 0, 1)[readable]
-    return names, score, ~readable | (best < model.floors[_length_class(counts)])
+    pairs, text_of = gram_hashes(texts, 2, PAIR_BITS)
+    familiar = np.bincount(text_of, model.pairs[pairs], minlength=len(texts)) / np.maximum(np.bincount(text_of, minlength=len(texts)), 1)
+    return names, score, ~readable | (best < model.floors[_length_class(counts)]) | (familiar < LEAST_FAMILIAR)
 
 
 def _predict(model: LanguageModel | None):

@@ -26,6 +26,20 @@ def test_languages_of_unseen_texts(spark):
     assert {r.doc_id for r in with_known_language(docs, model).collect()} == {1, 2}
 
 
+def test_other_scripts_and_odd_training_texts(spark):
+    # Made-up texts; the odd short ones are labelled but hold no word of their language.
+    rng = random.Random(5)
+    odd = [(1000 + i, text, "aa") for i, text in enumerate(["q", "zz 1", "ж", "xq jv", "漢字"])]
+    train = spark.createDataFrame([(i, prose(lang, rng), lang) for i, lang in enumerate(["aa", "bb"] * 300)] + odd, "doc_id long, text string, lang string")
+
+    def foreign(first, last, words):
+        return " ".join("".join(chr(rng.randint(first, last)) for _ in range(5)) for _ in range(words))
+
+    texts = [foreign(*script, words) for script in ((0x430, 0x44F), (0x3B1, 0x3C9), (0x4E00, 0x9FFF), (97, 122)) for words in (60, 3000)]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts + [prose("aa", rng), prose("bb", rng)])], "doc_id long, text string")
+    assert {r.doc_id for r in with_known_language(docs, fit_languages(train)).collect()} == {len(texts), len(texts) + 1}
+
+
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     docs = spark.createDataFrame([(1, "kalo mira")], "doc_id long, text string")
