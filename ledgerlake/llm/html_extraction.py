@@ -134,11 +134,13 @@ def _own_text(node) -> F.Column:
 
 
 def site_importance(parsed: DataFrame) -> DataFrame:
-    """Importance of every node of every host: ``host, node, pages, importance``."""
-    blocks = parsed.select("host", "id", F.explode("blocks").alias("block")).select("host", "id", "block.node", F.xxhash64("block.text").alias("text"))
-    pages = parsed.groupBy("host").agg(F.count("*").alias("pages"))
+    """Importance of every node of every host: ``host, node, pages, importance``.  Copies of a page count once."""
+    parsed = parsed.select("host", F.xxhash64("blocks").alias("id"), "blocks")
+    blocks = (parsed.select("host", "id", F.posexplode("blocks").alias("place", "block"))
+              .select("host", "id", "place", "block.node", F.xxhash64("block.text").alias("text")).distinct())
+    pages = parsed.select("host", "id").distinct().groupBy("host").agg(F.count("*").alias("pages"))
     spread = lambda n: F.log(n) / F.log("pages")
-    content = (blocks.distinct().groupBy("host", "node", "text").agg(F.count("*").alias("n")).join(pages, "host").where("pages > 1")
+    content = (blocks.drop("place").distinct().groupBy("host", "node", "text").agg(F.count("*").alias("n")).join(pages, "host").where("pages > 1")
                .groupBy("host", "node", "pages").agg((1 - F.sum(F.col("n") * spread("n")) / F.sum("n")).alias("content")))
     counts = blocks.groupBy("host", "node", "id").agg(F.count("*").alias("blocks")).groupBy("host", "node", "blocks").agg(F.count("*").alias("n"))
     sizes = counts.groupBy("host", "node").agg(F.sum("n").alias("with_node"), F.sum(F.col("n") * F.log("n")).alias("n_log_n"))

@@ -28,6 +28,12 @@ def test_texts_that_a_site_repeats_are_removed(spark):
     assert got == {i: f"Story {i}\nMore of {i}" for i in range(20)}
 
 
+def test_copies_of_a_page_are_not_its_template(spark):
+    rows = [(i, f"http://s.example/{i}", f"<body><div class='top'>Welcome</div><div class='story'><p>Story {max(i, 90)}</p></div></body>") for i in range(101)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {max(i, 90)}" for i in range(101)}
+
+
 def test_longest_rule_decides(spark):
     rules = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block")]
     urls = {"http://EXAMPLE.com/en/1?q=/x": ("example.com", "/en/1", "example.com/en/", "block"), "https://www.example.com/en/": ("www.example.com", "/en/", "www.example.com/en/", "allow"),
