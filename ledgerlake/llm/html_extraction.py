@@ -9,7 +9,9 @@ style (tag, class and id).  A node's importance joins two entropies:
 Branches of low importance are menus, notices and the like that the site's
 template repeats; they are removed from each page.  Elements that name
 themselves as such (``nav``, ``footer``, ``class="sidebar"`` ...) have no
-importance from the start, and a site too small to compare keeps the rest.  Text
+importance from the start, as adverts change from page to page like articles do;
+a class or id is not believed of an element that holds the article itself.  A
+site too small to compare keeps the rest.  Text
 directly in the blocks of an ``article`` or ``main`` element is the page's own.
 
 Each page is parsed once.  The statistics are sums per host and node, reduced
@@ -49,6 +51,8 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
 # Words in a class or id that name a part of the page other than its article.
 _NOISE = re.compile(r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disclaimer|footer|header|menu|nav\w*|newsletter|notices?|popup|promo\w*|"
                     r"related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:[^a-z]|$)")
+# An element with more than this share of the article's text holds the article; within it, comments can be long.
+HOLDS_ARTICLE, HOLDS_ARTICLE_WITHIN = 0.5, 0.9
 _DIGITS = re.compile(r"\d+")
 
 
@@ -60,12 +64,17 @@ class _Blocks(HTMLParser):
         self.open: list[tuple[str, str, bool]] = []
         self.hidden = 0
         self.words: list[str] = []
-        self.blocks: list[tuple[str, str]] = []
+        # Style, text, whether in the article, and the numbers of the open elements named as noise.
+        self.found: list[tuple[str, str, bool, list[int]]] = []
+        # Of each element named as noise, whether it lies in the article.
+        self.named: list[bool] = []
+        self.open_named: list[tuple[int, int]] = []
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.words).split())
         if text:
-            self.blocks.append(("/".join(style for tag, style, _ in self.open if tag not in _INLINE), text))
+            style = "/".join(style for tag, style, _ in self.open if tag not in _INLINE)
+            self.found.append((style, text, any(tag in _MAIN for tag, _, _ in self.open), [number for _, number in self.open_named]))
         self.words = []
 
     def _pop_to(self, depth: int) -> None:
@@ -73,6 +82,8 @@ class _Blocks(HTMLParser):
             self._end_block()
         self.hidden -= sum(hidden for _, _, hidden in self.open[depth:])
         del self.open[depth:]
+        while self.open_named and self.open_named[-1][0] >= depth:
+            self.open_named.pop()
 
     def _close(self, tags: set[str], within: set[str]) -> None:
         """End the innermost open element of ``tags``, unless one of ``within`` lies between."""
@@ -94,10 +105,15 @@ class _Blocks(HTMLParser):
             return
         names = " ".join(value for name, value in attrs if name in ("class", "id") and value).lower()
         in_main = any(t in _MAIN for t, _, _ in self.open)
-        hidden = tag in _HIDDEN or tag == "header" and not in_main or tag not in ("html", "body") and bool(_NOISE.search(names))
+        # The header of an article is its title.
+        named = tag not in ("html", "body") and bool(_NOISE.search(names.replace("header", "") if in_main else names))
+        hidden = tag in _HIDDEN or tag == "header" and not in_main or named and tag in _INLINE
         hidden = hidden or any(name == "hidden" for name, _ in attrs) or tag == "article" and in_main and "comment" in names
         self.open.append((tag, tag + "." + _DIGITS.sub("0", ".".join(names.split())) if names else tag, hidden))
         self.hidden += hidden
+        if named and not hidden:
+            self.open_named.append((len(self.open) - 1, len(self.named)))
+            self.named.append(in_main)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -111,6 +127,18 @@ class _Blocks(HTMLParser):
         if not self.hidden:
             self.words.append(data)
 
+    def blocks(self) -> list[tuple[str, str]]:
+        """The blocks outside elements named as noise, unless these hold the article."""
+        has_main = any(in_main for _, _, in_main, _ in self.found)
+        total, held = 0, [0] * len(self.named)
+        for _, text, in_main, numbers in self.found:
+            if in_main or not has_main:
+                total += len(text)
+                for number in numbers:
+                    held[number] += len(text)
+        noise = {i for i, within in enumerate(self.named) if held[i] <= total * (HOLDS_ARTICLE_WITHIN if within else HOLDS_ARTICLE)}
+        return [(style, text) for style, text, _, numbers in self.found if noise.isdisjoint(numbers)]
+
 
 def page_blocks(html: str) -> list[tuple[str, str]]:
     """``(styles, text)`` of every block that does not lie in an element named as noise."""
@@ -118,7 +146,7 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
     parser.feed(html)
     parser.close()
     parser._end_block()
-    return parser.blocks
+    return parser.blocks()
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

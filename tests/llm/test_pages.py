@@ -3,7 +3,7 @@ import hashlib
 
 import pytest
 
-from ledgerlake.llm.html_extraction import main_text
+from ledgerlake.llm.html_extraction import main_text, page_blocks
 from ledgerlake.llm.url_filter import judge_urls
 from ledgerlake.llm.warc_archive import HTTP_HEADER, read_payloads, read_records, write_archive
 
@@ -34,6 +34,16 @@ def test_copies_of_a_page_are_not_its_template(spark):
     assert got == {i: f"Story {max(i, 90)}" for i in range(101)}
 
 
+def test_names_do_not_drop_the_article():
+    def text(html):
+        return [text for _, text in page_blocks(html)]
+
+    assert text("<div class='content no-sidebar'><h1>Title</h1><p>A long story</p></div><div class='ad'>Buy</div>") == ["Title", "A long story"]
+    assert text("<div class='no-sidebar'><article><div class='entry-header'><h1>Title</h1></div><p>Story</p></article></div>") == ["Title", "Story"]
+    assert text("<div class='ad'>A long advert, longer than the story</div><article><p>Story</p><div class='comments'>First</div></article>") == ["Story"]
+    assert text("<div class='related'><article>Teaser</article></div><article><p>A longer story</p></article>") == ["A longer story"]
+
+
 def test_longest_rule_decides(spark):
     rules = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block")]
     urls = {"http://EXAMPLE.com/en/1?q=/x": ("example.com", "/en/1", "example.com/en/", "block"), "https://www.example.com/en/": ("www.example.com", "/en/", "www.example.com/en/", "allow"),
