@@ -1,7 +1,7 @@
 """Passages of benchmark items inside documents.
 
 Each item has a 64-bit SimHash of its words.  A document is read through windows
-as long as the item; windows whose fingerprint differs in at most 15 bits are
+as long as the item, or as a whole if it is shorter; windows whose fingerprint differs in at most 15 bits are
 candidates.  Four 16-bit blocks find them: if at most 15 bits differ, one block
 differs in at most 3, so looking up each block among all values within 3 bits
 of an item's misses none.  Candidates are confirmed by the exact similarity of
@@ -120,6 +120,12 @@ class BenchmarkIndex:
                     similarity = self.similarity(item, shingles[start : start + size - SHINGLE_WORDS + 1])
                     if similarity >= MIN_SIMILARITY:
                         found.append((item, start, size, similarity))
+        # Items longer than the document are compared with all of it, where enough shingles are there to be similar.
+        longer = (self.lengths > len(words)) & (MIN_SIMILARITY * (self.lengths - SHINGLE_WORDS + 1) <= len(shingles))
+        for item in np.flatnonzero(longer).tolist() if known.any() else []:
+            similarity = self.similarity(item, shingles)
+            if similarity >= MIN_SIMILARITY:
+                found.append((item, 0, len(words), similarity))
         best: list[tuple[int, int, int, float]] = []
         for match in sorted(found):
             if best and best[-1][0] == match[0] and match[1] < best[-1][1] + match[2]:

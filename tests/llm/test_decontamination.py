@@ -33,3 +33,10 @@ def test_blocks_find_every_fingerprint_within_the_radius():
             owners.append(item)
     found = set(map(tuple, index.near(np.array(prints, np.uint64), np.full(len(prints), 20)).tolist()))
     assert {(i, owner) for i, owner in enumerate(owners)} <= found
+
+
+def test_a_document_shorter_than_the_item(spark):
+    words = [f"word{i}" for i in range(40)]
+    docs = spark.createDataFrame([(1, " ".join(words[:-1])), (2, " ".join(words[:20]))], "doc_id long, text string")
+    found = benchmark_passages(docs, spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.first_word, r.n_words, round(r.similarity, 4)) for r in found] == [(1, 7, 0, 39, round(35 / 36, 4))]
