@@ -10,10 +10,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.centroid_clustering import cluster_vectors
 from ledgerlake.llm.decontamination import benchmark_passages
 from ledgerlake.llm.html_extraction import main_text
 from ledgerlake.llm.language_id import fit_languages, identify_languages
 from ledgerlake.llm.near_duplicates import near_duplicates
+from ledgerlake.llm.packing import packed_pieces, read_packed, write_packed
 from ledgerlake.llm.quality_rules import judge_quality
 from ledgerlake.llm.sampling import fold
 from ledgerlake.llm.source_mixing import mix_sources, tempered_weights
@@ -75,9 +77,9 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(docs, tempered_weights(docs)).select("row.doc_id", "row.source", "block", "slot", "position")
 
 
-def tokenizer_file() -> str:
-    """The vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,3 +100,17 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(fold(F.col("doc_id"), 4) == 2, F.lit(True))
     model = fit_toxicity(docs, read_table(spark, folder, "labels", ["doc_id", "toxic"]).where(~held_out))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, with the digest of its final centroid."""
+    found = cluster_vectors(read_table(spark, folder, "embeddings", ["vec_id", "embedding"]))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences, written and read back: place and checksum of every piece."""
+    path = run_folder(spark, "packed-sequences")
+    write_packed(read_table(spark, folder, "documents", ["doc_id", "text"]), path, tokenizer_file("word_bpe_49k.json"))
+    return packed_pieces(read_packed(spark, path))

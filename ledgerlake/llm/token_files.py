@@ -11,6 +11,7 @@ end id, so none is without tokens.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from array import array
@@ -39,15 +40,34 @@ _BYTE_KINDS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = _LETTER
 _BYTE_KINDS[list(b".,;:!?#$%&*()")] = _PUNCTUATION
 _BYTE_KINDS[0x09:0x0E] = _SPACE
 _BYTE_KINDS[0x20], _BYTE_KINDS[0x0A] = _BLANK, _LINE_END
+# Splits text into words, numbers and punctuation; no part of it matches white space.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _OTHER_SPACES = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 
+def _splitter(definition: str) -> str | None:
+    """Where texts may be cut before a tokenizer of this definition: by ``bytes`` or ``words``, or nowhere that is known."""
+    parts = json.loads(definition)
+    normalizer, splitter = parts.get("normalizer"), parts.get("pre_tokenizer") or {}
+    if any(token["lstrip"] or token["rstrip"] or token["single_word"] or any(c.isspace() for c in token["content"]) for token in parts.get("added_tokens", [])):
+        return None
+    if normalizer is None and splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter.get("add_prefix_space"):
+        return "bytes"
+    steps = {step["type"] for step in (normalizer or {}).get("normalizers", [])}
+    first = (splitter.get("pretokenizers") or [{}])[0]
+    if steps == {"NFC", "Replace", "Lowercase"} and first.get("type") == "Split" and first["pattern"] == {"Regex": _WORD_PATTERN} and first["behavior"] == "Removed":
+        return "words"
+    return None
+
+
 class Encoder:
     """Encodes whole texts, running the tokenizer once for each distinct piece.
 
     Byte-level tokenizers never join a letter with the punctuation after it, or
     what a single space or line end divides, so a text may be cut there and its
     pieces encoded apart.  Texts with white space beyond ASCII are encoded uncut.
+    Tokenizers that drop white space allow a cut before every word.  Texts for
+    any other tokenizer stay whole.
     """
 
     def __init__(self, definition: str):
@@ -55,10 +75,18 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.splitter = _splitter(definition)
         self.known: dict[str, bytes] = {}
 
     def _cuts(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Start of every piece."""
+        if self.splitter != "bytes":
+            cut = np.zeros(len(data) + 1, bool)
+            if self.splitter == "words":
+                space = _BYTE_KINDS[data] >= _SPACE
+                cut[1:-1] = space[:-1] & ~space[1:]
+            cut[offsets] = True
+            return np.flatnonzero(cut)
         kind = _BYTE_KINDS[data]
         space = kind >= _SPACE
         cut = np.zeros(len(data) + 1, bool)
@@ -102,13 +130,14 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
+def encoder_of(definition: str) -> Encoder:
+    """The encoder of a tokenizer definition, kept by the worker between tasks."""
     return Encoder(definition)
 
 
 def _encode(definition: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, row, number = _encoder(definition), 0, TaskContext.get().partitionId()
+        encoder, row, number = encoder_of(definition), 0, TaskContext.get().partitionId()
         for part in text_slices(batches, max_bytes=4 << 20):
             ids, bounds = encoder.encode(part["text"], end_id)
             yield pa.RecordBatch.from_arrays(
