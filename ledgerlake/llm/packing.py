@@ -29,8 +29,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.encoders import encoder_of
 from ledgerlake.llm.shingles import text_slices
-from ledgerlake.llm.token_files import END_ID, encoder_of
+from ledgerlake.llm.token_files import END_ID
 
 SEQUENCE_TOKENS = 4096
 # Open sequences that a task holds before it pours them together.

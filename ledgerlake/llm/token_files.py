@@ -11,128 +11,21 @@ end id, so none is without tokens.
 
 from __future__ import annotations
 
-import json
-import os
 import zlib
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.encoders import encoder_of
 from ledgerlake.llm.shingles import text_slices
 from ledgerlake.llm.staging import staged
 
 END_ID = 2
 STRIPE_BYTES = 16 << 20
-# Pieces of text whose ids a worker remembers, and their greatest length.
-CACHED_PIECES = 400_000
-CACHED_LENGTH = 64
-
-_LETTER, _PUNCTUATION, _SPACE, _BLANK, _LINE_END = range(1, 6)
-_BYTE_KINDS = np.zeros(256, np.uint8)
-_BYTE_KINDS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = _LETTER
-_BYTE_KINDS[list(b".,;:!?#$%&*()")] = _PUNCTUATION
-_BYTE_KINDS[0x09:0x0E] = _SPACE
-_BYTE_KINDS[0x20], _BYTE_KINDS[0x0A] = _BLANK, _LINE_END
-# Splits text into words, numbers and punctuation; no part of it matches white space.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_OTHER_SPACES = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-
-
-def _splitter(definition: str) -> str | None:
-    """Where texts may be cut before a tokenizer of this definition: by ``bytes`` or ``words``, or nowhere that is known."""
-    parts = json.loads(definition)
-    normalizer, splitter = parts.get("normalizer"), parts.get("pre_tokenizer") or {}
-    if any(token["lstrip"] or token["rstrip"] or token["single_word"] or any(c.isspace() for c in token["content"]) for token in parts.get("added_tokens", [])):
-        return None
-    if normalizer is None and splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter.get("add_prefix_space"):
-        return "bytes"
-    steps = {step["type"] for step in (normalizer or {}).get("normalizers", [])}
-    first = (splitter.get("pretokenizers") or [{}])[0]
-    if steps == {"NFC", "Replace", "Lowercase"} and first.get("type") == "Split" and first["pattern"] == {"Regex": _WORD_PATTERN} and first["behavior"] == "Removed":
-        return "words"
-    return None
-
-
-class Encoder:
-    """Encodes whole texts, running the tokenizer once for each distinct piece.
-
-    Byte-level tokenizers never join a letter with the punctuation after it, or
-    what a single space or line end divides, so a text may be cut there and its
-    pieces encoded apart.  Texts with white space beyond ASCII are encoded uncut.
-    Tokenizers that drop white space allow a cut before every word.  Texts for
-    any other tokenizer stay whole.
-    """
-
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.splitter = _splitter(definition)
-        self.known: dict[str, bytes] = {}
-
-    def _cuts(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Start of every piece."""
-        if self.splitter != "bytes":
-            cut = np.zeros(len(data) + 1, bool)
-            if self.splitter == "words":
-                space = _BYTE_KINDS[data] >= _SPACE
-                cut[1:-1] = space[:-1] & ~space[1:]
-            cut[offsets] = True
-            return np.flatnonzero(cut)
-        kind = _BYTE_KINDS[data]
-        space = kind >= _SPACE
-        cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = (kind[:-1] == _LETTER) & (kind[1:] == _PUNCTUATION)
-        single = space[1:-1] & ~space[:-2] & ~space[2:]
-        cut[1:-2] |= single & (kind[1:-1] > _SPACE)
-        cut[2:-1] |= single & (kind[1:-1] == _LINE_END)
-        last = np.maximum(offsets[1:] - 1, 0)
-        cut[last[space[last]]] = False
-        for i in np.flatnonzero(pc.match_substring_regex(texts, _OTHER_SPACES).to_numpy(zero_copy_only=False)):
-            cut[offsets[i] : offsets[i + 1]] = False
-        cut[offsets] = True
-        return np.flatnonzero(cut)
-
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        new = [p for p in pieces if p not in self.known]
-        if len(self.known) + len(new) > CACHED_PIECES:
-            self.known, new = {}, pieces
-        found = {p: array("i", e.ids).tobytes() for p, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
-        self.known.update((p, ids) for p, ids in found.items() if len(p) <= CACHED_LENGTH)
-        return [found[p] if p in found else self.known[p] for p in pieces]
-
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, each followed by ``end_id``, and the bounds of each text."""
-        texts = pc.fill_null(texts, "").cast(pa.large_string())
-        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-        offsets = offsets - offsets[0]
-        if not len(data):
-            return np.full(len(texts), end_id, np.int32), np.arange(len(texts) + 1)
-        starts = self._cuts(texts, data, offsets)
-        pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(data)).dictionary_encode()
-        encoded = self._encode_pieces(pieces.dictionary.to_pylist())
-        sizes = np.array([len(e) // 4 for e in encoded])
-        flat, first = np.frombuffer(b"".join(encoded), np.int32), np.cumsum(sizes) - sizes
-        chosen = pieces.indices.to_numpy()
-        ends = np.concatenate([[0], np.cumsum(sizes[chosen])])
-        ids = flat[np.repeat(first[chosen] - ends[:-1], sizes[chosen]) + np.arange(ends[-1])]
-        bounds = ends[np.searchsorted(starts, offsets)]
-        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-
-
-@lru_cache(maxsize=1)
-def encoder_of(definition: str) -> Encoder:
-    """The encoder of a tokenizer definition, kept by the worker between tasks."""
-    return Encoder(definition)
 
 
 def _encode(definition: str, end_id: int):
