@@ -16,6 +16,7 @@ letter, and for all texts when there is nothing to learn from.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -73,8 +74,8 @@ def _vectors(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return _unit(np.log1p(counts.astype(np.float32)) * weights)
 
 
-def _length_class(counts: np.ndarray) -> np.ndarray:
-    return np.log2(np.maximum(counts.sum(axis=1), 1)).astype(int)
+def _length_class(grams: np.ndarray) -> np.ndarray:
+    return np.log2(np.maximum(grams, 1)).astype(int)
 
 
 def _cluster(vectors: np.ndarray, clusters: int, rounds: int = 12) -> np.ndarray:
@@ -94,7 +95,12 @@ def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, text_of = gram_hashes(part["text"], 2, PAIR_BITS)
         found = np.unique((text_of << PAIR_BITS) | pairs)
         lists = np.split((found & ((1 << PAIR_BITS) - 1)).astype(np.int32), np.searchsorted(found >> PAIR_BITS, np.arange(1, part.num_rows)))[: part.num_rows]
-        yield pa.RecordBatch.from_arrays([part["lang"], *(pa.array([r.tobytes() for r in c], pa.binary()) for c in (rows, lists))], ["lang", "counts", "pairs"])
+        # Most counts are zero, so compressed rows are a small part of what the model's arrays hold.
+        yield pa.RecordBatch.from_arrays([part["lang"], *(pa.array([zlib.compress(r.tobytes(), 1) for r in c], pa.binary()) for c in (rows, lists))], ["lang", "counts", "pairs"])
+
+
+def _unpacked(value: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(value.as_buffer()), np.int32)
 
 
 def _floors(vectors: np.ndarray, labels: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -103,10 +109,11 @@ def _floors(vectors: np.ndarray, labels: np.ndarray, classes: np.ndarray) -> np.
     for name in set(labels.tolist()):
         half[labels == name] = np.arange((labels == name).sum()) % 2
     for part in (0, 1):
-        others = [vectors[(labels == name) & (half != part)] for name in set(labels.tolist())]
-        centroids = [_cluster(v, CENTROIDS_PER_LANGUAGE) for v in others if len(v)]
-        if centroids:
-            nearest[half == part] = (vectors[half == part] @ np.concatenate(centroids).T).max(axis=1)
+        others = ((labels == name) & (half != part) for name in sorted(set(labels.tolist())))
+        centroids = [_cluster(vectors[rows], CENTROIDS_PER_LANGUAGE) for rows in others if rows.any()]
+        for name in set(labels.tolist()) if centroids else ():
+            rows = (labels == name) & (half == part)
+            nearest[rows] = (vectors[rows] @ np.concatenate(centroids).T).max(axis=1, initial=-1)
     known = np.flatnonzero(np.bincount(classes, minlength=64) >= LEAST_TEXTS_OF_LENGTH)
     if not len(known):
         return np.zeros(64)
@@ -120,19 +127,30 @@ def fit_languages(labelled: DataFrame, id_column: str = "doc_id", text_column: s
     table = sample.select("text", "lang").mapInArrow(_count_rows, "lang string, counts binary, pairs binary").toArrow()
     if not table.num_rows:
         return None
-    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32).reshape(table.num_rows, -1)
-    labels = np.array(table["lang"].to_pylist())
-    weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
-    vectors = _vectors(counts, weights)
+    labels, table = np.array(table["lang"].to_pylist()), table.combine_chunks()
+    # One array of all texts, changed in place: counts, their logarithms, weighted, at last of length one.
+    vectors = np.empty((table.num_rows, 1 << VECTOR_BITS), np.float32)
+    holders, lengths = np.zeros(vectors.shape[1], np.int64), np.empty(table.num_rows, np.int64)
+    for row, value in enumerate(table["counts"]):
+        counts = _unpacked(value)
+        holders += counts > 0
+        lengths[row] = counts.sum()
+        np.log1p(counts, out=vectors[row], dtype=np.float32, casting="unsafe")
+    weights = (np.log((1 + len(vectors)) / (1 + holders)) + 1).astype(np.float32)
+    for vector in vectors:
+        vector *= weights
+        vector /= max(np.linalg.norm(vector), 1e-9)
     languages = sorted(set(labels.tolist()))
     clusters = [_cluster(vectors[labels == name], CENTROIDS_PER_LANGUAGE) for name in languages]
     centroids = np.concatenate(clusters)
-    pairs, pair_lists = np.zeros(1 << PAIR_BITS, bool), np.array(table["pairs"].to_pylist(), object)
+    pairs = np.zeros(1 << PAIR_BITS, bool)
     for name in languages:
-        holders = np.bincount(np.frombuffer(b"".join(pair_lists[labels == name]), np.int32), minlength=len(pairs))
-        pairs |= holders > PAIR_SHARE * (labels == name).sum()
+        texts, holding = table["pairs"].filter(pa.array(labels == name)), np.zeros(len(pairs), np.int64)
+        for value in texts:
+            holding[_unpacked(value)] += 1
+        pairs |= holding > PAIR_SHARE * len(texts)
     language_of = np.repeat(np.arange(len(languages)), [len(c) for c in clusters])
-    return LanguageModel(languages, weights, centroids, language_of, _floors(vectors, labels, _length_class(counts)), pairs)
+    return LanguageModel(languages, weights, centroids, language_of, _floors(vectors, labels, _length_class(lengths)), pairs)
 
 
 def _nearest(texts: pa.Array, model: LanguageModel | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -148,7 +166,7 @@ def _nearest(texts: pa.Array, model: LanguageModel | None) -> tuple[np.ndarray,
     score[readable] = np.clip(best, 0, 1)[readable]
     pairs, text_of = gram_hashes(texts, 2, PAIR_BITS)
     familiar = np.bincount(text_of, model.pairs[pairs], minlength=len(texts)) / np.maximum(np.bincount(text_of, minlength=len(texts)), 1)
-    return names, score, ~readable | (best < model.floors[_length_class(counts)]) | (familiar < LEAST_FAMILIAR)
+    return names, score, ~readable | (best < model.floors[_length_class(counts.sum(axis=1))]) | (familiar < LEAST_FAMILIAR)
 
 
 def _predict(model: LanguageModel | None):

@@ -148,7 +148,7 @@ def _pack(definition: str, end_id: int, size: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, packer = encoder_of(definition), SumOfSquares(size)
         number, waiting, kind = TaskContext.get().partitionId() << 40, [], pa.int64()
-        for part in text_slices(batches):
+        for part in text_slices(batches, max_bytes=2 << 20):
             kind = part["id"].type
             ids, bounds = encoder.encode(part["text"], end_id)
             for row, doc_id in enumerate(part["id"].to_pylist()):
