@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import posting
 from ledgerlake.operators.ingest import typed_file_lines
 from ledgerlake.plans.workspace import run_folder
-from ledgerlake.sources import files as fl
-from ledgerlake.sources.tables import ledger_folder, read_table
+from ledgerlake.sources import splits
+from ledgerlake.sources.tables import read_table
 
 
 def _posted(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,11 +52,11 @@ def raw_ledger_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def posted_ledger_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the posted ledger as raw files, read them back through detection, scan and typing."""
+    """Write the posted ledger as raw files of any size, read them back through detection, a split scan and typing."""
     raw = posting.raw_text_fields(_posted(spark, folder))
     out = os.path.join(run_folder(spark, "posted_ledger_roundtrip"), "files")
     posting.write_raw_files(raw, out)
-    typed = typed_file_lines(fl.scan_lines(ledger_folder(spark, out, recursive=True)))
+    typed = typed_file_lines(splits.scan_splits(splits.raw_lines(spark, out, recursive=True)))
     order = Window.partitionBy("delivery_id", "EcritureNum").orderBy("line_no")
     return typed.select(
         "EcritureNum", F.row_number().over(order).cast("int").alias("line"), "JournalCode", "EcritureDate",

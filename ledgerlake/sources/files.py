@@ -327,17 +327,14 @@ def scan_detected(detected: DataFrame, loadable_only: bool = False) -> DataFrame
     if loadable_only:
         wanted = wanted & has_critical_columns("header_columns")
     text = F.when(wanted, F.split(decoded_text("content", "encoding"), "\r\n|\r|\n", -1))
-    # Position of every norm column in the file's header, found once per file.
-    positions = [F.array_position(F.col("header_columns"), F.lit(n)).cast("int").alias(_position_column(n))
-                 for n in NORM_COLUMNS]
     exploded = detected.select(
-        "delivery_id", "path", "encoding", "separator", "header_columns", *positions,
+        "delivery_id", "path", "encoding", "separator", "header_columns", *header_positions(),
         F.posexplode(text).alias("pos", "line"),
     ).where((F.col("pos") >= 1) & (F.col("line") != ""))
     fields = split_fields(F.col("line"), F.col("separator"))
     return exploded.select(
         "delivery_id", "path", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        "encoding", "separator", "header_columns", *[_position_column(n) for n in NORM_COLUMNS],
+        "encoding", "separator", "header_columns", *[position_column(n) for n in NORM_COLUMNS],
         fields.alias("fields"),
     )
 
@@ -350,13 +347,18 @@ def scan_lines(files: DataFrame, loadable_only: bool = False) -> DataFrame:
     return scan_detected(detect_formats(files, keep=["delivery_id", "path", "content"]), loadable_only)
 
 
-def _position_column(name: str) -> str:
+def position_column(name: str) -> str:
     return f"_at_{name}"
 
 
+def header_positions() -> list[Column]:
+    """Position of every norm column in the file's header, to be found once per file."""
+    return [F.array_position(F.col("header_columns"), F.lit(n)).cast("int").alias(position_column(n)) for n in NORM_COLUMNS]
+
+
 def field_of(name: str) -> Column:
     """Value of norm column ``name``: the field at the position of that header name, null if absent or empty."""
-    idx = F.col(_position_column(name))
+    idx = F.col(position_column(name))
     return F.when(idx > 0, F.nullif(F.try_element_at(F.col("fields"), idx), F.lit(""))).alias(name)
 
 
