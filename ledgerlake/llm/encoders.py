@@ -144,9 +144,11 @@ class WordEncoder(Encoder):
             upper = (data >= 0x41) & (data <= 0x5A)
             upper[:-1] &= data[1:] < 0x80
             data = data + (upper * np.uint8(0x20))
-        kept = np.concatenate([[0], np.cumsum(kind < _SPACE)])
-        starts = kept[np.flatnonzero(cut)]
-        return data[kind < _SPACE], kept[offsets], starts[np.diff(starts, prepend=-1) > 0]
+        word = kind < _SPACE
+        kept = np.zeros(len(data) + 1, np.int32 if len(data) < 1 << 31 else np.int64)
+        np.cumsum(word, out=kept[1:])
+        starts = kept[cut]
+        return data[word], kept[offsets], starts[np.diff(starts, prepend=-1) > 0]
 
     def _encode_new(self, pieces: list[str]) -> list[bytes]:
         if not pieces:

@@ -35,9 +35,9 @@ from ledgerlake.llm.token_files import END_ID
 
 SEQUENCE_TOKENS = 4096
 # Open sequences that a task holds before it pours them together.
-OPEN_SEQUENCES = 2048
+OPEN_SEQUENCES = 1024
 # Tokens of finished sequences that are written as one batch.
-BATCH_TOKENS = 1 << 20
+BATCH_TOKENS = 1 << 19
 
 # Part of a document: the document (id, number of its tokens), where the part starts in it, and its ids.
 Piece = tuple[tuple[object, int], int, np.ndarray]
@@ -148,7 +148,7 @@ def _pack(definition: str, end_id: int, size: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, packer = encoder_of(definition), SumOfSquares(size)
         number, waiting, kind = TaskContext.get().partitionId() << 40, [], pa.int64()
-        for part in text_slices(batches, max_bytes=2 << 20):
+        for part in text_slices(batches):
             kind = part["id"].type
             ids, bounds = encoder.encode(part["text"], end_id)
             for row, doc_id in enumerate(part["id"].to_pylist()):
