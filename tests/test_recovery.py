@@ -2,12 +2,13 @@
 
 import os
 import random
+from datetime import date
 from decimal import Decimal
 from itertools import combinations
 
 import pytest
 
-from ledgerlake.operators import matching, overlap, running_balance
+from ledgerlake.operators import matching, overlap, payments, running_balance
 from ledgerlake.plans.recovery_reports import run_rebuilt_entries_job
 from ledgerlake.schema import NORM_COLUMNS
 
@@ -131,3 +132,30 @@ def test_account_suggestions_equal_a_comparison_of_all_pairs(spark):
         expected[delivery, account] = (lines, best, near)
     found = matching.account_suggestions(_lines(spark, rows), deliveries, registry).collect()
     assert {(r["delivery_id"], r["CompteNum"]): (r["lines"], r["suggestion"], r["candidates"]) for r in found} == expected
+
+
+def test_double_payments_equal_a_comparison_of_all_pairs(spark):
+    rng, rows = random.Random(5), []
+    for n in range(500):
+        rows.append({"delivery_id": rng.choice([1, 2]), "path": "x", "line_no": n, "JournalCode": rng.choice(["BNQ", "", None]), "EcritureNum": str(rng.randrange(60)),
+                     "EcritureDate": rng.choice([f"2024{m:02}{d:02}" for m in (1, 2, 3) for d in range(1, 29, 3)] + ["x"]),
+                     "CompteNum": rng.choice(["401000", "401000", "4011", "512", "607"]), "CompAuxNum": rng.choice(["A", "", None]), "Debit": rng.choice(["10", "20,5", "0"]), "Credit": rng.choice(["0", "0", "5"])})
+
+    def entry(r):
+        return r["delivery_id"], r["JournalCode"] or None, r["EcritureNum"]
+
+    financial = {entry(r) for r in rows if r["CompteNum"] == "512"}
+    paid = []
+    for r in rows:
+        amount = Decimal(r["Debit"].replace(",", ".")) - Decimal(r["Credit"])
+        if r["CompteNum"].startswith("401") and r["EcritureDate"] != "x" and amount > 0 and entry(r) in financial:
+            day = date.fromisoformat(r["EcritureDate"])
+            paid.append((day, r["line_no"], entry(r), (r["delivery_id"], r["CompteNum"], r["CompAuxNum"] or None, amount)))
+    expected = set()
+    for p in paid:
+        earlier = [q for q in paid if q[:2] < p[:2] and q[3] == p[3] and q[2] != p[2] and (p[0] - q[0]).days <= 30]
+        if earlier:
+            last = max(earlier, key=lambda q: q[:2])
+            expected.add((p[3][0], p[1], last[1], *p[3][1:], (p[0] - last[0]).days))
+    found = payments.possible_double_payments(_lines(spark, rows + rows[:9])).collect()
+    assert len(expected) > 20 and sorted(map(str, map(tuple, found))) == sorted(str((*e[:5], e[5].quantize(Decimal("1.000000")), e[6])) for e in expected)
