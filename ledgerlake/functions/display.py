@@ -33,3 +33,8 @@ def card_heading(entite: Column | str, exercice: Column | str) -> Column:
     p = F.nullif(col_of(exercice), F.lit(""))
     joined = F.concat_ws(HEADING_JOIN, e, F.concat(F.lit("Exercice "), p))
     return F.when(e.isNull() & p.isNull(), F.lit("Global")).otherwise(joined)
+
+
+def month_span(first: Column | str, last: Column | str) -> Column:
+    """'YYYY-MM → YYYY-MM' from two dates; a missing date shows as a dash."""
+    return F.concat_ws(" → ", *[F.coalesce(F.date_format(col_of(day), "yyyy-MM"), F.lit("—")) for day in (first, last)])

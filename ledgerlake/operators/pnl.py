@@ -18,6 +18,7 @@ from ledgerlake.operators.controls import money
 from ledgerlake.operators.enrich import account_columns, account_text, calendar_columns, racine
 from ledgerlake.operators.joins import join_small
 from ledgerlake.operators.lines import distinct_lines
+from ledgerlake.schema import MONEY_TYPE
 
 def _income_expense_lines(lines: DataFrame) -> DataFrame:
     """Distinct lines of class 6 or 7 with their class and typed amounts.
@@ -90,6 +91,14 @@ def pnl_of_ledger(ledger: DataFrame) -> DataFrame:
                                    F.coalesce("expenses", F.lit(0)).alias("charges")), ["Entite", "Exercice"])
 
 
+def pnl_where_enriched(ledger: DataFrame) -> DataFrame:
+    """``pnl_of_ledger``, or the same columns without rows for a ledger that lacks a column it needs."""
+    missing = {"Racine", "Entite", "Exercice", "Debit", "Credit"} - set(ledger.columns)
+    if not missing:
+        return pnl_of_ledger(ledger)
+    return ledger.sparkSession.createDataFrame([], f"Entite string, Exercice string, Produits {MONEY_TYPE}, Charges {MONEY_TYPE}, Resultat {MONEY_TYPE}")
+
+
 def pnl_cards(pnl: DataFrame) -> DataFrame:
     """Display rows for profit-and-loss cards per company and period."""
     return pnl.select(

@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import posting
+from ledgerlake.operators.enrich import account_columns, balance_columns, calendar_columns
 from ledgerlake.operators.ingest import typed_file_lines
+from ledgerlake.operators.stack import stack
+from ledgerlake.plans.jobs import ingest_split_lines
 from ledgerlake.plans.workspace import run_folder
+from ledgerlake.schema import ENRICHED_ORDER
 from ledgerlake.sources import splits
 from ledgerlake.sources.tables import read_table
 
@@ -64,4 +68,11 @@ def posted_ledger_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-__all__ = ["post_orders_to_ledger", "pnl_posted_orders", "posting_balance_check", "raw_ledger_text", "posted_ledger_roundtrip"]
+def stack_enriched_ledgers(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered and the posted ledger, enriched apart, one below the other with their own labels and columns."""
+    derived = account_columns("CompteNum") | calendar_columns("EcritureDate") | balance_columns("Debit", "Credit")
+    posted = _posted(spark, folder).select("*", *[column.alias(name) for name, column in derived.items()])
+    return stack([ingest_split_lines(spark, folder), posted]).select("delivery_id", "line_no", "line", *ENRICHED_ORDER)
+
+
+__all__ = ["stack_enriched_ledgers", "post_orders_to_ledger", "pnl_posted_orders", "posting_balance_check", "raw_ledger_text", "posted_ledger_roundtrip"]
