@@ -22,12 +22,12 @@ import sys
 from pyspark.sql import SparkSession
 
 from ledgerlake.functions.names import file_name
-from ledgerlake.plans import file_reports, jobs, line_reports, posting_reports, recovery_reports, stream_reports, warehouse
+from ledgerlake.plans import file_reports, jobs, line_reports, posting_reports, recovery_reports, review_reports, stream_reports, warehouse
 from ledgerlake.plans.sinks import FORMATS, write_ledger
 from ledgerlake.sources.tables import company_registry, deliveries, fec_lines, ledger_folder, read_table
 
 REPORTS = {name: getattr(module, name)
-           for module in (line_reports, file_reports, posting_reports, recovery_reports, jobs, warehouse, stream_reports) for name in module.__all__}
+           for module in (line_reports, file_reports, posting_reports, recovery_reports, review_reports, jobs, warehouse, stream_reports) for name in module.__all__}
 
 
 def _files(spark: SparkSession, folder: str):

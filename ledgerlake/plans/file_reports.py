@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import ingest
+from ledgerlake.operators import column_types, ingest
 from ledgerlake.operators.controls import volume_label
+from ledgerlake.plans.sinks import write_ledger
 from ledgerlake.plans.workspace import run_folder
 from ledgerlake.schema import NORM_COLUMNS
 from ledgerlake.sources import files as fl
@@ -60,10 +61,34 @@ def scan_file_lines(spark: SparkSession, folder: str) -> DataFrame:
     return fl.norm_rows(fl.scan_lines(_files(spark, folder, ["delivery_id", "path", "content"])))
 
 
+def _stacked(files: DataFrame) -> DataFrame:
+    s = fl.scan_lines(files)
+    return s.select("delivery_id", "line_no", *[fl.field_of(n) for n in NORM_COLUMNS], fl.extra_columns(s).alias("extra"))
+
+
 def stack_mixed_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of files with differing headers, aligned by column name, unknown columns kept in a map."""
-    s = fl.scan_lines(_files(spark, folder, ["delivery_id", "path", "content"]))
-    return s.select("delivery_id", "line_no", *[fl.field_of(n) for n in NORM_COLUMNS], fl.extra_columns(s).alias("extra"))
+    return _stacked(_files(spark, folder, ["delivery_id", "path", "content"]))
+
+
+def run_extra_columns_job(files: DataFrame, out: str) -> dict[str, str]:
+    """Stack files with differing headers and give each unknown column its common type.
+
+    Writes the stacked text lines, the types found in them, and the lines with
+    one typed column per unknown name; the files' bytes are read once.
+    """
+    spark, paths = files.sparkSession, {name: os.path.join(out, name) for name in ("stacked", "types", "lines")}
+    write_ledger(_stacked(files), paths["stacked"], "parquet")
+    stacked = spark.read.parquet(paths["stacked"])
+    write_ledger(column_types.extra_column_types(stacked), paths["types"], "parquet")
+    write_ledger(column_types.with_typed_columns(stacked, spark.read.parquet(paths["types"])), paths["lines"], "parquet")
+    return paths
+
+
+def extra_column_types(spark: SparkSession, folder: str) -> DataFrame:
+    """One common type for each unknown column of the delivered files; the typed lines are written beside it."""
+    paths = run_extra_columns_job(_files(spark, folder, ["delivery_id", "path", "content"]), run_folder(spark, "extra_column_types"))
+    return spark.read.parquet(paths["types"])
 
 
 def ragged_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,5 +152,5 @@ def report_table(spark: SparkSession, folder: str) -> DataFrame:
 __all__ = [
     "detect_file_format", "encoding_validity", "file_header_check", "rejected_files", "formats_seen",
     "scan_file_lines", "stack_mixed_headers", "ragged_lines", "file_digests", "identical_files",
-    "diagnostic_reports", "report_table",
+    "diagnostic_reports", "report_table", "extra_column_types",
 ]

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.functions.display import month_span
 from ledgerlake.functions.names import file_name, file_stem
 from ledgerlake.operators import ingest, labels, review
 from ledgerlake.operators.joins import join_small
@@ -55,6 +56,9 @@ ENRICHED_SCHEMA = T.StructType([_field(n, k) for n, k in [
 ]])
 ENRICHED_COLUMNS = ENRICHED_SCHEMA.fieldNames()
 
+# Columns that enrichment adds to those of the file, labels aside.
+DERIVED_COLUMNS = ["Racine", "ClasseLib", "Sous_Racine", "Racine_3", "Annee", "Trimestre", "Mois", "Solde", "Montant", "Sens"]
+
 
 def _write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, resume: bool = False) -> str:
     """Snappy Parquet, replacing the whole table (a full recompute leaves no stale partition behind).
@@ -203,6 +207,42 @@ def ingest_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_back(spark, paths["lines"], ["label"]).select(*ENRICHED_COLUMNS)
 
 
+def batch_run_summary_of(files: DataFrame, delivery_log: DataFrame) -> DataFrame:
+    """Result screen of each batch with loaded files: lines, columns, period, balance, digests and result per label.
+
+    Lines are reduced to one row per file in the pass that reads them; batches are summed from those rows.
+    """
+    _, accepted, _ = delivered_file_plan(files, delivery_log)
+    balance, root = F.col("Credit") - F.col("Debit"), F.col("Racine")
+    per_file = enriched_file_lines(files, accepted).groupBy("delivery_id", "Entite", "Exercice").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("EcritureDate").alias("first_day"), F.max("EcritureDate").alias("last_day"),
+        F.sum(-balance).alias("gap"), F.sum(F.when(root == "7", balance)).alias("income"), F.sum(F.when(root == "6", -balance)).alias("expenses"))
+    sums = per_file.join(accepted.select("delivery_id", "batch_id"), "delivery_id").checkpoint()
+    nothing = F.lit(0)
+    income, expenses = total(F.coalesce(F.sum("income"), nothing)), total(F.coalesce(F.sum("expenses"), nothing))
+    labelled = sums.where(F.coalesce("income", "expenses").isNotNull()).groupBy("batch_id", "Entite", "Exercice").agg(
+        income.alias("Produits"), expenses.alias("Charges"), (income - expenses).cast("decimal(38,2)").alias("Resultat"))
+    results = labelled.groupBy("batch_id").agg(F.sort_array(F.collect_list(F.struct("Entite", "Exercice", "Produits", "Charges", "Resultat"))).alias("resultats"))
+    totals = sums.groupBy("batch_id").agg(F.sum("lines").alias("lignes"), F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"),
+                                          F.sum("gap").alias("gap"))
+
+    label_name = F.when(F.col("label").isNotNull(), F.when(F.col("label_mode") == "entite", "Entite").when(F.col("label_mode") == "exercice", "Exercice"))
+    batches = accepted.join(delivery_log.select("delivery_id", "position"), "delivery_id").groupBy("batch_id").agg(
+        F.array_distinct(F.flatten(F.collect_list("header_columns"))).alias("headers"), F.collect_set(label_name).alias("labels"),
+        F.floor(F.avg(F.size("header_columns"))).alias("delivered"),
+        F.sort_array(F.collect_list(F.struct("position", "delivery_id", F.substring("sha256", 1, 16).alias("digest")))).alias("digests"))
+    columns = F.size(F.array_union(F.array_union("headers", F.array(*[F.lit(c) for c in DERIVED_COLUMNS])), "labels")).cast("bigint")
+    return batches.join(totals, "batch_id", "left").join(results, "batch_id", "left").select(
+        "batch_id", F.coalesce("lignes", nothing).cast("bigint").alias("lignes"), columns.alias("colonnes"), (columns - F.col("delivered")).alias("colonnes_ajoutees"),
+        month_span("first_day", "last_day").alias("periode"), total(F.coalesce("gap", nothing)).alias("ecart_equilibre"),
+        F.col("digests.digest").alias("empreintes"), F.coalesce("resultats", F.array().cast(results.schema["resultats"].dataType)).alias("resultats"))
+
+
+def batch_run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Result screen of each batch run over the delivered files."""
+    return batch_run_summary_of(delivered_files(spark, folder, ["delivery_id", "path", "length", "content"]), deliveries(spark, folder))
+
+
 def run_each_file_job(files: DataFrame, delivery_log: DataFrame, out: str, resume: bool = False) -> dict[str, str]:
     """Single-file runs: every loadable file on its own, no labels, one output per delivery named by the file's stem."""
     spark = files.sparkSession
@@ -467,6 +507,6 @@ def run_ledger_folder_job(spark: SparkSession, source: str, out: str, file_label
 
 
 __all__ = [
-    "ingest_delivered_files", "ingest_each_file", "company_period_results", "company_period_run_report", "provenance_manifest",
+    "ingest_delivered_files", "batch_run_summary", "ingest_each_file", "company_period_results", "company_period_run_report", "provenance_manifest",
     "transformation_log", "ingest_split_lines", "write_enriched_parquet", "write_enriched_csv", "write_bounded_parts", "redelivery_changes",
 ]

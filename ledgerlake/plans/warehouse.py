@@ -1,11 +1,10 @@
 """A central ledger in which each file path holds only the lines of its latest delivery.
 
-The warehouse is a folder of line segments, one per merge, and an index with one
-row per path naming the delivery that holds it and the segment with its lines.
-A merge writes a new segment with the lines it brings, then a new version of the
-index; readers follow the newest complete version.  So a merge never rewrites
-older lines, a stop at any moment leaves the table as it was, and a merge run
-again replaces what it brought before.  One merge at a time may write.
+The ledger is a folder with two tables: ``lines`` and ``deliveries``, which
+names the latest delivery of every path ever applied.  A merge reads such a
+folder and new deliveries, and writes the result as a new folder; the old one
+stays as it is.  So a merge that stopped is simply run again, and merges may
+repeat or come in any order.
 """
 
 from __future__ import annotations
@@ -14,58 +13,38 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlake.operators.joins import join_small
-from ledgerlake.plans.jobs import ENRICHED_COLUMNS, ENRICHED_SCHEMA, labelled_split_lines
-from ledgerlake.plans.workspace import complete_tables, run_folder
+from ledgerlake.plans.jobs import ENRICHED_COLUMNS, labelled_split_lines, read_back
+from ledgerlake.plans.sinks import write_ledger
+from ledgerlake.plans.workspace import run_folder
 from ledgerlake.sources.tables import deliveries, fec_lines
 
-INDEX_SCHEMA = "path string, uploaded_at timestamp, delivery_id bigint, segment int"
+_UPLOAD = ["path", "uploaded_at", "delivery_id"]
 
 
-def _index_path(warehouse: str, version: int) -> str:
-    return os.path.join(warehouse, "index", f"{version:08d}")
-
-
-def latest_version(spark: SparkSession, warehouse: str) -> int:
-    """Number of the newest complete index; 0 for a new warehouse.  An unreadable folder is an error."""
-    return max((int(os.path.basename(path)) for path in complete_tables(spark, os.path.join(warehouse, "index"))), default=0)
-
-
-def read_index(spark: SparkSession, warehouse: str, version: int) -> DataFrame:
-    """Path, upload time, delivery and segment of every path at ``version``."""
-    if version == 0:
-        return spark.createDataFrame([], INDEX_SCHEMA)
-    return spark.read.schema(INDEX_SCHEMA).parquet(_index_path(warehouse, version))
-
-
-def merge_latest_deliveries(spark: SparkSession, warehouse: str, candidates: DataFrame, new_lines: DataFrame) -> int:
-    """Apply deliveries to the warehouse and return the new version.
+def merge_latest_deliveries(candidates: DataFrame, new_lines: DataFrame, out: str, current: str | None = None) -> str:
+    """Apply deliveries to the ledger in ``current`` (none: an empty one) and write the result to ``out``.
 
     ``candidates``: delivery_id, path, uploaded_at of the deliveries applied;
     ``new_lines``: their enriched lines.  The greatest (uploaded_at,
-    delivery_id) of a path wins over all merges, whatever their order, also
-    when none of its lines were kept.
+    delivery_id) of a path wins, also when none of its lines were kept.  Lines
+    of a delivery applied before are taken from the new ones.
     """
-    version = latest_version(spark, warehouse) + 1
-    applied = candidates.select("path", "uploaded_at", "delivery_id", F.lit(version).alias("segment"))
-    known = read_index(spark, warehouse, version - 1)
-    last = known.unionByName(applied).groupBy("path").agg(F.max(F.struct("uploaded_at", "delivery_id", "segment")).alias("last"))
-    index = last.select("path", "last.*")
-    holders = index.where(F.col("segment") == version).select("delivery_id")
-    lines = join_small(new_lines.select(*ENRICHED_COLUMNS), holders, "delivery_id")
-    lines.select(*ENRICHED_COLUMNS).write.mode("overwrite").parquet(os.path.join(warehouse, "lines", f"segment={version}"))
-    index.write.mode("overwrite").parquet(_index_path(warehouse, version))
-    return version
-
-
-def read_warehouse(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Enriched lines of the latest delivery of each path, with path and uploaded_at."""
-    index = read_index(spark, warehouse, latest_version(spark, warehouse))
-    schema = T.StructType([*ENRICHED_SCHEMA.fields, T.StructField("segment", T.IntegerType())])
-    lines = spark.read.schema(schema).parquet(os.path.join(warehouse, "lines"))
-    return join_small(lines, index, ["segment", "delivery_id"]).select(*ENRICHED_COLUMNS, "path", "uploaded_at")
+    if out == current:
+        raise ValueError("a merge writes a new folder; the current ledger is still being read")
+    spark = new_lines.sparkSession
+    applied, lines = candidates.select(*_UPLOAD), new_lines.select(*ENRICHED_COLUMNS)
+    known = applied
+    if current is not None:
+        known = applied.unionByName(spark.read.parquet(os.path.join(current, "deliveries")))
+        older = join_small(read_back(spark, os.path.join(current, "lines")), applied.select("delivery_id").distinct(), "delivery_id", "left_anti")
+        lines = lines.unionByName(older.select(*ENRICHED_COLUMNS))
+    latest = known.groupBy("path").agg(F.max(F.struct("uploaded_at", "delivery_id")).alias("last")).select("path", "last.*")
+    write_ledger(latest, os.path.join(out, "deliveries"), "parquet")
+    winners = spark.read.parquet(os.path.join(out, "deliveries")).select("delivery_id")
+    write_ledger(join_small(lines, winners, "delivery_id", "left_semi").select(*ENRICHED_COLUMNS), os.path.join(out, "lines"), "parquet")
+    return out
 
 
 def warehouse_latest_delivery_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,9 +52,8 @@ def warehouse_latest_delivery_merge(spark: SparkSession, folder: str) -> DataFra
     raw, log = fec_lines(spark, folder), deliveries(spark, folder)
     enriched, _ = labelled_split_lines(raw, log)
     candidates = log.join(raw.select("delivery_id").distinct(), "delivery_id", "left_semi")
-    warehouse = os.path.join(run_folder(spark, "warehouse_latest_delivery_merge"), "warehouse")
-    merge_latest_deliveries(spark, warehouse, candidates, enriched)
-    return read_warehouse(spark, warehouse).select(*ENRICHED_COLUMNS)
+    out = merge_latest_deliveries(candidates, enriched, os.path.join(run_folder(spark, "warehouse_latest_delivery_merge"), "ledger"))
+    return read_back(spark, os.path.join(out, "lines"))
 
 
 __all__ = ["warehouse_latest_delivery_merge"]

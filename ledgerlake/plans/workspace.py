@@ -48,13 +48,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc.setCheckpointDir(os.path.join(shared_root(spark), "ledgerlake-checkpoints"))
 
 
-def complete_tables(spark: SparkSession, folder: str) -> list[str]:
-    """Tables directly below ``folder`` that were written to their end; none where there is no such folder."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "*", "_SUCCESS"))
-    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
-    return [status.getPath().getParent().toString() for status in found or []]
-
-
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a table was written to ``path`` to its end."""
     marker = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))

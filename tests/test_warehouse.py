@@ -19,47 +19,35 @@ def uploads(spark, rows):
 
 
 def content(spark, path):
-    return sorted((r.path, r.delivery_id, r.EcritureLib) for r in wh.read_warehouse(spark, path).collect())
+    return sorted((r.delivery_id, r.EcritureLib) for r in jobs.read_back(spark, os.path.join(path, "lines")).collect())
 
 
 def test_latest_delivery_wins_in_any_order_and_merges_repeat_safely(spark, scratch):
     old, new = uploads(spark, [(1, "a", 1), (2, "b", 1)]), uploads(spark, [(3, "a", 2)])
     old_lines, new_lines = enriched(spark, [(1, 2, "a1"), (2, 2, "b1")]), enriched(spark, [(3, 2, "a3")])
     for name, order in {"x": [0, 1], "y": [1, 0], "z": [0, 1, 0, 1, 1]}.items():
-        path = os.path.join(scratch, name)
-        for n in order:
-            wh.merge_latest_deliveries(spark, path, (old, new)[n], (old_lines, new_lines)[n])
-        assert content(spark, path) == [("a", 3, "a3"), ("b", 2, "b1")]
+        ledger = None
+        for step, n in enumerate(order):
+            ledger = wh.merge_latest_deliveries((old, new)[n], (old_lines, new_lines)[n], os.path.join(scratch, name, str(step)), ledger)
+        assert content(spark, ledger) == [(2, "b1"), (3, "a3")]
 
 
 def test_a_winning_delivery_without_lines_removes_the_older_lines(spark, scratch):
-    wh.merge_latest_deliveries(spark, scratch, uploads(spark, [(1, "a", 1), (2, "b", 1)]), enriched(spark, [(1, 2, "a1"), (2, 2, "b1")]))
-    wh.merge_latest_deliveries(spark, scratch, uploads(spark, [(3, "a", 2)]), enriched(spark, []))
-    assert content(spark, scratch) == [("b", 2, "b1")]
-
-
-def test_a_stopped_merge_leaves_the_table_and_can_run_again(spark, scratch):
-    first, second = uploads(spark, [(1, "a", 1)]), uploads(spark, [(2, "a", 2)])
-    wh.merge_latest_deliveries(spark, scratch, first, enriched(spark, [(1, 2, "a1")]))
-    # A merge that stopped after its lines: the segment is there, the index is not.
-    enriched(spark, [(2, 2, "half")]).write.parquet(os.path.join(scratch, "lines", "segment=2"))
-    assert content(spark, scratch) == [("a", 1, "a1")]
-    wh.merge_latest_deliveries(spark, scratch, second, enriched(spark, [(2, 2, "a2")]))
-    assert content(spark, scratch) == [("a", 2, "a2")]
-
-
-def test_a_damaged_index_is_an_error(spark, scratch):
-    wh.merge_latest_deliveries(spark, scratch, uploads(spark, [(1, "a", 1)]), enriched(spark, [(1, 2, "a1")]))
-    index = os.path.join(scratch, "index", "00000001")
-    for name in os.listdir(index):
-        if name.endswith(".parquet"):
-            with open(os.path.join(index, name), "wb") as f:
-                f.write(b"damaged")
-            if os.path.exists(os.path.join(index, f".{name}.crc")):
-                os.remove(os.path.join(index, f".{name}.crc"))
-    with pytest.raises(Exception):
-        wh.merge_latest_deliveries(spark, scratch, uploads(spark, [(2, "a", 2)]), enriched(spark, [(2, 2, "a2")]))
-    assert wh.latest_version(spark, scratch) == 1
+    first = wh.merge_latest_deliveries(uploads(spark, [(1, "a", 1), (2, "b", 1)]), enriched(spark, [(1, 2, "a1"), (2, 2, "b1")]), f"{scratch}/1")
+    second = wh.merge_latest_deliveries(uploads(spark, [(3, "a", 2)]), enriched(spark, []), f"{scratch}/2", first)
+    third = wh.merge_latest_deliveries(uploads(spark, [(1, "a", 1)]), enriched(spark, [(1, 2, "a1")]), f"{scratch}/3", second)
+    assert content(spark, third) == [(2, "b1")]
+
+
+def test_a_stopped_merge_leaves_the_ledger_and_can_run_again(spark, scratch):
+    first = wh.merge_latest_deliveries(uploads(spark, [(1, "a", 1)]), enriched(spark, [(1, 2, "a1")]), f"{scratch}/1")
+    # A merge that stopped before it was complete left some lines behind.
+    enriched(spark, [(2, 2, "half")]).write.parquet(f"{scratch}/2/lines")
+    assert content(spark, first) == [(1, "a1")]
+    second = wh.merge_latest_deliveries(uploads(spark, [(2, "a", 2)]), enriched(spark, [(2, 2, "a2")]), f"{scratch}/2", first)
+    assert content(spark, second) == [(2, "a2")]
+    with pytest.raises(ValueError):
+        wh.merge_latest_deliveries(uploads(spark, []), enriched(spark, []), second, second)
 
 
 def test_merge_of_the_delivered_lines(spark, small):
