@@ -10,6 +10,7 @@ checkpoint; an entry gives one alert, also across restarts.
 from __future__ import annotations
 
 import os
+import time
 from collections.abc import Iterator
 from decimal import Decimal
 
@@ -91,6 +92,26 @@ def start_balance_alerts(lines: DataFrame, out: str, checkpoint: str, wait_secon
         spark.conf.set(_STORE, before)
 
 
+def finish(query, rows: int, wait_seconds: float) -> None:
+    """Stop the job once it has read ``rows`` lines and every wait they started is over.
+
+    The job itself never ends, as timers may fire without new lines.
+    """
+    read: dict[int, int] = {}
+    while query.isActive and sum(read.values()) < rows:
+        time.sleep(0.2)
+        # Spark remembers the latest batches only.
+        read |= {p["batchId"]: p["numInputRows"] for p in query.recentProgress if p["numInputRows"]}
+    last = query.lastProgress["batchId"] if rows else -1
+    time.sleep(wait_seconds)
+    # The first batch that began after the wait reports what is left; a batch under way may have begun before.
+    while query.isActive and rows and query.lastProgress["batchId"] < last + 3:
+        time.sleep(0.2)
+    if query.exception() is not None:
+        raise query.exception()
+    query.stop()
+
+
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
     """All alerts given so far."""
-    return spark.read.schema(ALERT_SCHEMA).parquet(out)
+    return spark.read.schema(ALERT_SCHEMA).parquet(out).drop("batch")

@@ -2,11 +2,18 @@ import os
 import time
 from decimal import Decimal
 
+from ledgerlake.plans import line_reports, stream_reports
 from ledgerlake.streaming import balance_alerts
 
 COLUMNS = "delivery_id long, JournalCode string, EcritureNum string, line_no long, Debit string, Credit string"
 
 
+def test_alerts_over_the_whole_feed_are_the_unbalanced_entries(spark, small):
+    found, exact = stream_reports.stream_balance_alerts(spark, small).collect(), line_reports.unbalanced_entries(spark, small)
+    assert {tuple(r) for r in found} == {tuple(r) for r in exact.select("delivery_id", "JournalCode", "EcritureNum", "lines", "gap").collect()}
+    assert len(found) == exact.count() > 0
+
+
 def test_an_entry_gives_one_alert_also_across_a_restart(spark, scratch):
     """Made-up lines: entry 1 balances in a later batch, entry 2 and the one without a number never do."""
     feed, out, checkpoint = (os.path.join(scratch, n) for n in ("feed", "out", "checkpoint"))
