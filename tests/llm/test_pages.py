@@ -1,5 +1,6 @@
 import base64
 import hashlib
+import random
 
 import pytest
 
@@ -81,3 +82,17 @@ def test_a_damaged_payload_is_an_error(spark, scratch):
     damaged.write.parquet(f"{scratch}/damaged/payloads")
     with pytest.raises(Exception, match="does not match its digest"):
         read_payloads(spark, f"{scratch}/damaged").collect()
+
+
+def test_rules_equal_a_comparison_with_every_rule(spark):
+    """Hosts and rules made up for this test, with many different path lengths."""
+    rng = random.Random(1)
+    hosts = ["a.com", "b.a.com", "x.b.a.com", "com", "a.net", "", "é.net"]
+    rules = {f"{rng.choice(hosts)}/{'ab/é'[: rng.randrange(5)]}{'a' * rng.randrange(40)}": rng.choice(["allow", "block"]) for _ in range(200)}
+    urls = [f"http://{rng.choice(['', 'www.', 'b.'])}{rng.choice(hosts)}/{'ab/é'[: rng.randrange(5)]}{'a' * rng.randrange(45)}" for _ in range(500)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    for r in judge_urls(pages, list(rules.items())).collect():
+        host, path = urls[r.page_id][7:].split("/", 1)
+        fitting = [rule for rule in rules if f".{host}".endswith("." + rule.split("/", 1)[0]) and f"/{path}".startswith("/" + rule.split("/", 1)[1])]
+        best = max(fitting, key=lambda rule: (len(rule.encode()), -len(rule.split("/", 1)[0])), default=None)
+        assert (r.rule, r.verdict) == (best, rules.get(best, "allow"))
