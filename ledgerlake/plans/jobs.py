@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from ledgerlake.functions.display import month_span
 from ledgerlake.functions.names import file_name, file_stem
 from ledgerlake.operators import ingest, labels, review
+from ledgerlake.operators.clustering import clustered
 from ledgerlake.operators.joins import join_small
 from ledgerlake.operators.pnl import pnl_of_ledger
 from ledgerlake.operators.enrich import enrich
@@ -412,6 +413,17 @@ def write_enriched_parquet(spark: SparkSession, folder: str) -> DataFrame:
     return read_back(spark, path, ["label"]).select(*ENRICHED_COLUMNS)
 
 
+def write_clustered_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """All ledger lines under their company and period, stored so that filters on company, account or date skip most data."""
+    typed = typed_lines(fec_lines(spark, folder), keep_path=False)
+    named = labels.company_period_labels(deliveries(spark, folder), company_registry(spark, folder))
+    ledger = enrich(join_small(typed, named, "delivery_id", "left"), entite=F.col("Entite"), exercice=F.col("Exercice")).select(*ENRICHED_COLUMNS)
+    path = run_folder(spark, "write_clustered_ledger")
+    # Written once as it comes: the range bounds and the sort both read it.
+    arrived = read_back(spark, _write_parquet(ledger, os.path.join(path, "arrived")))
+    return read_back(spark, _write_parquet(clustered(arrived), os.path.join(path, "ledger")))
+
+
 def write_enriched_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched labelled lines as ';'-separated UTF-8 text with a header, read back as text."""
     enriched, _ = labelled_split_lines(fec_lines(spark, folder), deliveries(spark, folder))
@@ -508,5 +520,6 @@ def run_ledger_folder_job(spark: SparkSession, source: str, out: str, file_label
 
 __all__ = [
     "ingest_delivered_files", "batch_run_summary", "ingest_each_file", "company_period_results", "company_period_run_report", "provenance_manifest",
-    "transformation_log", "ingest_split_lines", "write_enriched_parquet", "write_enriched_csv", "write_bounded_parts", "redelivery_changes",
+    "transformation_log", "ingest_split_lines", "write_enriched_parquet", "write_clustered_ledger",
+    "write_enriched_csv", "write_bounded_parts", "redelivery_changes",
 ]
