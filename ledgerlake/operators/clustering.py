@@ -41,11 +41,14 @@ def clustered(ledger: DataFrame, columns: list[str] | None = None, partitions: i
     columns = columns or CLUSTERED_BY
     shares = [i / (1 << RANGE_BITS) for i in range(1, 1 << RANGE_BITS)]
     found = ledger.agg(*[F.percentile_approx(_ordinal(ledger, c), shares).alias(c) for c in columns]).first()
+    # In steps, so that no value is computed anew for each bound or bit.
+    ordinals = ledger.select("*", *[_ordinal(ledger, c).alias(f"_ordinal_{k}") for k, c in enumerate(columns)])
+    ranges = ordinals.select(*ledger.columns, *[_range_number(F.col(f"_ordinal_{k}"), found[c] or []).alias(f"_range_{k}") for k, c in enumerate(columns)])
     place = F.lit(0).cast("bigint")
-    for k, name in enumerate(columns):
-        number = _range_number(_ordinal(ledger, name), found[name] or [])
+    for k in range(len(columns)):
+        number = F.col(f"_range_{k}")
         for bit in range(RANGE_BITS):
             place = place + F.shiftleft(F.shiftright(number, bit).bitwiseAND(F.lit(1)).cast("bigint"), bit * len(columns) + k)
-    placed = ledger.select("*", place.alias("_place"))
+    placed = ranges.select(*ledger.columns, place.alias("_place"))
     dealt = placed.repartitionByRange(partitions, "_place") if partitions else placed.repartitionByRange("_place")
     return dealt.sortWithinPartitions("_place", *columns).drop("_place")
