@@ -7,12 +7,17 @@ style (tag, class and id).  A node's importance joins two entropies:
 * content: whether its texts are of one page (1) or return on all pages (0).
 
 Branches of low importance are menus, notices and the like that the site's
-template repeats; they are removed from each page.  Elements that name
-themselves as such (``nav``, ``footer``, ``class="sidebar"`` ...) have no
-importance from the start, as adverts change from page to page like articles do;
-a class or id is not believed of an element that holds the article itself.  A
-site too small to compare keeps the rest.  Text
-directly in the blocks of an ``article`` or ``main`` element is the page's own.
+template repeats; they are removed from each page.  Adverts change from page to
+page like articles do, so a third measure looks beyond the site:
+
+* novelty: on how few pages of the whole crawl its texts stand, here and at
+  other hosts with the same style.  It also serves sites too small to compare.
+
+What is new on every page but not its article, such as reader comments, or too
+rare to judge is left to names: elements that call themselves ``nav``,
+``footer``, ``class="comments"`` and so on go as well, but a class or id is not
+believed of an element that holds the article itself.  Text directly in the
+blocks of an ``article`` or ``main`` element is the page's own.
 
 Each page is parsed once.  The statistics are sums per host and node, reduced
 before the shuffle; the list of removed branches joins the pages' ids only.
@@ -37,6 +42,8 @@ from ledgerlake.llm.url_filter import host_and_path
 
 LEAST_PAGES = 5
 LEAST_IMPORTANCE = 0.25
+# Texts that stand on 9 pages of the crawl have a novelty of 0.3.
+LEAST_NOVELTY = 0.3
 # Weight of a branch's content against its presentation.
 CONTENT_WEIGHT = 0.9
 
@@ -127,8 +134,8 @@ class _Blocks(HTMLParser):
         if not self.hidden:
             self.words.append(data)
 
-    def blocks(self) -> list[tuple[str, str]]:
-        """The blocks outside elements named as noise, unless these hold the article."""
+    def blocks(self) -> list[tuple[str, str, bool]]:
+        """Every block, with whether it lies in an element that is named as noise and does not hold the article."""
         has_main = any(in_main for _, _, in_main, _ in self.found)
         total, held = 0, [0] * len(self.named)
         for _, text, in_main, numbers in self.found:
@@ -137,11 +144,11 @@ class _Blocks(HTMLParser):
                 for number in numbers:
                     held[number] += len(text)
         noise = {i for i, within in enumerate(self.named) if held[i] <= total * (HOLDS_ARTICLE_WITHIN if within else HOLDS_ARTICLE)}
-        return [(style, text) for style, text, _, numbers in self.found if noise.isdisjoint(numbers)]
+        return [(style, text, not noise.isdisjoint(numbers)) for style, text, _, numbers in self.found]
 
 
-def page_blocks(html: str) -> list[tuple[str, str]]:
-    """``(styles, text)`` of every block that does not lie in an element named as noise."""
+def page_blocks(html: str) -> list[tuple[str, str, bool]]:
+    """``(styles, text, named)`` of every block; ``named`` if it lies in an element named as noise."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
@@ -150,9 +157,9 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([("node", pa.string()), ("text", pa.string())]))
+    kind = pa.list_(pa.struct([("node", pa.string()), ("text", pa.string()), ("named", pa.bool_())]))
     for part in text_slices(batches, "html"):
-        pages = [[{"node": node, "text": text} for node, text in page_blocks(html or "")] for html in part["html"].to_pylist()]
+        pages = [[{"node": node, "text": text, "named": named} for node, text, named in page_blocks(html or "")] for html in part["html"].to_pylist()]
         yield pa.RecordBatch.from_arrays([part["id"], part["host"], part["url"], pa.array(pages, kind)], ["id", "host", "url", "blocks"])
 
 
@@ -162,19 +169,29 @@ def _own_text(node) -> F.Column:
 
 
 def site_importance(parsed: DataFrame) -> DataFrame:
-    """Importance of every node of every host: ``host, node, pages, importance``.  Copies of a page count once."""
+    """Importance of every node of every host: ``host, node, pages, importance, novelty``.  Copies of a page count once.
+
+    The novelty of a text on n pages is 1 / log2(n + 1).  A node's is the mean over its
+    different texts, averaged with that of its style over all hosts: a host that only
+    has copies of an article does not lose it.
+    """
     parsed = parsed.select("host", F.xxhash64("blocks").alias("id"), "blocks")
     blocks = (parsed.select("host", "id", F.posexplode("blocks").alias("place", "block"))
               .select("host", "id", "place", "block.node", F.xxhash64("block.text").alias("text")).distinct())
     pages = parsed.select("host", "id").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    spread = lambda n: F.log(n) / F.log("pages")
-    content = (blocks.drop("place").distinct().groupBy("host", "node", "text").agg(F.count("*").alias("n")).join(pages, "host").where("pages > 1")
-               .groupBy("host", "node", "pages").agg((1 - F.sum(F.col("n") * spread("n")) / F.sum("n")).alias("content")))
+    spread = lambda n: F.log(n) / F.log(F.greatest("pages", F.lit(2)))
+    # One row per different text of a node: read three times below.
+    texts = staged(blocks.drop("place").distinct().groupBy("host", "node", "text").agg(F.count("*").alias("n")), "site-texts")
+    content = texts.join(pages, "host").groupBy("host", "node", "pages").agg((1 - F.sum(F.col("n") * spread("n")) / F.sum("n")).alias("content"))
+    everywhere = texts.groupBy("text").agg((1 / F.log2(F.sum("n") + 1)).alias("novelty"))
+    novelty = texts.join(everywhere, "text").groupBy("host", "node").agg(F.avg("novelty").alias("here"))
+    styles = novelty.groupBy("node").agg(F.avg("here").alias("elsewhere"))
+    novelty = novelty.join(styles, "node").select("host", "node", ((F.col("here") + F.col("elsewhere")) / 2).alias("novelty"))
     counts = blocks.groupBy("host", "node", "id").agg(F.count("*").alias("blocks")).groupBy("host", "node", "blocks").agg(F.count("*").alias("n"))
     sizes = counts.groupBy("host", "node").agg(F.sum("n").alias("with_node"), F.sum(F.col("n") * F.log("n")).alias("n_log_n"))
     presentation = F.when(F.col("with_node") > 1, 1 - F.col("n_log_n") / F.col("with_node") / F.log("with_node")).otherwise(1.0)
-    return (content.join(sizes, ["host", "node"])
-            .select("host", "node", "pages", (CONTENT_WEIGHT * F.col("content") + (1 - CONTENT_WEIGHT) * presentation).alias("importance")))
+    return (content.join(sizes, ["host", "node"]).join(novelty, ["host", "node"])
+            .select("host", "node", "pages", "novelty", (CONTENT_WEIGHT * F.col("content") + (1 - CONTENT_WEIGHT) * presentation).alias("importance")))
 
 
 def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -182,10 +199,11 @@ def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "u
     kind = pages.schema[id_column].dataType.simpleString()
     host, _ = host_and_path(F.coalesce(F.col(url_column), F.lit("")))
     parsed = staged(pages.select(F.col(id_column).alias("id"), host.alias("host"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
-                    .mapInArrow(_parse, f"id {kind}, host string, url string, blocks array<struct<node:string,text:string>>"), "page-blocks")
-    removed = staged(site_importance(parsed).where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE) & ~_own_text(F.col("node")))
+                    .mapInArrow(_parse, f"id {kind}, host string, url string, blocks array<struct<node:string,text:string,named:boolean>>"), "page-blocks")
+    repeated = (F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE) | (F.col("novelty") < LEAST_NOVELTY)
+    removed = staged(site_importance(parsed).where(repeated & ~_own_text(F.col("node")))
                      .groupBy("host").agg(F.collect_list("node").alias("removed")), "site-template")
-    kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("removed", b["node"]), F.lit(False)))
+    kept = F.filter("blocks", lambda b: ~b["named"] & ~F.coalesce(F.array_contains("removed", b["node"]), F.lit(False)))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
     return (parsed.join(removed, "host", "left").select(F.col("id").alias(id_column), F.col("url").alias(url_column), text.alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))

@@ -35,9 +35,18 @@ def test_copies_of_a_page_are_not_its_template(spark):
     assert got == {i: f"Story {max(i, 90)}" for i in range(101)}
 
 
+def test_adverts_that_change_from_page_to_page_are_removed(spark):
+    """Made-up sites whose class names say nothing; the last one has two pages."""
+    adverts = [f"Buy number {i} now" for i in range(10)]
+    page = "<body><div class='b1'>{}</div><div class='b2'><p>Story {}</p></div><div class='b3'>{}</div></body>"
+    rows = [(i, f"http://s{i % 6 if i < 298 else 9}.example/{i}", page.format(adverts[i * 7 % 10], i // 2, adverts[i * 3 % 10])) for i in range(300)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {i // 2}" for i in range(300)}
+
+
 def test_names_do_not_drop_the_article():
     def text(html):
-        return [text for _, text in page_blocks(html)]
+        return [text for _, text, named in page_blocks(html) if not named]
 
     assert text("<div class='content no-sidebar'><h1>Title</h1><p>A long story</p></div><div class='ad'>Buy</div>") == ["Title", "A long story"]
     assert text("<div class='no-sidebar'><article><div class='entry-header'><h1>Title</h1></div><p>Story</p></article></div>") == ["Title", "Story"]
