@@ -32,7 +32,7 @@ from ledgerlake.operators.ordinal import sheet_parts
 from ledgerlake.operators.review import total
 from ledgerlake.plans.line_reports import STACKING_ORDER, stacking_order
 from ledgerlake.plans.sinks import write_ledger
-from ledgerlake.plans.workspace import is_complete, run_folder
+from ledgerlake.plans.workspace import ensure_checkpoint_dir, is_complete, run_folder
 from ledgerlake.schema import ENRICH_STEPS, SHEET_ROW_LIMIT, SHEET_SLICE_ROWS
 from ledgerlake.sources import files as fl
 from ledgerlake.sources.tables import company_registry, deliveries, delivered_files, fec_lines, ledger_folder
@@ -104,15 +104,31 @@ def read_back(spark: SparkSession, path: str, partition_columns: list[str] | Non
 
 # Delivered files ---------------------------------------------------------------------------------
 
+def read_delivered_files(files: DataFrame, out: str, resume: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(manifest, body lines of the loadable files), with the files' bytes read and decoded once.
+
+    The decoded lines are kept as the table ``delivered`` in ``out``, compressed
+    by column; both results read it, and so does a resumed run.
+    """
+    spark, rows = files.sparkSession, fl.delivered_rows(files)
+    path = _write_parquet(rows, os.path.join(out, "delivered"), resume=resume)
+    rows = spark.read.schema(rows.schema).parquet(path)
+    ensure_checkpoint_dir(spark)
+    return fl.files_of(rows).checkpoint(), fl.lines_of(rows, loadable_only=True)
+
+
 def delivered_file_plan(files: DataFrame, delivery_log: DataFrame, use_batch_labels: bool = True):
+    """``manifest_plan`` of files (delivery_id, path, length, content) whose lines are not needed."""
+    return manifest_plan(ingest.file_manifest_with_digests(files), delivery_log, use_batch_labels)
+
+
+def manifest_plan(manifest: DataFrame, delivery_log: DataFrame, use_batch_labels: bool = True):
     """Manifest, accepted files with their labels, and the quarantine list.
 
-    ``files`` needs delivery_id, path, length, content.  With batch labels, a
-    file is accepted when it is recognised, has the four critical columns and
-    its batch's labels resolve; otherwise only the first two conditions apply.
-    The manifest (detection and digests) is computed once and checkpointed.
+    With batch labels, a file is accepted when it is recognised, has the four
+    critical columns and its batch's labels resolve; otherwise only the first
+    two conditions apply.
     """
-    manifest = ingest.file_manifest_with_digests(files)
     loadable = ingest.loadable_files(manifest)
     rejected = fl.rejected_files(manifest)
     if use_batch_labels:
@@ -131,8 +147,12 @@ def delivered_file_plan(files: DataFrame, delivery_log: DataFrame, use_batch_lab
 
 
 def enriched_file_lines(files: DataFrame, accepted: DataFrame | None) -> DataFrame:
+    """``enriched_scan`` of files that are read for their lines only."""
+    return enriched_scan(fl.scan_lines(files, loadable_only=True), accepted)
+
+
+def enriched_scan(scanned: DataFrame, accepted: DataFrame | None) -> DataFrame:
     """Typed and enriched lines of the loadable files: all of them with their path, or the accepted ones with their label."""
-    scanned = fl.scan_lines(files, loadable_only=True)
     if accepted is None:
         return ingest.labelled_enrichment(ingest.typed_file_lines(scanned, keep=["path"]), None)
     return ingest.labelled_enrichment(ingest.typed_file_lines(scanned), accepted.select("delivery_id", "label_mode", "label"), keep_label=True)
@@ -182,8 +202,9 @@ def _report_inputs(written: DataFrame) -> DataFrame:
 def run_delivered_files_job(files: DataFrame, delivery_log: DataFrame, out: str, resume: bool = False) -> dict[str, str]:
     """Ingest delivered files into one enriched, labelled table partitioned by label, with quarantine and reports."""
     spark = files.sparkSession
-    _, accepted, quarantine = delivered_file_plan(files, delivery_log)
-    lines = enriched_file_lines(files, accepted)
+    manifest, scanned = read_delivered_files(files, out, resume)
+    _, accepted, quarantine = manifest_plan(manifest, delivery_log)
+    lines = enriched_scan(scanned, accepted)
     paths = {"lines": _write_parquet(lines.withColumn("label", partition_name(F.col("label"))), os.path.join(out, "lines"), ["label"], resume)}
     paths["quarantine"] = _write_parquet(quarantine, os.path.join(out, "quarantine"), resume=resume)
     written = read_back(spark, paths["lines"], ["label"])
@@ -208,14 +229,15 @@ def ingest_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_back(spark, paths["lines"], ["label"]).select(*ENRICHED_COLUMNS)
 
 
-def batch_run_summary_of(files: DataFrame, delivery_log: DataFrame) -> DataFrame:
+def batch_run_summary_of(files: DataFrame, delivery_log: DataFrame, out: str) -> DataFrame:
     """Result screen of each batch with loaded files: lines, columns, period, balance, digests and result per label.
 
     Lines are reduced to one row per file in the pass that reads them; batches are summed from those rows.
     """
-    _, accepted, _ = delivered_file_plan(files, delivery_log)
+    manifest, scanned = read_delivered_files(files, out)
+    _, accepted, _ = manifest_plan(manifest, delivery_log)
     balance, root = F.col("Credit") - F.col("Debit"), F.col("Racine")
-    per_file = enriched_file_lines(files, accepted).groupBy("delivery_id", "Entite", "Exercice").agg(
+    per_file = enriched_scan(scanned, accepted).groupBy("delivery_id", "Entite", "Exercice").agg(
         F.count(F.lit(1)).alias("lines"), F.min("EcritureDate").alias("first_day"), F.max("EcritureDate").alias("last_day"),
         F.sum(-balance).alias("gap"), F.sum(F.when(root == "7", balance)).alias("income"), F.sum(F.when(root == "6", -balance)).alias("expenses"))
     sums = per_file.join(accepted.select("delivery_id", "batch_id"), "delivery_id").checkpoint()
@@ -241,15 +263,17 @@ def batch_run_summary_of(files: DataFrame, delivery_log: DataFrame) -> DataFrame
 
 def batch_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Result screen of each batch run over the delivered files."""
-    return batch_run_summary_of(delivered_files(spark, folder, ["delivery_id", "path", "length", "content"]), deliveries(spark, folder))
+    return batch_run_summary_of(delivered_files(spark, folder, ["delivery_id", "path", "length", "content"]), deliveries(spark, folder),
+                                run_folder(spark, "batch_run_summary"))
 
 
 def run_each_file_job(files: DataFrame, delivery_log: DataFrame, out: str, resume: bool = False) -> dict[str, str]:
     """Single-file runs: every loadable file on its own, no labels, one output per delivery named by the file's stem."""
     spark = files.sparkSession
-    _, accepted, quarantine = delivered_file_plan(files, delivery_log, use_batch_labels=False)
+    manifest, scanned = read_delivered_files(files, out, resume)
+    _, accepted, quarantine = manifest_plan(manifest, delivery_log, use_batch_labels=False)
     output = F.concat(partition_name(file_stem("path")), F.lit("-"), F.col("delivery_id").cast("string"))
-    named = enriched_file_lines(files, None).select(*ENRICHED_COLUMNS, output.alias("output_name"))
+    named = enriched_scan(scanned, None).select(*ENRICHED_COLUMNS, output.alias("output_name"))
     paths = {"lines": _write_parquet(named, os.path.join(out, "lines"), ["output_name"], resume)}
     paths["quarantine"] = _write_parquet(quarantine, os.path.join(out, "quarantine"), resume=resume)
     written = read_back(spark, paths["lines"], ["output_name"])
@@ -296,13 +320,14 @@ def run_report(accepted: DataFrame, file_labels: DataFrame, journals: DataFrame)
 def run_company_period_job(files: DataFrame, delivery_log: DataFrame, registry: DataFrame, out: str, resume: bool = False) -> dict[str, str]:
     """Web-form flow at scale: label every loadable file by company and period, stack, write, report."""
     spark = files.sparkSession
-    _, accepted, quarantine = delivered_file_plan(files, delivery_log, use_batch_labels=False)
-    typed = ingest.typed_file_lines(fl.scan_lines(files, loadable_only=True))
+    manifest, scanned = read_delivered_files(files, out, resume)
+    _, accepted, quarantine = manifest_plan(manifest, delivery_log, use_batch_labels=False)
+    typed = ingest.typed_file_lines(scanned)
     named = labels.company_period_labels(delivery_log, registry)
     lines = enrich(join_small(typed, named, "delivery_id", "left"), entite=F.col("Entite"), exercice=F.col("Exercice"))
     paths = {"lines": _write_parquet(lines, os.path.join(out, "lines"), resume=resume)}
     paths["quarantine"] = _write_parquet(quarantine, os.path.join(out, "quarantine"), resume=resume)
-    journals = journal_totals(read_back(spark, paths["lines"]))
+    journals = journal_totals(read_back(spark, paths["lines"]), ["Entite", "Exercice", "Racine"])
     paths["journals"] = _write_parquet(journals, os.path.join(out, "journals"), resume=resume)
     report = run_report(accepted, named, spark.read.schema(journals.schema).parquet(paths["journals"]))
     paths["report"] = _write_json(report, os.path.join(out, "report"), resume)
@@ -317,8 +342,8 @@ def _company_period_run(spark: SparkSession, folder: str, name: str) -> dict[str
 def company_period_results(spark: SparkSession, folder: str) -> DataFrame:
     """Profit and loss per company and period over all loadable delivered files."""
     paths = _company_period_run(spark, folder, "company_period_results")
-    lines = read_back(spark, paths["lines"]).select("Entite", "Exercice", "Racine", "Debit", "Credit")
-    return pnl_of_ledger(lines)
+    sums = spark.read.parquet(paths["journals"]).select("Entite", "Exercice", "Racine", F.col("d").alias("Debit"), F.col("c").alias("Credit"))
+    return pnl_of_ledger(sums)
 
 
 def company_period_run_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,8 +356,9 @@ def provenance_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Per multi-file batch: the stacked files with label, digest and rows, and the stacking mode."""
     files = delivered_files(spark, folder, ["delivery_id", "path", "length", "content"])
     log = deliveries(spark, folder)
-    _, accepted, _ = delivered_file_plan(files, log)
-    counts = fl.scan_lines(files, loadable_only=True).groupBy("delivery_id").agg(F.count(F.lit(1)).alias("lines"))
+    manifest, scanned = read_delivered_files(files, run_folder(spark, "provenance_manifest"))
+    _, accepted, _ = manifest_plan(manifest, log)
+    counts = scanned.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("lines"))
     return provenance(accepted, counts, log)
 
 
@@ -375,9 +401,9 @@ def run_split_lines_job(raw_lines: DataFrame, delivery_log: DataFrame, out: str,
     return paths
 
 
-def journal_totals(lines: DataFrame) -> DataFrame:
-    """Exact partial sums per delivery and journal of a written (typed, distinct) lines table."""
-    return lines.groupBy("delivery_id", "JournalCode").agg(
+def journal_totals(lines: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Exact partial sums per delivery, journal and ``by`` of a written (typed, distinct) lines table."""
+    return lines.groupBy("delivery_id", "JournalCode", *(by or [])).agg(
         F.count(F.lit(1)).alias("n"), F.min("EcritureDate").alias("dmin"), F.max("EcritureDate").alias("dmax"),
         F.sum("Debit").alias("d"), F.sum("Credit").alias("c"))
 

@@ -347,6 +347,38 @@ def scan_lines(files: DataFrame, loadable_only: bool = False) -> DataFrame:
     return scan_detected(detect_formats(files, keep=["delivery_id", "path", "content"]), loadable_only)
 
 
+def delivered_rows(files: DataFrame) -> DataFrame:
+    """Facts and lines of delivered files from one pass over their bytes, to be written and read back with ``files_of`` and ``lines_of``.
+
+    Every file has one row for its first line, with its digest, status and
+    header, and a recognised file one more for each non-empty body line.
+    """
+    facts = ["length", "sha256", "status", "header_columns"]
+    digested = files.select("delivery_id", "path", "length", F.sha2("content", 256).alias("sha256"), "content")
+    detected = detect_formats(digested, keep=["delivery_id", "path", "length", "sha256", "content"])
+    text = F.when(F.col("status") == "ok", F.split(decoded_text("content", "encoding"), "\r\n|\r|\n", -1)).otherwise(F.array(F.lit("")))
+    first = F.col("pos") == 0
+    return (detected.select("delivery_id", "path", "encoding", "separator", *facts, *header_positions(), F.posexplode(text).alias("pos", "line"))
+            .where(first | (F.col("line") != ""))
+            .select("delivery_id", "path", "encoding", "separator", *[F.when(first, F.col(c)).alias(c) for c in facts],
+                    *[position_column(n) for n in NORM_COLUMNS], (F.col("pos") + 1).cast("bigint").alias("line_no"), F.when(~first, F.col("line")).alias("line")))
+
+
+def files_of(rows: DataFrame) -> DataFrame:
+    """One row per file of ``delivered_rows``: its detection results, length and digest."""
+    return rows.where("line_no = 1").select("delivery_id", "path", "length", "sha256", "encoding", "separator", "status", "header_columns")
+
+
+def lines_of(rows: DataFrame, loadable_only: bool = False) -> DataFrame:
+    """Body lines of ``delivered_rows`` with their fields; ``loadable_only`` leaves out files without the critical columns."""
+    wanted = F.col("line_no") > 1
+    if loadable_only:
+        for name in CRITICAL_COLUMNS:
+            wanted = wanted & (F.col(position_column(name)) > 0)
+    return rows.where(wanted).select("delivery_id", "path", "line_no", *[position_column(n) for n in NORM_COLUMNS],
+                                     split_fields(F.col("line"), F.col("separator")).alias("fields"))
+
+
 def position_column(name: str) -> str:
     return f"_at_{name}"
 

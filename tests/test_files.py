@@ -5,6 +5,7 @@ import hashlib
 import pytest
 
 from ledgerlake.sources import files as fl
+from ledgerlake.sources.tables import read_table
 
 NORM = ["JournalCode", "JournalLib", "EcritureNum", "EcritureDate", "CompteNum", "CompteLib", "CompAuxNum",
         "CompAuxLib", "PieceRef", "PieceDate", "EcritureLib", "Debit", "Credit", "EcritureLet", "DateLet",
@@ -236,3 +237,13 @@ def test_header_longer_than_the_prefix_is_read_whole(spark):
         df = spark.createDataFrame([(1, "d/long.txt", bytearray(content))], "delivery_id long, path string, content binary")
         got = fl.detect_formats(df).first()
         assert got.status == "ok" and got.header_columns[-1] == "Tail" and len(got.header_columns) == 20
+
+
+def test_one_pass_gives_the_facts_and_the_lines_of_files(spark, small):
+    files = read_table(spark, small, "fec_files", ["delivery_id", "path", "length", "content"])
+    rows = fl.delivered_rows(files).cache()
+    facts = ["delivery_id", "path", "encoding", "separator", "status", "header_columns"]
+    assert sorted(map(str, fl.files_of(rows).select(facts).collect())) == sorted(map(str, fl.detect_formats(files).select(facts).collect()))
+    for loadable in (False, True):
+        got, expected = (s.select("delivery_id", "line_no", "fields").collect() for s in (fl.lines_of(rows, loadable), fl.scan_lines(files, loadable)))
+        assert sorted(map(str, got)) == sorted(map(str, expected)) and got

@@ -122,7 +122,7 @@ def test_batch_summary_and_extra_columns_of_files(spark, scratch):
         _file(2, ["Solde"], [{"CompteNum": "411", "Debit": "2", "Solde": "2"}]), _file(3, [], [])], "delivery_id long, path string, length long, content binary")
     log = spark.createDataFrame([(1, "lot", 1, "exercice", "N"), (2, "lot", 0, "exercice", "M"), (3, "empty", 0, "entite", "E")],
                                 "delivery_id long, batch_id string, position int, label_mode string, label string").withColumn("path", F.concat(F.lit("b/"), "delivery_id", F.lit(".txt")))
-    found = {r.batch_id: r for r in jobs.batch_run_summary_of(files, log).collect()}
+    found = {r.batch_id: r for r in jobs.batch_run_summary_of(files, log, scratch).collect()}
     lot, empty = found["lot"], found["empty"]
     # 18 norm columns, Site, ten derived ones (a file brings Solde itself) and the label.
     assert (lot.lignes, lot.colonnes, lot.colonnes_ajoutees, lot.periode, lot.ecart_equilibre) == (3, 30, 11, "2023-01 → 2023-03", Decimal("-4.50"))
