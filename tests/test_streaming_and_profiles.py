@@ -100,3 +100,9 @@ def test_streamed_totals_of_a_folder_table_follow_new_files(spark, small, scratc
         got = control_totals.latest_totals(spark, f"{scratch}/out")
         want = controls.control_totals_by_delivery(fec_lines(spark, scratch)).select(got.columns)
         assert got.exceptAll(want).count() == 0 and got.count() == want.count()
+
+
+def test_waiting_files_are_taken_together(spark, small, scratch):
+    fec_lines(spark, small).repartition(12).write.parquet(f"{scratch}/fec_lines.parquet")
+    control_totals.start_control_totals(control_totals.line_stream(spark, scratch), f"{scratch}/out", f"{scratch}/state").awaitTermination()
+    assert len([name for name in os.listdir(f"{scratch}/out") if name.startswith("batch=")]) == 1
