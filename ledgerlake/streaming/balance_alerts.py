@@ -2,78 +2,107 @@
 
 The lines of an entry may arrive in several batches, so an entry is only
 reported when its debit and credit still differ a set time after the line that
-unbalanced it.  State is kept per entry: the gap, and one bit per line number
-seen, so a line that arrives twice counts once.  Timers and state live in the
+unbalanced it.  Entries are dealt to buckets by a hash, and the state of a
+bucket is read and written as one text, as every access to state costs far more
+than a line.  It holds the gap of each entry and one bit per line number seen,
+so a line that arrives twice counts once.  Timers and state live in the
 checkpoint; an entry gives one alert, also across restarts.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import time
 from collections.abc import Iterator
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from ledgerlake.functions.text import parse_amount, trim_ws
+from ledgerlake.streaming.control_totals import start_with_disk_state
 
 ALERT_SCHEMA = "delivery_id bigint, JournalCode string, EcritureNum string, lines bigint, gap decimal(38,6)"
 _KEY = ["delivery_id", "JournalCode", "EcritureNum"]
-_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# Line numbers whose bits share one row of state.
-_BITS = 4096
-_CALM, _WAITING, _REPORTED = 0, 1, 2
+_BUCKETS = 1 << 16
+# Line numbers whose bits share one number.
+_BITS = 64
+# When an entry's wait ends, in milliseconds; or that it does not wait, or was reported.
+_CALM, _REPORTED = 0, -1
+
+
+class _Entry:
+    """Gap and lines of one entry, the end of its wait, and the line numbers seen."""
+
+    __slots__ = ("gap", "lines", "due", "seen")
+
+    def __init__(self, gap: str = "0", lines: int = 0, due: int = _CALM, seen: list[list[int]] | None = None):
+        self.gap, self.lines, self.due, self.seen = Decimal(gap), lines, due, dict(seen or [])
+
+    def add(self, line_no: int, amount: Decimal) -> None:
+        block, bit = divmod(line_no, _BITS)
+        bits = self.seen.get(block, 0)
+        if not bits >> bit & 1:
+            self.seen[block] = bits | 1 << bit
+            self.gap, self.lines = self.gap + amount, self.lines + 1
+
+    def stored(self) -> list:
+        return [str(self.gap), self.lines, self.due, list(self.seen.items())]
 
 
 class _EntryWatch(StatefulProcessor):
-    """Gap and lines of one entry, with a timer while they do not balance."""
+    """The entries of one bucket, with a timer for those that do not balance."""
 
     def __init__(self, wait_ms: int):
         self._wait_ms = wait_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._handle = handle
-        self._entry = handle.getValueState("entry", "gap decimal(38,6), lines bigint, status int")
-        self._seen = handle.getMapState("seen", "block bigint", "bits binary")
-
-    def _new_lines(self, rows: Iterator[Row]) -> Iterator[Row]:
-        """Rows whose line number was not seen before."""
-        blocks: dict[int, bytearray] = {}
-        for row in rows:
-            block, bit = divmod(row["line_no"], _BITS)
-            if block not in blocks:
-                blocks[block] = bytearray(self._seen.getValue((block,))[0]) if self._seen.containsKey((block,)) else bytearray(_BITS // 8)
-            if not blocks[block][bit // 8] >> bit % 8 & 1:
-                blocks[block][bit // 8] |= 1 << bit % 8
-                yield row
-        for block, bits in blocks.items():
-            self._seen.updateValue((block,), (bytes(bits),))
+        self._state = handle.getValueState("entries", "entries string")
+
+    def _load(self) -> dict[tuple, _Entry]:
+        state = self._state.get()
+        return {tuple(key): _Entry(*entry) for key, entry in json.loads(state[0])} if state else {}
+
+    def _save(self, entries: dict[tuple, _Entry]) -> None:
+        self._state.update((json.dumps([[key, entry.stored()] for key, entry in entries.items()], separators=(",", ":")),))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        gap, lines, status = self._entry.get() if self._entry.exists() else (Decimal(0), 0, _CALM)
-        for row in self._new_lines(rows):
-            gap, lines = gap + row["amount"], lines + 1
-        if gap and status == _CALM:
-            self._handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + self._wait_ms)
-            status = _WAITING
-        self._entry.update((gap, lines, status))
+        entries, changed = self._load(), set()
+        for delivery, journal, number, line_no, amount, _ in rows:
+            name = (delivery, journal, number)
+            if name not in entries:
+                entries[name] = _Entry()
+            entries[name].add(line_no, amount)
+            changed.add(name)
+        unbalanced = [entries[name] for name in changed if entries[name].gap and entries[name].due == _CALM]
+        if unbalanced:
+            due = timerValues.getCurrentProcessingTimeInMs() + self._wait_ms
+            self._handle.registerTimer(due)
+            for entry in unbalanced:
+                entry.due = due
+        self._save(entries)
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        gap, lines, _ = self._entry.get()
-        self._entry.update((gap, lines, _REPORTED if gap else _CALM))
-        if gap:
-            yield Row(delivery_id=key[0], JournalCode=key[1], EcritureNum=key[2], lines=lines, gap=gap)
+        entries, now = self._load(), expiredTimerInfo.getExpiryTimeInMs()
+        ended = [(name, entry) for name, entry in entries.items() if _CALM < entry.due <= now]
+        for _, entry in ended:
+            entry.due = _REPORTED if entry.gap else _CALM
+        self._save(entries)
+        for (delivery, journal, number), entry in ended:
+            if entry.gap:
+                yield Row(delivery_id=delivery, JournalCode=journal, EcritureNum=number, lines=entry.lines, gap=entry.gap)
 
 
 def balance_alerts(lines: DataFrame, wait_seconds: float) -> DataFrame:
     """One row per entry of the stream ``lines`` that is still unbalanced after ``wait_seconds``."""
     typed = lines.select("delivery_id", trim_ws("JournalCode").alias("JournalCode"), trim_ws("EcritureNum").alias("EcritureNum"), "line_no",
                          (parse_amount("Debit") - parse_amount("Credit")).cast("decimal(38,6)").alias("amount"))
-    return typed.groupBy(*_KEY).transformWithState(_EntryWatch(int(wait_seconds * 1000)), ALERT_SCHEMA, "Append", "ProcessingTime")
+    dealt = typed.select("*", F.pmod(F.xxhash64(*_KEY), F.lit(_BUCKETS)).alias("bucket"))
+    return dealt.groupBy("bucket").transformWithState(_EntryWatch(int(wait_seconds * 1000)), ALERT_SCHEMA, "Append", "ProcessingTime")
 
 
 def start_balance_alerts(lines: DataFrame, out: str, checkpoint: str, wait_seconds: float = 3600, every: str = "1 second"):
@@ -81,15 +110,9 @@ def start_balance_alerts(lines: DataFrame, out: str, checkpoint: str, wait_secon
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id:012d}"))
 
-    spark = lines.sparkSession
-    before = spark.conf.get(_STORE)
-    # Timers need this store; a query keeps the setting it was started with.
-    spark.conf.set(_STORE, _ROCKSDB)
-    try:
-        return (balance_alerts(lines, wait_seconds).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-                .foreachBatch(write_batch).trigger(processingTime=every).start())
-    finally:
-        spark.conf.set(_STORE, before)
+    writer = (balance_alerts(lines, wait_seconds).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+              .foreachBatch(write_batch).trigger(processingTime=every))
+    return start_with_disk_state(lines.sparkSession, writer)
 
 
 def finish(query, rows: int, wait_seconds: float) -> None:

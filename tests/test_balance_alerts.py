@@ -48,3 +48,40 @@ def test_an_entry_gives_one_alert_also_across_a_restart(spark, scratch):
     arrive((1, "VTE", "2", 5000, "7,5", "0"))
     run(has_read(1), wait_seconds=0)
     assert alerts() == expected
+
+
+def test_state_is_read_and_written_once_for_many_entries():
+    """Made-up lines of 500 entries, every second one unbalanced; each line comes twice."""
+    class State:
+        value, updates = None, 0
+
+        def get(self):
+            return self.value
+
+        def update(self, value):
+            self.value, self.updates = value, self.updates + 1
+
+    class Handle:
+        state, timers = State(), []
+
+        def getValueState(self, *_):
+            return self.state
+
+        def registerTimer(self, end):
+            self.timers.append(end)
+
+    class Times:
+        def getCurrentProcessingTimeInMs(self):
+            return 1000
+
+        def getExpiryTimeInMs(self):
+            return 3000
+
+    watch, handle = balance_alerts._EntryWatch(2000), Handle()
+    watch.init(handle)
+    rows = [(1, "VTE", str(n), 2 * n + side, Decimal(side or n % 2 - 1), 7) for n in range(500) for side in (0, 1)] * 2
+    assert list(watch.handleInputRows((7,), iter(rows), Times())) == []
+    assert (handle.state.updates, handle.timers) == (1, [3000])
+    alerts = list(watch.handleExpiredTimer((7,), Times(), Times()))
+    assert {(r.EcritureNum, r.lines, r.gap) for r in alerts} == {(str(n), 2, Decimal(1)) for n in range(1, 500, 2)}
+    assert list(watch.handleExpiredTimer((7,), Times(), Times())) == []
