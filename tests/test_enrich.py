@@ -60,3 +60,13 @@ def test_distinct_lines_keeps_one_row_of_each_line(spark):
     rows = [(1, 1, "hot")] * 500 + [(2, i, f"v{i}") for i in range(200)] + [(2, 5, "v5"), (3, 1, None), (3, 1, None)]
     df = spark.createDataFrame(rows, "delivery_id long, line_no long, v string").repartition(7)
     assert sorted(map(tuple, distinct_lines(df, ["v"]).collect()), key=repr) == sorted(set(rows), key=repr)
+
+
+def test_whole_lines_keeps_one_row_of_each_line(spark):
+    from ledgerlake.operators.lines import whole_lines
+
+    # Made-up lines: one came 50 times, one twice, some lack a part of their identity.
+    rows = [(1, 1, "hot")] * 50 + [(2, i, f"v{i}") for i in range(3000)] + [(2, 2500, "v2500"), (3, None, "a"), (3, None, "a"), (None, 1, None)]
+    lines = spark.createDataFrame(rows, "delivery_id long, line_no long, v string").repartition(7)
+    for max_bytes in (0, 1 << 20):
+        assert sorted(map(tuple, whole_lines(lines, ["v"], max_bytes).collect()), key=repr) == sorted(set(rows), key=repr)

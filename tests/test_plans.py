@@ -5,7 +5,12 @@ import io
 
 import pytest
 
-from ledgerlake.plans import file_reports, line_reports
+from ledgerlake.operators.clustering import clustered
+from ledgerlake.operators.conformity import breaching_lines
+from ledgerlake.operators.labels import period_labels
+from ledgerlake.operators.ordinal import sheet_parts
+from ledgerlake.plans import file_reports, jobs, line_reports
+from ledgerlake.sources.tables import deliveries, fec_lines
 
 
 def _plan(df):
@@ -31,3 +36,33 @@ def test_line_reports_run_without_python_workers(spark, small, name):
 def test_file_reports_run_without_python_workers(spark, small, name):
     plan = _plan(getattr(file_reports, name)(spark, small))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+@pytest.mark.parametrize("name", ["typed_lines", "trim_text", "enrich_ledger"])
+def test_wide_reports_shuffle_repeated_lines_only(spark, small, name):
+    plan = _plan(getattr(line_reports, name)(spark, small))
+    # Lines that came once pass on one side of the union, the distinct over the others on the other side.
+    assert "Union" in plan and plan.count("hashpartitioning") == 1
+
+
+def test_stacked_lines_are_shuffled_only_where_they_repeat(spark, small):
+    enriched, _ = jobs.labelled_split_lines(fec_lines(spark, small), deliveries(spark, small))
+    assert "Union" in _plan(enriched)
+
+
+def test_conformity_shuffles_repeated_lines_only(spark, small):
+    assert "Union" in _plan(breaching_lines(fec_lines(spark, small), period_labels(deliveries(spark, small))))
+
+
+def test_output_parts_leave_lines_where_they_are(spark, scratch):
+    """Made-up lines of two periods; the larger one is sliced."""
+    spark.range(100).selectExpr("id AS line_no", "IF(id < 70, '2023', '2024') AS Exercice").write.parquet(f"{scratch}/lines")
+    parts = sheet_parts(spark.read.parquet(f"{scratch}/lines"), "Exercice", ["line_no"], limit=30, slice_rows=20)
+    plan = _plan(parts)
+    assert "Scan parquet" in plan and "partitioning(" not in plan
+    assert {(r.part, r["count"]) for r in parts.groupBy("part").count().collect()} == {(1, 20), (2, 20), (3, 20), (4, 10), (5, 30)}
+
+
+def test_clustering_does_not_compare_each_bound_by_its_own_expression(spark):
+    ledger = spark.range(1000).selectExpr("concat('A', id) AS Entite", "concat('4', id) AS CompteNum", "date_add(DATE'2020-01-01', CAST(id AS int)) AS EcritureDate")
+    assert _plan(clustered(ledger)).count(">=") < 10
