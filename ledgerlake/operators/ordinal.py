@@ -41,37 +41,56 @@ def tranches(df: DataFrame, order: list[Column | str], size: int = SHEET_SLICE_R
     return r.select(*df.columns, t.alias("tranche"))
 
 
-def sheet_parts(df: DataFrame, period: str, order: list[Column | str],
+def _slice_starts(df: DataFrame, large: DataFrame, order: list[str], slice_rows: int) -> DataFrame:
+    """Per large period ``_v``: where in ``order`` its second and later slices start.  Only the order columns are sorted."""
+    before = Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    first = large.select("_v", (F.coalesce(F.sum("_pn").over(before), F.lit(0)) + 1).alias("_first"))
+    keys = df.select("_v", *order).join(F.broadcast(large.select("_v")), "_v")
+    place = F.col("_k") - F.col("_first")
+    starts = row_numbers(keys, ["_v", *order], "_k").join(F.broadcast(first), "_v").where((place > 0) & (place % slice_rows == 0))
+    return starts.groupBy("_v").agg(F.collect_list(F.struct(*order)).alias("_starts"))
+
+
+def sheet_parts(df: DataFrame, period: str, order: list[str],
                 limit: int = SHEET_ROW_LIMIT, slice_rows: int = SHEET_SLICE_ROWS) -> DataFrame:
     """Add the bounded output part of each row: one part when small, else one per period, large periods sliced in order.
 
-    Adds ``position`` (rank over periods and ``order``), ``part`` (from 1) and ``sheet_name``.
+    Adds ``part`` (from 1) and ``sheet_name``.  Rows stay where they are; only
+    the places where slices start are looked up for them.
     """
-    value = F.coalesce(F.col(period), F.lit("null"))
-    # One row per period value: its row count, the grand total, and the rows and parts of the periods before it.
-    per_period = df.groupBy(value.alias("_v")).agg(F.count(F.lit(1)).alias("_pn"))
+    from ledgerlake.plans.workspace import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    valued = df.select("*", F.coalesce(F.col(period), F.lit("null")).alias("_v"))
+    # One row per period value: its row count, the grand total, and the parts of the periods before it.
+    per_period = valued.groupBy("_v").agg(F.count(F.lit(1)).alias("_pn"))
     slices = F.when(F.col("_pn") <= limit, F.lit(1)).otherwise(F.ceil(F.col("_pn") / slice_rows))
     before = Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
     periods = per_period.select(
         "_v", "_pn",
         F.sum("_pn").over(Window.partitionBy()).alias("_total"),
-        (F.coalesce(F.sum("_pn").over(before), F.lit(0)) + 1).alias("_first"),
         F.coalesce(F.sum(slices).over(before), F.lit(0)).alias("_parts"),
-    )
-    r = row_numbers(df.select("*", value.alias("_v")), [F.col("_v"), *order], "position")
-    j = join_small(r, periods, "_v")
-    n = F.floor((F.col("position") - F.col("_first")) / slice_rows) + 1
+    ).checkpoint()
+    large = periods.where((F.col("_total") > limit) & (F.col("_pn") > limit))
+    if large.isEmpty():
+        placed, n = join_small(valued, periods, "_v"), F.lit(1)
+    else:
+        starts = _slice_starts(valued, large, order, slice_rows).checkpoint()
+        placed = join_small(valued, periods.join(starts, "_v", "left"), "_v")
+        here = F.struct(*order)
+        n = F.when(F.col("_starts").isNull(), F.lit(1)).otherwise(F.size(F.filter("_starts", lambda start: start <= here)) + 1)
     whole, one_sheet = F.col("_total") <= limit, F.col("_pn") <= limit
+    j = placed.select("*", n.alias("_n"))
     name = (
         F.when(whole, F.lit("FEC_enrichi"))
         .when(one_sheet, F.concat(F.lit("Exercice_"), F.col("_v")))
-        .otherwise(F.concat(F.lit("Exercice_"), F.col("_v"), F.lit("_"), n.cast("string")))
+        .otherwise(F.concat(F.lit("Exercice_"), F.col("_v"), F.lit("_"), F.col("_n").cast("string")))
     )
-    part = F.when(whole, F.lit(1)).when(one_sheet, F.col("_parts") + 1).otherwise(F.col("_parts") + n).cast("int")
-    return j.select(*df.columns, "position", part.alias("part"), F.substring(name, 1, SHEET_NAME_MAX).alias("sheet_name"))
+    part = F.when(whole, F.lit(1)).when(one_sheet, F.col("_parts") + 1).otherwise(F.col("_parts") + F.col("_n")).cast("int")
+    return j.select(*df.columns, part.alias("part"), F.substring(name, 1, SHEET_NAME_MAX).alias("sheet_name"))
 
 
-def sheet_names(df: DataFrame, period: str, order: list[Column | str],
+def sheet_names(df: DataFrame, period: str, order: list[str],
                 limit: int = SHEET_ROW_LIMIT, slice_rows: int = SHEET_SLICE_ROWS) -> DataFrame:
     """Add ``sheet_name``, the name of each row's bounded output part."""
-    return sheet_parts(df, period, order, limit, slice_rows).drop("position", "part")
+    return sheet_parts(df, period, order, limit, slice_rows).drop("part")

@@ -478,7 +478,7 @@ def write_parts(lines: DataFrame, order: list[str], path: str, limit: int = SHEE
     """
     spark = lines.sparkSession
     parts = sheet_parts(lines, "Exercice", order, limit, slice_rows)
-    placed = parts.repartition("part").sortWithinPartitions("part", "sheet_name", "position")
+    placed = parts.repartition("part").sortWithinPartitions("part", "sheet_name", *order)
     write_ledger(placed.select(*ENRICHED_COLUMNS, "part", "sheet_name"), path, "parquet", ["part", "sheet_name"])
     written = spark.read.schema(PARTS_SCHEMA).parquet(path)
     account = written.groupBy("part", "sheet_name").agg(
