@@ -30,7 +30,9 @@ def _ordinal(ledger: DataFrame, name: str) -> Column:
 
 def _range_number(value: Column, bounds: list[int]) -> Column:
     """How many bounds a value has reached; null comes first."""
-    return reduce(lambda a, b: a + b, [F.coalesce((value >= bound).cast("int"), F.lit(0)) for bound in bounds], F.lit(0))
+    limits = F.array(*[F.lit(bound).cast("bigint") for bound in bounds])
+    # The outer function holds the value, so that it is computed once and not for each bound.
+    return F.transform(F.array(value), lambda v: F.size(F.filter(limits, lambda bound: bound <= v)))[0]
 
 
 def clustered(ledger: DataFrame, columns: list[str] | None = None, partitions: int | None = None) -> DataFrame:
@@ -41,14 +43,9 @@ def clustered(ledger: DataFrame, columns: list[str] | None = None, partitions: i
     columns = columns or CLUSTERED_BY
     shares = [i / (1 << RANGE_BITS) for i in range(1, 1 << RANGE_BITS)]
     found = ledger.agg(*[F.percentile_approx(_ordinal(ledger, c), shares).alias(c) for c in columns]).first()
-    # In steps, so that no value is computed anew for each bound or bit.
-    ordinals = ledger.select("*", *[_ordinal(ledger, c).alias(f"_ordinal_{k}") for k, c in enumerate(columns)])
-    ranges = ordinals.select(*ledger.columns, *[_range_number(F.col(f"_ordinal_{k}"), found[c] or []).alias(f"_range_{k}") for k, c in enumerate(columns)])
-    place = F.lit(0).cast("bigint")
-    for k in range(len(columns)):
-        number = F.col(f"_range_{k}")
-        for bit in range(RANGE_BITS):
-            place = place + F.shiftleft(F.shiftright(number, bit).bitwiseAND(F.lit(1)).cast("bigint"), bit * len(columns) + k)
-    placed = ranges.select(*ledger.columns, place.alias("_place"))
+    # Range numbers with their bits spread out, so that those of the other columns fit between them.
+    spread = F.array(*[F.lit(sum((n >> bit & 1) << bit * len(columns) for bit in range(RANGE_BITS))).cast("bigint") for n in range(1 << RANGE_BITS)])
+    places = [F.shiftleft(F.get(spread, _range_number(_ordinal(ledger, c), found[c] or [])), k) for k, c in enumerate(columns)]
+    placed = ledger.select("*", reduce(lambda a, b: a + b, places).alias("_place"))
     dealt = placed.repartitionByRange(partitions, "_place") if partitions else placed.repartitionByRange("_place")
     return dealt.sortWithinPartitions("_place", *columns).drop("_place")
