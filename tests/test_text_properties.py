@@ -23,7 +23,7 @@ def python_amount(text):
             v = Decimal(t)
         except InvalidOperation:
             return Decimal(0)
-        if abs(v) < Decimal(10) ** 14:
+        if v.copy_abs() < Decimal(10) ** 14:
             return v.quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
     return Decimal(0)
 
