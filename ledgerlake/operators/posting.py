@@ -138,19 +138,17 @@ def norm_record(raw: DataFrame) -> list[Column]:
     return cols
 
 
-def write_raw_files(raw: DataFrame, folder: str) -> None:
+def write_raw_files(lines: DataFrame, folder: str) -> None:
     """One tab-separated ISO-8859-1 file with a header per region and year, under ``folder``.
 
-    Rows keep the entry order (entry number, then line) inside each file.
+    ``lines`` are posted lines or their ``raw_text_fields``.  Rows keep the
+    entry order (entry number, then line) inside each file.  One task sorts a
+    file's lines, so posted lines become text only after the sort.
     """
-    labelled = raw.select(
-        "*",
-        F.coalesce("Entite", F.lit("null")).alias("_entite"),
-        F.coalesce("Exercice", F.lit("null")).alias("_exercice"),
-        F.col("EcritureNum").cast("bigint").alias("_k"),
-    )
-    ordered = labelled.repartition("_entite", "_exercice").sortWithinPartitions("_entite", "_exercice", "_k", "line")
-    out = ordered.select(*norm_record(raw), F.col("_entite").alias("Entite"), F.col("_exercice").alias("Exercice"))
+    labelled = lines.withColumns({c: F.coalesce(c, F.lit("null")) for c in ("Entite", "Exercice")})
+    ordered = labelled.repartition("Entite", "Exercice").sortWithinPartitions("Entite", "Exercice", F.col("EcritureNum").cast("bigint"), "line")
+    raw = ordered if "EcritureLib" in lines.columns else raw_text_fields(ordered)
+    out = raw.select(*norm_record(raw), "Entite", "Exercice")
     (
         out.write.mode("overwrite")
         .partitionBy("Entite", "Exercice")

@@ -50,16 +50,15 @@ def posting_balance_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_ledger_text(spark: SparkSession, folder: str) -> DataFrame:
     """Posted lines as raw statutory text; also written as one tab-separated Latin-1 file per region and year."""
-    raw = posting.raw_text_fields(_posted(spark, folder))
-    posting.write_raw_files(raw, os.path.join(run_folder(spark, "raw_ledger_text"), "files"))
-    return raw.select("EcritureNum", "line", "JournalCode", "EcritureDate", "CompteNum", "Debit", "Credit", "PieceRef", "EcritureLib")
+    posted = _posted(spark, folder)
+    posting.write_raw_files(posted, os.path.join(run_folder(spark, "raw_ledger_text"), "files"))
+    return posting.raw_text_fields(posted).select("EcritureNum", "line", "JournalCode", "EcritureDate", "CompteNum", "Debit", "Credit", "PieceRef", "EcritureLib")
 
 
 def posted_ledger_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the posted ledger as raw files of any size, read them back through detection, a split scan and typing."""
-    raw = posting.raw_text_fields(_posted(spark, folder))
     out = os.path.join(run_folder(spark, "posted_ledger_roundtrip"), "files")
-    posting.write_raw_files(raw, out)
+    posting.write_raw_files(_posted(spark, folder), out)
     typed = typed_file_lines(splits.scan_splits(splits.raw_lines(spark, out, recursive=True)))
     order = Window.partitionBy("delivery_id", "EcritureNum").orderBy("line_no")
     return typed.select(

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.joins import small_side
-from ledgerlake.plans.workspace import run_folder
+from ledgerlake.plans.workspace import ensure_checkpoint_dir, run_folder
 from ledgerlake.schema import NORM_COLUMNS, SEPARATORS
 from ledgerlake.sources import files as fl
 
@@ -44,12 +44,17 @@ def _decoded(value: Column, encoding: Column) -> Column:
             .when(encoding == "iso-8859-1", fl.byte_text(value)))
 
 
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """path and bytes (as ``first``) of each file's first line, found by its place so that no line's bytes are sorted."""
+    places = lines.groupBy("path", "split").agg(F.min("place").alias("place"))
+    first = places.groupBy("path").agg(F.min(F.struct("split", "place")).alias("at")).select("path", "at.*")
+    return lines.join(small_side(first), ["path", "split", "place"]).select("path", F.col("bytes").alias("first"))
+
+
 def split_manifest(lines: DataFrame) -> DataFrame:
     """path, encoding, separator, status and header_columns of every file in ``raw_lines``."""
     checks = fl.encoding_checks("bytes")
-    facts = lines.groupBy("path").agg(
-        F.min_by("bytes", F.struct("split", "place")).alias("first"),
-        *[F.min(checks[e]).alias(f"valid {e}") for e in _BYTE_ENCODINGS])
+    facts = lines.groupBy("path").agg(*[F.min(checks[e]).alias(f"valid {e}") for e in _BYTE_ENCODINGS]).join(_first_lines(lines), "path")
     heads = facts.select("*", *[_decoded(F.col("first"), F.lit(e)).alias(f"head {e}") for e in _BYTE_ENCODINGS])
     found = heads.select("*", *[
         F.coalesce(*[F.when(fl.header_recognised(fl.header_fields(f"head {e}", sep=s)), F.lit(s)) for s in SEPARATORS]).alias(f"separator {e}")
@@ -78,8 +83,9 @@ def scan_splits(lines: DataFrame, file_id: Column | None = None) -> DataFrame:
 
     ``file_id`` gives the delivery_id from the path; by default it is a hash of the path.
     """
+    ensure_checkpoint_dir(lines.sparkSession)
     manifest = split_manifest(lines).where("status = 'ok'").select(
-        "path", "encoding", "separator", "header_columns", (F.xxhash64("path") if file_id is None else file_id).alias("delivery_id"), *fl.header_positions())
+        "path", "encoding", "separator", "header_columns", (F.xxhash64("path") if file_id is None else file_id).alias("delivery_id"), *fl.header_positions()).checkpoint()
     numbered = lines.join(small_side(_split_offsets(lines)), ["path", "split"]).select(
         "path", (F.col("before") + F.col("place") - F.col("start") + 1).alias("line_no"), "bytes")
     body = numbered.where((F.col("line_no") > 1) & (F.length("bytes") > 0)).join(small_side(manifest), "path")

@@ -10,6 +10,7 @@ from ledgerlake.operators.conformity import breaching_lines
 from ledgerlake.operators.labels import period_labels
 from ledgerlake.operators.ordinal import sheet_parts
 from ledgerlake.plans import file_reports, jobs, line_reports
+from ledgerlake.sources.splits import split_manifest
 from ledgerlake.sources.tables import deliveries, fec_lines
 
 
@@ -66,3 +67,9 @@ def test_output_parts_leave_lines_where_they_are(spark, scratch):
 def test_clustering_does_not_compare_each_bound_by_its_own_expression(spark):
     ledger = spark.range(1000).selectExpr("concat('A', id) AS Entite", "concat('4', id) AS CompteNum", "date_add(DATE'2020-01-01', CAST(id AS int)) AS EcritureDate")
     assert _plan(clustered(ledger)).count(">=") < 10
+
+
+def test_detection_of_split_files_sorts_no_line_bytes(spark):
+    lines = spark.range(10).selectExpr("'a.txt' AS path", "0L AS split", "id AS place", "CAST(CAST(id AS string) AS binary) AS bytes")
+    sorted_steps = [step for step in _plan(split_manifest(lines)).split("\n\n") if "SortAggregate" in step.split("\n")[0]]
+    assert not [step for step in sorted_steps if "bytes#" in step]
