@@ -8,6 +8,7 @@ import pytest
 from ledgerlake.operators.clustering import clustered
 from ledgerlake.operators.conformity import breaching_lines
 from ledgerlake.operators.labels import period_labels
+from ledgerlake.operators.lines import type_lines
 from ledgerlake.operators.ordinal import sheet_parts
 from ledgerlake.plans import file_reports, jobs, line_reports
 from ledgerlake.sources.splits import split_manifest
@@ -73,3 +74,8 @@ def test_detection_of_split_files_sorts_no_line_bytes(spark):
     lines = spark.range(10).selectExpr("'a.txt' AS path", "0L AS split", "id AS place", "CAST(CAST(id AS string) AS binary) AS bytes")
     sorted_steps = [step for step in _plan(split_manifest(lines)).split("\n\n") if "SortAggregate" in step.split("\n")[0]]
     assert not [step for step in sorted_steps if "bytes#" in step]
+
+
+def test_typing_trims_each_value_once(spark):
+    raw = spark.range(10).selectExpr("CAST(id AS string) AS EcritureDate", "CAST(id + 1 AS string) AS Debit")
+    assert _plan(type_lines(raw)).count("trim(") == 2
