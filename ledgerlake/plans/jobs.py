@@ -61,19 +61,28 @@ ENRICHED_COLUMNS = ENRICHED_SCHEMA.fieldNames()
 DERIVED_COLUMNS = ["Racine", "ClasseLib", "Sous_Racine", "Racine_3", "Annee", "Trimestre", "Mois", "Solde", "Montant", "Sens"]
 
 
+def gathered_lines(lines: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Enriched lines dealt to the tasks that write them, by the values of ``partition_by``.
+
+    Adaptive execution splits a very large partition value over several tasks
+    and packs small ones together, so each value gets a few files of a sensible
+    size instead of one small file per task and value, and a hot value never
+    lands in one task.  Derived columns follow from the others, so they are
+    computed after the shuffle and the sort instead of being moved.
+    """
+    dealt = lines.drop(*DERIVED_COLUMNS).hint("rebalance", *partition_by).sortWithinPartitions(*partition_by)
+    return enrich(dealt, entite=F.col("Entite"), exercice=F.col("Exercice"))
+
+
 def _write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, resume: bool = False) -> str:
     """Snappy Parquet, replacing the whole table (a full recompute leaves no stale partition behind).
 
-    A partitioned write is rebalanced by its partition columns first: adaptive
-    execution then splits a very large partition value over several tasks and
-    packs small ones together, so each value gets a few files of a sensible
-    size instead of one small file per task and value, and a hot value never
-    lands in one task.
+    With ``partition_by``, ``df`` holds enriched lines, which are gathered by it first.
     """
     if resume and is_complete(df.sparkSession, path):
         return path
     if partition_by:
-        df = df.hint("rebalance", *partition_by)
+        df = gathered_lines(df, partition_by)
     return write_ledger(df, path, "parquet", partition_by)
 
 

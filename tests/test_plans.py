@@ -52,6 +52,15 @@ def test_stacked_lines_are_shuffled_only_where_they_repeat(spark, small):
     assert "Union" in _plan(enriched)
 
 
+def test_partitioned_writes_do_not_shuffle_derived_columns(spark, small):
+    enriched, _ = jobs.labelled_split_lines(fec_lines(spark, small), deliveries(spark, small))
+    lines = enriched.withColumn("label", jobs.partition_name(jobs.label_column()))
+    gathered = jobs.gathered_lines(lines, ["label"])
+    shuffles = [step for step in _plan(gathered).split("\n\n") if "REBALANCE" in step]
+    assert len(shuffles) == 1 and "CompteNum#" in shuffles[0] and not [c for c in jobs.DERIVED_COLUMNS if f"{c}#" in shuffles[0]]
+    assert gathered.columns == lines.columns and gathered.exceptAll(lines).isEmpty() and lines.exceptAll(gathered).isEmpty()
+
+
 def test_conformity_shuffles_repeated_lines_only(spark, small):
     assert "Union" in _plan(breaching_lines(fec_lines(spark, small), period_labels(deliveries(spark, small))))
 
