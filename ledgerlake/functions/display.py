@@ -38,3 +38,8 @@ def card_heading(entite: Column | str, exercice: Column | str) -> Column:
 def month_span(first: Column | str, last: Column | str) -> Column:
     """'YYYY-MM → YYYY-MM' from two dates; a missing date shows as a dash."""
     return F.concat_ws(" → ", *[F.coalesce(F.date_format(col_of(day), "yyyy-MM"), F.lit("—")) for day in (first, last)])
+
+
+def short_decimal(value: Column | str) -> Column:
+    """A decimal with places as text, without the zeros that end its fraction: 61.630000 is 61.63 and 100.00 is 100."""
+    return F.rtrim(F.rtrim(col_of(value).cast("string"), F.lit("0")), F.lit("."))

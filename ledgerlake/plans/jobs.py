@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.functions.display import month_span
+from ledgerlake.functions.display import month_span, short_decimal
 from ledgerlake.functions.names import file_name, file_stem
 from ledgerlake.operators import ingest, labels, review
 from ledgerlake.operators.clustering import clustered
@@ -463,7 +463,8 @@ def write_enriched_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched labelled lines as ';'-separated UTF-8 text with a header, read back as text."""
     enriched, _ = labelled_split_lines(fec_lines(spark, folder), deliveries(spark, folder))
     path = os.path.join(run_folder(spark, "write_enriched_csv"), "ledger")
-    write_ledger(enriched.select(*ENRICHED_COLUMNS), path, "csv")
+    amounts = {f.name: short_decimal(f.name) for f in ENRICHED_SCHEMA if isinstance(f.dataType, T.DecimalType)}
+    write_ledger(enriched.select(*ENRICHED_COLUMNS).withColumns(amounts), path, "csv")
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in ENRICHED_COLUMNS])
     return read_csv_text(spark, path, schema)
 

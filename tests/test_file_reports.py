@@ -110,6 +110,8 @@ def test_enriched_csv_round_trip(spark, small):
     b = as_text.select(*norm).na.replace("", None)
     assert a.count() == b.count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    padded = F.greatest(*[F.col(c).rlike(r"\.(\d*0)?$") for c in numeric])
+    assert text.where(padded).isEmpty()
 
 
 def _resolved_labels(small):
